@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import TypeVar
+from functools import partial
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -13,14 +14,19 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 
+def together(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
+    """Run the tasks at once, in the caller's job group, and return their results in order."""
+    with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(task))
+            for task in tasks
+        ]
+        return [future.result() for future in futures]
+
+
 def for_each(
     spark: SparkSession, names: Iterable[str], work: Callable[[str], Result]
 ) -> dict[str, Result]:
-    """Run `work` for every name at once, in the caller's job group, and return the results."""
+    """Run `work` for every name at once, and return the results by name."""
     names = list(names)
-    with ThreadPoolExecutor(max_workers=max(len(names), 1)) as pool:
-        futures = {
-            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(work), name)
-            for name in names
-        }
-        return {name: future.result() for name, future in futures.items()}
+    return dict(zip(names, together(spark, *[partial(work, name) for name in names])))

@@ -5,14 +5,18 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from houselights.functions.logic import any_null
 
 
 def lookup(
-    rows: DataFrame, details: DataFrame, on: str | Sequence[str], how: str = "left"
+    rows: DataFrame,
+    details: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    conditions: Sequence[Column] = (),
 ) -> DataFrame:
     """An equi-join for a left side in which one key may hold a large share of the rows.
 
@@ -26,7 +30,7 @@ def lookup(
     renamed = {key: f"_lookup_{key}" for key in keys}
     details = details.where(~any_null(keys)).withColumnsRenamed(renamed)
     equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(details, equal, how).drop(*renamed.values())
+    return rows.join(details, [*equal, *conditions], how).drop(*renamed.values())
 
 
 def flag_matches(

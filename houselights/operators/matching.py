@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from houselights.operators.joins import lookup, union_all
-from houselights.operators.ordering import accumulate, running_max, running_sum
+from houselights.operators.ordering import Groups, accumulate, running_max, running_sum
 from houselights.operators.rules import MOMENT, VENUE_SLOT
 from houselights.sources.scratch import materialize
 
@@ -33,8 +33,8 @@ def assign_venues(events: DataFrame, venues: DataFrame, schedule: DataFrame) ->
     taken = lookup(taken, seekers.select(*_TOWN_MOMENT).distinct(), _TOWN_MOMENT, "left_semi").distinct()
     rows = materialize(seekers.union(taken.select(*_TOWN_MOMENT, "rank", F.lit(0), "venue_id")))
 
-    sizes = materialize(rows.groupBy(*_TOWN_MOMENT).count())
-    placed = _skip_taken_venues(_choose_free_positions(rows, sizes), sizes)
+    moments = Groups.of(rows, *_TOWN_MOMENT)
+    placed = _skip_taken_venues(_choose_free_positions(rows, moments), moments)
     return lookup(placed, ranked_venues, ["town", "rank"], "inner").select(
         F.col("id").alias("event_id"), F.col("venue_id").alias("new_venue_id")
     )
@@ -49,11 +49,11 @@ def _capacity_ladder(events: DataFrame, venues: DataFrame) -> DataFrame:
         ]
     )
     rungs = rungs.where(F.col("town").isNotNull()).withColumn("is_venue", 1 - F.col("is_event"))
-    order = ["seats", "is_venue", "id"]
-    return accumulate(rungs, ["town"], order, {"rank": running_sum(F.col("is_venue"))})
+    rank = {"rank": running_sum(F.col("is_venue"))}
+    return accumulate(rungs, Groups.of(rungs, "town"), ["seats", "is_venue", "id"], rank)
 
 
-def _choose_free_positions(rows: DataFrame, sizes: DataFrame) -> DataFrame:
+def _choose_free_positions(rows: DataFrame, moments: Groups) -> DataFrame:
     """Each row's `position` among the free venues of its moment.
 
     An event gets the first that fits, or the one after its predecessor's if that is later. For a
@@ -61,17 +61,17 @@ def _choose_free_positions(rows: DataFrame, sizes: DataFrame) -> DataFrame:
     """
     order = ["rank", "is_event", "id"]
     counts = {"n_taken": running_sum(1 - F.col("is_event")), "turn": running_sum(F.col("is_event"))}
-    rows = accumulate(rows, _TOWN_MOMENT, order, counts, sizes)
+    rows = accumulate(rows, moments, order, counts)
     first_fit = F.col("rank") - F.col("n_taken") + 1
     head_start = F.when(F.col("is_event") == 1, first_fit - F.col("turn"))
-    rows = accumulate(rows, _TOWN_MOMENT, order, {"head_start": running_max(head_start)}, sizes)
+    rows = accumulate(rows, moments, order, {"head_start": running_max(head_start)})
     position = F.when(F.col("is_event") == 1, F.col("head_start") + F.col("turn")).otherwise(first_fit)
     return materialize(rows.select(*_TOWN_MOMENT, position.alias("position"), "is_event", "id"))
 
 
-def _skip_taken_venues(rows: DataFrame, sizes: DataFrame) -> DataFrame:
+def _skip_taken_venues(rows: DataFrame, moments: Groups) -> DataFrame:
     """Turn each event's position among the free venues into a `rank` among all of them."""
     skipped = {"skipped": running_sum(1 - F.col("is_event"))}
-    rows = accumulate(rows, _TOWN_MOMENT, ["position", "is_event", "id"], skipped, sizes)
+    rows = accumulate(rows, moments, ["position", "is_event", "id"], skipped)
     rank = F.col("position") + F.col("skipped")
     return rows.where(F.col("is_event") == 1).select("id", "town", rank.alias("rank"))

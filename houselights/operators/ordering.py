@@ -21,6 +21,25 @@ from houselights.sources.scratch import materialize
 BLOCK_BITS = 16
 
 
+@dataclass(frozen=True)
+class Groups:
+    """The columns, never null, that group some rows, and the groups too `large` for one task."""
+
+    columns: Sequence[str]
+    large: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, *columns: str) -> Groups:
+        """Find the large groups by counting the rows."""
+        return cls.from_sizes(rows.groupBy(*columns).count(), *columns)
+
+    @classmethod
+    def from_sizes(cls, sizes: DataFrame, *columns: str) -> Groups:
+        """Pick the large groups from one row per group with its `count`."""
+        large = sizes.where(F.col("count") > 2**BLOCK_BITS).select(*columns)
+        return cls(columns, None if large.isEmpty() else materialize(large))
+
+
 @dataclass(frozen=True)
 class Running:
     """A value, its aggregate, and how to merge the aggregates of two stretches of rows."""
@@ -48,51 +67,41 @@ def latest_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return ranked.where(F.col("_age") == 1).drop("_age")
 
 
-def number_rows(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    name: str,
-    sizes: DataFrame | None = None,
-) -> DataFrame:
+def number_rows(rows: DataFrame, groups: Groups, order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each group from 1, as a bigint. Arguments are as for `accumulate`."""
-    return accumulate(rows, group, order, {name: running_sum(F.lit(1))}, sizes)
+    return accumulate(rows, groups, order, {name: running_sum(F.lit(1))})
 
 
 def accumulate(
     rows: DataFrame,
-    group: Sequence[str],
+    groups: Groups,
     order: Sequence[str],
     totals: Mapping[str, Running],
-    sizes: DataFrame | None = None,
+    inclusive: bool = True,
 ) -> DataFrame:
-    """Add running totals that cover each row and the rows before it in its group.
+    """Add running totals over the rows before each row in its group and, if `inclusive`, itself.
 
-    `group` and `order` are never null; the `order` columns are integers that together identify a
-    row within its group. `rows` is read more than once, so it should be cheap to compute. A
-    caller that already has each group's `count`, or an upper bound, passes it as `sizes`.
+    The `order` columns are integers, never null, that together identify a row within its group.
+    If a group is large, `rows` is read more than once, so it should be cheap to compute.
     """
-    is_large = F.col("count") > 2**BLOCK_BITS
-    if sizes is None:
-        sizes = materialize(rows.groupBy(*group).count().where(is_large))
-    large_groups = sizes.where(is_large).select(*group)
+    last_row = Window.currentRow if inclusive else -1
     rows = rows.withColumns({name: total.value for name, total in totals.items()})
-    if large_groups.isEmpty():
-        return _over_window(rows, group, order, totals, Window.currentRow)
+    if groups.large is None:
+        return _over_window(rows, groups.columns, order, totals, last_row)
 
-    rows = flag_matches(rows, large_groups, group, "_large")
-    rows = rows.withColumn("_block", F.when(F.col("_large"), _leading_digits(order)))
-    carried = _totals_before_blocks(rows.where("_large"), group, totals)
+    blocks = flag_matches(rows, groups.large, groups.columns, "_large")
+    blocks = blocks.withColumn("_block", F.when(F.col("_large"), _leading_digits(order)))
+    carried = _totals_before_blocks(blocks.where("_large"), groups.columns, totals)
     carried = carried.withColumnsRenamed({name: f"_before_{name}" for name in totals})
-    block = [*group, "_block"]
+    block = [*groups.columns, "_block"]
     merged = {
         name: total.merge(F.col(f"_before_{name}"), F.col(name)) for name, total in totals.items()
     }
     return (
-        _over_window(rows, block, order, totals, Window.currentRow)
-        .join(carried, block, "left")
+        _over_window(blocks, block, order, totals, last_row)
+        .join(materialize(carried), block, "left")
         .withColumns(merged)
-        .select(*rows.drop("_large", "_block").columns)
+        .select(*rows.columns)
     )
 
 

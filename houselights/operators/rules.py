@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from houselights.operators.joins import lookup
-from houselights.operators.ordering import number_rows
+from houselights.operators.ordering import Groups, number_rows
 from houselights.operators.totals import with_audience
 from houselights.sources.scratch import materialize
 from houselights.sources.tables import Tables
@@ -64,7 +64,7 @@ def turned_away(requests: DataFrame, tables: Tables, scope: Sequence[str] = ())
     oversubscribed = materialize(demand.where(F.col("count") > F.col("free_seats")))
     queued = lookup(requests, oversubscribed.drop("count"), queue, "inner")
     return (
-        number_rows(queued, queue, ["seq"], "arrival", sizes=oversubscribed)
+        number_rows(queued, Groups.from_sizes(oversubscribed, *queue), ["seq"], "arrival")
         .select(*requests.columns, (F.col("arrival") - F.col("free_seats")).alias("place"))
         .where(F.col("place") > 0)
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from houselights.operators.joins import lookup
-from houselights.operators.ordering import number_rows
+from houselights.operators.ordering import Groups, number_rows
 from houselights.sources.scratch import materialize
 
 # A member of more sets than this is busy, and does not link all of them with each other.
@@ -67,8 +67,7 @@ def _linked_by_busy_members(busy: DataFrame, threshold: Fraction) -> DataFrame:
     `rank` of at least n in both sets, so lower ranks need not be joined at all.
     """
     busiest_first = busy.withColumn("_calm", -F.col("degree"))
-    sizes = busy.select("set", F.col("n_busy").alias("count")).distinct()
-    ranked = number_rows(busiest_first, ["set"], ["_calm", "member"], "rank", sizes)
+    ranked = number_rows(busiest_first, Groups.of(busy, "set"), ["_calm", "member"], "rank")
     deep = ranked.where(F.col("rank") * threshold.denominator >= F.col("size") * threshold.numerator)
 
     tiles = F.ceil(F.col("degree") / SETS_PER_TILE)

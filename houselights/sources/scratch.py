@@ -31,9 +31,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_and_scan(spark, rows, scratch_path(spark, "rows"))
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut the lineage with a reliable checkpoint in the shared folder.
+
+    It starts up faster than `materialize` but tells Spark no size, which suits the state of a loop.
+    """
+    spark = rows.sparkSession
+    with _lock:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(_shared_folder(spark))
+    return rows.checkpoint()
+
+
 def write_and_scan(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` as Parquet to a path that does not exist yet, and return a scan of it."""
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
