@@ -1,14 +1,16 @@
 """Recommend events of the next season to past attendees.
 
-No ticket for those events may be looked at, so they are scored through what they share with past
-ones. Each past visit casts votes for its venue, its production, its town and the programme as a
-whole, and each of these divides its votes among its events by the audience they should draw.
-People are never paired with all events, only with the short lists of what they voted for.
+No ticket for those events may be looked at, so they are scored through the tags that they share
+with past ones: a venue, a production, a town, and the programme as a whole. Each past visit casts
+votes for its tags, and a tag divides them among its events by the audience that they should draw.
+People are never paired with all events, only with the short lists of their strongest tags.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from houselights.learning.effects import clipped
@@ -21,8 +23,6 @@ from houselights.sources.tables import Source, Tables, read_tables
 
 VOTES_PER_VISIT = {"venue_id": 2.0, "activity_id": 1.0, "town": 1.0, "programme": 0.5}
 
-_TAG = ["facet", "value"]
-
 
 def recommend_events(
     spark: SparkSession,
@@ -37,53 +37,62 @@ def recommend_events(
     """
     tables = read_tables(spark, source)
     events = event_features(tables).withColumn("programme", F.lit("all"))
-    visits = lookup(tables["attendance"], events.where(season.is_history), "event_id", "inner")
-    tastes = _tagged(visits, "person_id").groupBy("person_id", *_TAG).agg(F.sum("votes").alias("votes"))
-    scores = (
-        lookup(tastes, _short_lists(tables, events, season, per_person), _TAG, "inner")
-        .groupBy("person_id", "event_id")
-        .agg(F.round(F.sum(F.col("votes") * F.col("share")), 12).alias("score"))
-    )
-    best = _top(scores, ["person_id"], "score", per_person).select("person_id", "place", "event_id")
-    return publish_scored(out_dir, "recommendations", best, lambda rows: _hit_rate(tables, rows, season))
+    tags = [F.when(F.isnotnull(name), F.xxhash64(F.lit(name), name)) for name in VOTES_PER_VISIT]
+    events = events.withColumn("tags", F.array(*tags))
+
+    past = materialize(events.where(season.is_history).select("event_id", "tags"))
+    visits = lookup(tables["attendance"], past, "event_id", "inner")
+    tastes = visits.select("person_id", F.explode("tags").alias("tag")).groupBy("person_id", "tag")
+    short_lists = _short_lists(tables, events, season, per_person)
+    best = _best_events(lookup(tastes.count(), short_lists, "tag", "inner"), per_person)
+    return publish_scored(out_dir, "recommendations", best, partial(_hit_rate, tables, season))
 
 
 def _short_lists(tables: Tables, events: DataFrame, season: Season, length: int) -> DataFrame:
-    """The leading events of each tag, with their `share` of the tag's expected audience."""
+    """Each tag's `leaders`: its best events, with the `votes` that one visit gives them."""
     candidates = fit_fill_model(tables, season).predict(events.where(season.is_during), "fill")
-    draw = F.greatest(clipped("fill", 0, 1) * F.col("capacity"), F.lit(1.0))
-    tagged = _tagged(candidates.withColumn("draw", draw), "event_id", "draw")
-    totals = tagged.groupBy(*_TAG).agg(F.sum("draw").alias("total"))
-    leaders = _top(tagged, _TAG, "draw", length).join(totals, _TAG)
-    return materialize(leaders.select(*_TAG, "event_id", (F.col("draw") / F.col("total")).alias("share")))
-
-
-def _tagged(rows: DataFrame, *keep: str) -> DataFrame:
-    """One row for each facet that a row has a value for, with the facet's votes."""
-    tags = [
-        F.struct(
-            F.lit(number).alias("facet"),
-            F.col(facet).cast("string").alias("value"),
-            F.lit(votes).alias("votes"),
+    draw = F.greatest(F.ceil(clipped("fill", 0, 1) * F.col("capacity")), F.lit(1)).alias("draw")
+    tagged = candidates.select("event_id", draw, F.posexplode("tags").alias("facet", "tag")).dropna()
+    totals = tagged.groupBy("tag").agg(F.sum("draw").alias("total"))
+    votes = F.lit(list(VOTES_PER_VISIT.values()))[F.col("facet")] * F.col("draw") / F.col("total")
+    return materialize(
+        _top(tagged, "tag", length, F.desc("draw"), "event_id")
+        .join(totals, "tag")
+        .groupBy("tag")
+        .agg(
+            F.collect_list(F.struct("event_id", votes.alias("votes"))).alias("leaders"),
+            F.max(votes).alias("top_votes"),
+            F.bool_or(F.col("facet") == list(VOTES_PER_VISIT).index("programme")).alias("fallback"),
         )
-        for number, (facet, votes) in enumerate(VOTES_PER_VISIT.items())
-    ]
-    return rows.select(*keep, F.inline(F.array(*tags))).where(F.col("value").isNotNull())
+    )
+
+
+def _best_events(tastes: DataFrame, count: int) -> DataFrame:
+    """Add up each person's `count` strongest tags and the programme, which fills any gaps."""
+    strength = F.col("count") * F.col("top_votes")
+    strongest = _top(tastes, "person_id", count + 1, F.desc("fallback"), strength.desc(), "tag")
+    scores = (
+        strongest.select("person_id", "count", F.inline("leaders"))
+        .groupBy("person_id", "event_id")
+        .agg(F.sum(F.col("count") * F.col("votes")).alias("score"))
+    )
+    best = _top(scores, "person_id", count, F.desc("score"), "event_id")
+    return best.select("person_id", "place", "event_id")
 
 
-def _top(rows: DataFrame, group: list[str], measure: str, count: int) -> DataFrame:
-    """The best events of each group. Spark cuts each task's rows to `count` before the shuffle."""
-    best_first = Window.partitionBy(*group).orderBy(F.desc(measure), "event_id")
-    return rows.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= count)
+def _top(rows: DataFrame, group: str, count: int, *order: Column | str) -> DataFrame:
+    """The first rows of each group, by `place`. Spark cuts each task's rows before the shuffle."""
+    place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def _hit_rate(tables: Tables, recommendations: DataFrame, season: Season) -> DataFrame:
+def _hit_rate(tables: Tables, season: Season, recommendations: DataFrame) -> DataFrame:
     during = tables["live_event"].where(season.is_during)
     tickets = lookup(tables["attendance"], during, "event_id", "left_semi")
+    advice = recommendations.select("person_id", F.col("event_id").alias("recommended"))
     people = (
-        tickets.join(recommendations, ["person_id", "event_id"], "left")
+        lookup(tickets, advice, "person_id", "inner")
         .groupBy("person_id")
-        .agg((F.count("place") > 0).cast("int").alias("hit"))
-        .join(recommendations.where(F.col("place") == 1), "person_id", "left_semi")
+        .agg(F.bool_or(F.col("event_id") == F.col("recommended")).cast("int").alias("hit"))
     )
     return people.agg(F.count("*").alias("n_people"), F.avg("hit").alias("hit_rate"))

@@ -19,6 +19,14 @@ class Season:
     first_day: date
     last_day: date
 
+    @classmethod
+    def parse(cls, text: str) -> Season:
+        """Read a span written as `2026-01-01/2026-05-31`."""
+        return cls(*map(date.fromisoformat, text.split("/")))
+
+    def __str__(self) -> str:
+        return f"{self.first_day}/{self.last_day}"
+
     @property
     def is_history(self) -> Column:
         return F.col("event_date") < F.lit(self.first_day)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from houselights.operators.joins import lookup
-from houselights.sources.scratch import materialize
+from houselights.sources.scratch import checkpoint, materialize
 from houselights.sources.snapshots import new_snapshot
 from houselights.sources.tables import Source, Tables, read_tables
 
@@ -37,8 +37,8 @@ def audience_segments(
     with new_snapshot(spark, out_dir) as snapshot:
         means = snapshot.write("segment_profiles", _segment_means(profiles))
         placed = profiles.join(means, "segment").withColumn("distance", distance)
-        members = lookup(people, placed.select("profile", "segment", "distance"), "profile")
-        return snapshot.write("segment_members", members.drop("profile"))
+        placed = materialize(placed.select("profile", "segment", "distance"))
+        return snapshot.write("segment_members", lookup(people, placed, "profile").drop("profile"))
 
 
 def _profiles(tables: Tables) -> DataFrame:
@@ -78,9 +78,8 @@ def _cluster(profiles: DataFrame, segments: int) -> DataFrame:
     centres = _first_centres(candidates, np.array([row["count"] for row in commonest]), segments)
 
     axes = [f"share{number}" for number in range(len(types))]
-    points = profiles.withColumn("shares", F.map_from_entries("profile")).withColumns(
-        {axis: F.zeroifnull(F.try_element_at("shares", F.lit(t))) for axis, t in zip(axes, types)}
-    )
+    shares = [F.try_element_at(F.map_from_entries("profile"), F.lit(name)) for name in types]
+    points = checkpoint(profiles.withColumns(dict(zip(axes, shares))).fillna(0, axes))
     means = [F.sum(F.col(axis) * F.col("count")) / F.sum("count") for axis in axes]
     spread = F.sum(F.col("gap") * F.col("count")).alias("spread")
     best, best_spread = None, np.inf

@@ -27,7 +27,7 @@ from houselights.operators.rules import (
 )
 from houselights.schema import TABLES, TODAY, Key, TableSpec
 from houselights.sources.scratch import materialize
-from houselights.sources.tables import Tables
+from houselights.sources.tables import Tables, with_tables
 
 _PAIR = ("person_id", "event_id")
 
@@ -45,6 +45,24 @@ def judge(tables: Tables, table: str, offered: DataFrame, today: date = TODAY) -
     return judge_entities(tables, TABLES[table], offered)
 
 
+def judge_first_load(
+    tables: Tables, table: str, offered: DataFrame, today: date = TODAY
+) -> DataFrame:
+    """`judge` for an empty table and rows whose primary keys are known not to repeat.
+
+    That saves every shuffle by primary key, which is most of the work for the large tables.
+    """
+    spec, tables = TABLES[table], with_tables(tables, {table: tables[table].limit(0)})
+    if table == "attendance":
+        rows = materialize(screen_attendance(tables, offered, today))
+        rows = with_sell_out(rows, rows.where(F.col("rule").isNull()), tables)
+        rule = _or_else(F.when(F.col("seq") >= F.col("full_from"), "capacity"))
+        return with_verdict(rows, rule, *offered.columns)
+    if table == "booking" or spec.unique:
+        return judge(tables, table, offered, today)
+    return with_verdict(_screen(tables, spec, offered), F.col("rule"), *offered.columns)
+
+
 def all_or_nothing(verdicts: DataFrame) -> DataFrame:
     """Verdicts of a strict insert: if any row is rejected, all others are `undone` with it."""
     verdicts = materialize(verdicts)
@@ -121,9 +139,8 @@ def judge_attendance(
     """
     rows = materialize(screen_attendance(tables, offered, today))
     pair = [*scope, *_PAIR]
-    requests = rows.where(F.col("rule").isNull()).groupBy(*pair).agg(
-        F.min("seq").alias("seq"), F.count("*").alias("n_tries")
-    )
+    tries = rows.where(F.col("rule").isNull()).groupBy(*pair)
+    requests = materialize(tries.agg(F.min("seq").alias("seq"), F.count("*").alias("n_tries")))
     retried = requests.where(F.col("n_tries") > 1).select(*pair, F.col("seq").alias("_first_try"))
     rows = with_sell_out(lookup(rows, retried, pair), requests, tables, scope)
 

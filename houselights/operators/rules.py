@@ -76,4 +76,5 @@ def with_sell_out(
     """`rows` with `full_from`: the `seq` of the first request that their event turns away."""
     first_refused = turned_away(requests, tables, scope).where(F.col("place") == 1)
     queue = [*scope, "event_id"]
-    return lookup(rows, first_refused.select(*queue, F.col("seq").alias("full_from")), queue)
+    sell_outs = materialize(first_refused.select(*queue, F.col("seq").alias("full_from")))
+    return lookup(rows, sell_outs, queue)

@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from houselights.concurrency import for_each
-from houselights.operators.admission import all_or_nothing, judge
+from houselights.operators.admission import all_or_nothing, judge, judge_first_load
 from houselights.operators.constraints import primary_key_violations
+from houselights.operators.profile import row_counts
 from houselights.plans.loads import accepted_rows, rejected_rows, size_report
-from houselights.schema import TABLES, TODAY, TableSpec, load_order
+from houselights.schema import TABLES, TODAY, load_order
 from houselights.sources.catalog import append_rows, create_tables, read_database
-from houselights.sources.scratch import materialize
+from houselights.sources.feeds import offered_rows
+from houselights.sources.scratch import materialize, scratch_path
 from houselights.sources.snapshots import new_snapshot
-from houselights.sources.tables import Source, read_tables
+from houselights.sources.tables import Source, Tables, read_tables
 
 
 def bootstrap_database(
@@ -36,15 +38,12 @@ def bootstrap_database(
 
     Returns the rows read, loaded and refused of each table.
     """
-    if database and not out_dir:
-        raise ValueError("A named database needs an out_dir for its files.")
-    database = database or f"houselights_{uuid.uuid4().hex[:12]}"
-    exports = read_tables(spark, source)
+    database, exports = _database_name(database, out_dir), read_tables(spark, source)
     refused = {}
 
     def load(table: str) -> DataFrame:
-        offered = _in_key_order(TABLES[table], exports[table])
-        verdicts = checked_load(spark, database, table, offered, today, strict)
+        verdicts = _judge_export(read_database(spark, database), table, exports[table], today)
+        verdicts = _insert(database, table, verdicts, strict)
         return snapshot.write(f"{table}_quarantine", rejected_rows(verdicts).drop("seq"))
 
     with new_snapshot(spark, out_dir) as snapshot:
@@ -58,6 +57,40 @@ def bootstrap_database(
     )
 
 
+def copy_to_database(
+    spark: SparkSession, source: Source, out_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Restore trusted tables into a reset database, unchecked, and return its tables' sizes.
+
+    Unlike `bootstrap_database`, this keeps the rows that edits have put at odds with an insert rule.
+    """
+    database, tables = _database_name(database, out_dir), read_tables(spark, source)
+    with new_snapshot(spark, out_dir) as snapshot:
+        create_tables(spark, database, snapshot.path, replace=True)
+        for_each(spark, TABLES, lambda table: append_rows(database, table, tables[table]))
+    return row_counts(read_database(spark, database), "table_name")
+
+
+def load_feed_into_database(
+    spark: SparkSession,
+    source: Source,
+    database: str | None = None,
+    table: str = "attendance",
+    today: date = TODAY,
+    strict: bool = False,
+) -> DataFrame:
+    """Insert the source's feed for one table into a database; return each row's verdict.
+
+    Without a `database`, this is a trial on a copy of the source's stored tables.
+    """
+    tables = read_tables(spark, source)
+    if database is None:
+        database = _database_name(None, None)
+        copy_to_database(spark, tables, scratch_path(spark, "output"), database)
+    verdicts = checked_load(spark, database, table, offered_rows(tables, table), today, strict)
+    return verdicts.select("seq", *TABLES[table].primary_key, "accepted", "rule")
+
+
 def checked_load(
     spark: SparkSession,
     database: str,
@@ -71,18 +104,33 @@ def checked_load(
     `offered` has the table's columns, in any order, and a bigint `seq` that orders the rows.
     """
     verdicts = judge(read_database(spark, database), table, offered, today)
+    return _insert(database, table, verdicts, strict)
+
+
+def _insert(database: str, table: str, verdicts: DataFrame, strict: bool) -> DataFrame:
+    """Fix the verdicts, which would read differently afterwards, and append the accepted rows."""
     verdicts = all_or_nothing(verdicts) if strict else materialize(verdicts)
     append_rows(database, table, accepted_rows(table, verdicts))
     return verdicts
 
 
-def _in_key_order(spec: TableSpec, rows: DataFrame) -> DataFrame:
-    """An export with a `seq` that orders competing rows by primary key.
+def _database_name(database: str | None, out_dir: str | None) -> str:
+    """The given name or, for a trial, one that no real database has."""
+    if database and not out_dir:
+        raise ValueError("A named database needs an out_dir for its files.")
+    return database or f"houselights_trial_{uuid.uuid4().hex[:12]}"
+
+
+def _judge_export(loaded: Tables, table: str, rows: DataFrame, today: date) -> DataFrame:
+    """Verdicts for inserting an export into its empty table in primary-key order.
 
     Rows that compete for a name, a slot or a seat differ in the first column of their key, so that
-    column serves. Only an export with broken keys has to be sorted and numbered.
+    column serves as `seq`. Only an export with broken keys has to be sorted and numbered.
     """
-    if primary_key_violations(rows, spec.primary_key).isEmpty():
-        return rows.withColumn("seq", F.col(spec.primary_key[0]).try_cast("bigint"))
-    ordered = rows.orderBy(*spec.primary_key, *spec.columns)
-    return materialize(ordered.withColumn("seq", F.monotonically_increasing_id()))
+    spec = TABLES[table]
+    if primary_key_violations(spec.conform(rows), spec.primary_key).isEmpty():
+        offered = rows.withColumn("seq", F.col(spec.primary_key[0]).try_cast("bigint"))
+        return judge_first_load(loaded, table, offered, today)
+    key = [spec.field(name).value(rows) for name in spec.primary_key]
+    numbered = rows.orderBy(*key, *spec.columns).withColumn("seq", F.monotonically_increasing_id())
+    return judge(loaded, table, materialize(numbered), today)

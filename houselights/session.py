@@ -12,6 +12,12 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One event can hold a third of all tickets, which is worth an extra shuffle to split.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A join whose smaller side measures below this in every partition needs no sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The loops checkpoint their state; this frees the states that they have left behind.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The multi-table jobs generate more classes than the default cache of 100 keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
