@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from houselights.operators.joins import flag_matches, lookup
 from houselights.sources.scratch import materialize
 
-# No window spans more than 2 ** BLOCK_BITS distinct positions.
+# A group with more rows than this is cut into blocks of 2 ** BLOCK_BITS consecutive positions.
+LARGE_GROUP = 100_000
 BLOCK_BITS = 16
 
 
@@ -36,7 +37,7 @@ class Groups:
     @classmethod
     def from_sizes(cls, sizes: DataFrame, *columns: str) -> Groups:
         """Pick the large groups from one row per group with its `count`."""
-        large = sizes.where(F.col("count") > 2**BLOCK_BITS).select(*columns)
+        large = sizes.where(F.col("count") > LARGE_GROUP).select(*columns)
         return cls(columns, None if large.isEmpty() else materialize(large))
 
 

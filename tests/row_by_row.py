@@ -145,7 +145,8 @@ class Database:
             return "capacity"
         if table == "booking":
             diary = self._index["booking", "person_id", row["person_id"]]
-            if any(_moment(self.tables["live_event"][key[:1]]) == _moment(event) for key in diary):
+            engagements = [self.tables["live_event"].get(key[:1]) for key in diary]
+            if any(other and _moment(other) == _moment(event) for other in engagements):
                 return "double_booking"
         return None
 
