@@ -85,4 +85,5 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     elif parameter.annotation == "bool":
         command.add_argument(option, action="store_true")
     else:
-        command.add_argument(option, type=parse, default=parameter.default, help="default: %(default)s")
+        shown = "default: %(default)s"
+        command.add_argument(option, type=parse, default=parameter.default, help=shown)

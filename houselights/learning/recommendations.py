@@ -52,7 +52,7 @@ def _short_lists(tables: Tables, events: DataFrame, season: Season, length: int)
     """Each tag's `leaders`: its best events, with the `votes` that one visit gives them."""
     candidates = fit_fill_model(tables, season).predict(events.where(season.is_during), "fill")
     draw = F.greatest(F.ceil(clipped("fill", 0, 1) * F.col("capacity")), F.lit(1)).alias("draw")
-    tagged = candidates.select("event_id", draw, F.posexplode("tags").alias("facet", "tag")).dropna()
+    tagged = candidates.select("event_id", draw, F.posexplode("tags").alias("facet", "tag"))
     totals = tagged.groupBy("tag").agg(F.sum("draw").alias("total"))
     votes = F.lit(list(VOTES_PER_VISIT.values()))[F.col("facet")] * F.col("draw") / F.col("total")
     return materialize(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,14 +31,14 @@ def predict_return(
     tables = read_tables(spark, source)
     visits = lookup(tables["attendance"], tables["live_event"], "event_id", "inner")
     probability = _fit(_habits(visits.where(season.is_history), season.previous()))
-    chances = _habits(visits, season).select("person_id", "returned", probability.alias("probability"))
-    return publish_scored(
-        out_dir, "return_chances", chances, lambda rows: area_under_roc(rows, "probability", "returned")
-    )
+    people = _habits(visits, season)
+    chances = people.select("person_id", "returned", probability.alias("probability"))
+    score = partial(area_under_roc, probability="probability", outcome="returned")
+    return publish_scored(out_dir, "return_chances", chances, score)
 
 
 def _habits(visits: DataFrame, season: Season) -> DataFrame:
-    """How lately and how often each person had come before the season, and whether they did in it."""
+    """How lately and how often each person came before the season, and whether they came in it."""
     age = F.when(season.is_history, F.datediff(F.lit(season.first_day), "event_date"))
     people = visits.groupBy("person_id").agg(
         F.min(age).alias("days_away"),

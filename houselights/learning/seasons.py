@@ -45,7 +45,7 @@ NEXT_SEASON = Season(date(2026, 1, 1), date(2026, 5, 31))
 
 
 def event_features(tables: Tables) -> DataFrame:
-    """Every event with its `weekday` and, given a venue, its `town`, `capacity` and `size_class`."""
+    """Every event with its `weekday` and its venue's `town`, `capacity` and `size_class`."""
     venues = tables["venue"].select(
         "venue_id",
         "capacity",

@@ -53,9 +53,10 @@ def cascade_delete(
         for cause, flag in zip(causes, flags):
             rows = flag_matches(rows, cause, cause.columns, flag)
         doomed = any_of(F.col(flag) for flag in flags)
-        deletions[name] = Deletion(rows.where(~doomed).drop(*flags), rows.where(doomed).drop(*flags))
+        kept, removed = rows.where(~doomed).drop(*flags), rows.where(doomed).drop(*flags)
+        deletions[name] = Deletion(kept, removed)
         if name in parents:
-            removed_ids[name] = materialize(deletions[name].removed.select(spec.id_column))
+            removed_ids[name] = materialize(removed.select(spec.id_column))
     return deletions
 
 
@@ -95,7 +96,8 @@ def cascade_update(
     rewritten = {}
     for name in chain.from_iterable(load_order(specs)):
         spec = specs[name]
-        columns = {ref.column: changes[ref.parent] for ref in spec.references if ref.parent in changes}
+        reached = [reference for reference in spec.references if reference.parent in changes]
+        columns = {reference.column: changes[reference.parent] for reference in reached}
         if name in changes:
             if any(reference.column == spec.id_column for reference in spec.references):
                 raise ValueError(f"The id of {name} is a reference; change it in the parent.")

@@ -13,7 +13,7 @@ from houselights.operators.joins import lookup
 from houselights.sources.scratch import materialize
 
 # Steps between two written states. Steps of one plan share their shuffles of the memberships.
-STEPS_PER_PLAN = 6
+STEPS_PER_PLAN = 4
 
 
 def membership_rank(

@@ -46,6 +46,22 @@ def check_violations(rows: DataFrame, field: Field) -> DataFrame:
     return rows.where(~field.check(F.col(field.name)))
 
 
+def count_value_faults(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """In one scan, the `n_rows` that break each `rule` on single values, by `column_names`."""
+    faults = {("type", f.name): misfits(rows, f) for f in spec.fields}
+    faults |= {("not_null", f.name): F.isnull(f.name) for f in spec.fields if f.required}
+    faults |= {("check", f.name): ~f.check(F.col(f.name)) for f in spec.fields if f.check}
+    counts = [
+        F.struct(
+            F.lit(rule).alias("rule"),
+            F.lit(column).alias("column_names"),
+            F.count_if(fault).alias("n_rows"),
+        )
+        for (rule, column), fault in faults.items()
+    ]
+    return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+
+
 def primary_key_violations(rows: DataFrame, key: Sequence[str], *tallies: Column) -> DataFrame:
     """One row per key that has a null part or repeats: the key, `n_rows`, `tallies`, `rule`."""
     groups = rows.groupBy(*key).agg(F.count("*").alias("n_rows"), *tallies)

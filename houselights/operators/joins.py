@@ -8,8 +8,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from houselights.functions.logic import any_null
-
 
 def lookup(
     rows: DataFrame,
@@ -28,9 +26,10 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     renamed = {key: f"_lookup_{key}" for key in keys}
-    details = details.where(~any_null(keys)).withColumnsRenamed(renamed)
-    equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(details, [*equal, *conditions], how).drop(*renamed.values())
+    present = " AND ".join(f"`{key}` IS NOT NULL" for key in keys)
+    equal = " AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items())
+    details = details.where(present).withColumnsRenamed(renamed)
+    return rows.join(details, [F.expr(equal), *conditions], how).drop(*renamed.values())
 
 
 def flag_matches(

@@ -30,8 +30,9 @@ def assign_venues(events: DataFrame, venues: DataFrame, schedule: DataFrame) ->
     )
     seekers = ladder.where(F.col("is_event") == 1).select(*_TOWN_MOMENT, "rank", "is_event", "id")
     taken = lookup(schedule.select(*VENUE_SLOT), ranked_venues, "venue_id", "inner")
-    taken = lookup(taken, seekers.select(*_TOWN_MOMENT).distinct(), _TOWN_MOMENT, "left_semi").distinct()
-    rows = materialize(seekers.union(taken.select(*_TOWN_MOMENT, "rank", F.lit(0), "venue_id")))
+    taken = lookup(taken, seekers.select(*_TOWN_MOMENT).distinct(), _TOWN_MOMENT, "left_semi")
+    taken = taken.selectExpr(*_TOWN_MOMENT, "rank", "0 AS is_event", "venue_id AS id").distinct()
+    rows = materialize(seekers.unionByName(taken))
 
     moments = Groups.of(rows, *_TOWN_MOMENT)
     placed = _skip_taken_venues(_choose_free_positions(rows, moments), moments)
@@ -42,13 +43,10 @@ def assign_venues(events: DataFrame, venues: DataFrame, schedule: DataFrame) ->
 
 def _capacity_ladder(events: DataFrame, venues: DataFrame) -> DataFrame:
     """A venue's `rank` in its town, from 1; for an event, the number of venues too small."""
-    rungs = union_all(
-        [
-            events.selectExpr(*_TOWN_MOMENT, "attendees AS seats", "1 AS is_event", "event_id AS id"),
-            venues.selectExpr("town", "capacity AS seats", "0 AS is_event", "venue_id AS id"),
-        ]
-    )
-    rungs = rungs.where(F.col("town").isNotNull()).withColumn("is_venue", 1 - F.col("is_event"))
+    needs = events.selectExpr(*_TOWN_MOMENT, "attendees AS seats", "event_id AS id")
+    offers = venues.selectExpr("town", "capacity AS seats", "venue_id AS id", "1 AS is_venue")
+    rungs = union_all([needs, offers]).where(F.col("town").isNotNull()).fillna(0, ["is_venue"])
+    rungs = rungs.withColumn("is_event", 1 - F.col("is_venue"))
     rank = {"rank": running_sum(F.col("is_venue"))}
     return accumulate(rungs, Groups.of(rungs, "town"), ["seats", "is_venue", "id"], rank)
 
@@ -65,7 +63,8 @@ def _choose_free_positions(rows: DataFrame, moments: Groups) -> DataFrame:
     first_fit = F.col("rank") - F.col("n_taken") + 1
     head_start = F.when(F.col("is_event") == 1, first_fit - F.col("turn"))
     rows = accumulate(rows, moments, order, {"head_start": running_max(head_start)})
-    position = F.when(F.col("is_event") == 1, F.col("head_start") + F.col("turn")).otherwise(first_fit)
+    chosen = F.col("head_start") + F.col("turn")
+    position = F.when(F.col("is_event") == 1, chosen).otherwise(first_fit)
     return materialize(rows.select(*_TOWN_MOMENT, position.alias("position"), "is_event", "id"))
 
 

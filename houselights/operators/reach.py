@@ -31,7 +31,8 @@ def distinct_reach(hosts: DataFrame, members: DataFrame) -> DataFrame:
     crowded = materialize(crowded)
     host_classes = materialize(_classes(hosts, "host", crowded))
     member_classes = materialize(_classes(members, "member", crowded))
-    in_crowds = lookup(host_classes, _class_reach(host_classes, member_classes), "host_crowds", "inner")
+    class_reach = _class_reach(host_classes, member_classes)
+    in_crowds = lookup(host_classes, class_reach, "host_crowds", "inner")
 
     meetings = _meetings(lookup(hosts, crowded, "group", "left_anti"), members)
     meetings = lookup(lookup(meetings, host_classes, "host"), member_classes, "member")

@@ -30,8 +30,8 @@ def similar_sets(memberships: DataFrame, threshold: Fraction) -> DataFrame:
     shares nobody else is found through the least busy member that it has in common.
     """
     rows = _annotated(memberships)
-    busy = rows.where(F.col("degree") > MAX_FAN_OUT)
-    ordinary = rows.where(F.col("degree") <= MAX_FAN_OUT)
+    busy = materialize(rows.where(F.col("degree").isNotNull()))
+    ordinary = rows.where(F.col("degree").isNull())
 
     direct = _side(ordinary, "a", "member").join(_side(ordinary, "b", "member"), "member")
     direct = direct.where(_comparable(F.least("size_a", "size_b"), threshold))
@@ -50,14 +50,12 @@ def similar_sets(memberships: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _annotated(memberships: DataFrame) -> DataFrame:
-    """Memberships of those in several sets: the member's `degree`, the set's `size`, `n_busy`."""
+    """Distinct memberships with the set's `size` and `n_busy`, and a busy member's `degree`."""
     distinct = materialize(memberships.select("set", "member").distinct())
     degrees = distinct.groupBy("member").agg(F.count("*").alias("degree"))
-    rows = lookup(distinct, degrees, "member", "inner")
-    sets = rows.groupBy("set").agg(
-        F.count("*").alias("size"), F.count_if(F.col("degree") > MAX_FAN_OUT).alias("n_busy")
-    )
-    return materialize(lookup(rows.where(F.col("degree") > 1), sets, "set", "inner"))
+    rows = lookup(distinct, materialize(degrees.where(F.col("degree") > MAX_FAN_OUT)), "member")
+    sets = rows.groupBy("set").agg(F.count("*").alias("size"), F.count("degree").alias("n_busy"))
+    return lookup(rows, materialize(sets), "set", "inner")
 
 
 def _linked_by_busy_members(busy: DataFrame, threshold: Fraction) -> DataFrame:
@@ -68,7 +66,7 @@ def _linked_by_busy_members(busy: DataFrame, threshold: Fraction) -> DataFrame:
     """
     busiest_first = busy.withColumn("_calm", -F.col("degree"))
     ranked = number_rows(busiest_first, Groups.of(busy, "set"), ["_calm", "member"], "rank")
-    deep = ranked.where(F.col("rank") * threshold.denominator >= F.col("size") * threshold.numerator)
+    deep = ranked.where(_at_least(threshold, F.col("rank"), F.col("size")))
 
     tiles = F.ceil(F.col("degree") / SETS_PER_TILE)
     left = deep.withColumn("tile", F.pmod(F.xxhash64("set"), tiles))
@@ -98,6 +96,9 @@ def _comparable(most_shared: Column, threshold: Fraction) -> Column:
 
 
 def _reaches(shared: Column, threshold: Fraction) -> Column:
-    """Whether a pair with this many members in common is similar, in integer arithmetic."""
-    either = F.col("size_a") + F.col("size_b") - shared
-    return shared * threshold.denominator >= either * threshold.numerator
+    """Whether a pair with this many members in common is similar."""
+    return _at_least(threshold, shared, F.col("size_a") + F.col("size_b") - shared)
+
+
+def _at_least(share: Fraction, part: Column, total: Column) -> Column:
+    return part * share.denominator >= total * share.numerator

@@ -71,7 +71,7 @@ def _line_ups(tables: Tables) -> DataFrame:
 
 
 def _people_met(bookings: DataFrame, present: DataFrame) -> DataFrame:
-    """Per booked `person_id`, the `reach`: how many different people are present at their events."""
+    """Per booked `person_id`, the `reach`: how many different people their events have."""
     hosts = bookings.select("person_id", "event_id").toDF("host", "group")
     members = present.select("person_id", "event_id").toDF("member", "group")
     return distinct_reach(hosts, members).withColumnRenamed("host", "person_id")

@@ -26,9 +26,9 @@ def attendee_profiles(spark: SparkSession, source: Source, today: date = TODAY)
     """Each person's events, spend and mean rating up to today, and the type they attend most."""
     tables = read_tables(spark, source)
     types = tables["activity"].select("activity_id", F.lower("activity_type").alias("type"))
-    past = lookup(tables["live_event"].where(F.col("event_date") <= F.lit(today)), types, "activity_id")
+    past = tables["live_event"].where(F.col("event_date") <= F.lit(today))
     by_type = (
-        lookup(tables["attendance"], past, "event_id", "inner")
+        lookup(tables["attendance"], lookup(past, types, "activity_id"), "event_id", "inner")
         .groupBy("person_id", "type")
         .agg(
             F.count("*").alias("n_events"),

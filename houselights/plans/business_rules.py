@@ -25,7 +25,7 @@ from houselights.sources.tables import Source, read_tables
 
 
 def admit_attendance(spark: SparkSession, source: Source) -> DataFrame:
-    """Apply only the capacity rule to the ticket feed: every row asks for a seat, in `seq` order."""
+    """Apply only the capacity rule: every row of the feed asks for a seat, in `seq` order."""
     tables = read_tables(spark, source)
     requests = offered_rows(tables, "attendance", ["person_id", "event_id"])
     rule = F.when(F.col("seq") >= F.col("full_from"), "capacity")

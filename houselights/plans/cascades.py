@@ -100,7 +100,9 @@ def _delete(
     return {name: Deletion(kept[name], deletion.removed) for name, deletion in deletions.items()}
 
 
-def _rekey(spark: SparkSession, source: Source, roots: Iterable[str], out_dir: str | None) -> Tables:
+def _rekey(
+    spark: SparkSession, source: Source, roots: Iterable[str], out_dir: str | None
+) -> Tables:
     """Write the rewritten tables, and the refused requests as `<table>_refused_rekeys`."""
     tables = read_tables(spark, source)
 

@@ -62,7 +62,7 @@ def copy_to_database(
 ) -> DataFrame:
     """Restore trusted tables into a reset database, unchecked, and return its tables' sizes.
 
-    Unlike `bootstrap_database`, this keeps the rows that edits have put at odds with an insert rule.
+    Unlike `bootstrap_database`, this keeps rows that edits have put at odds with an insert rule.
     """
     database, tables = _database_name(database, out_dir), read_tables(spark, source)
     with new_snapshot(spark, out_dir) as snapshot:

@@ -38,7 +38,7 @@ def judge_moves(tables: Tables, moves: DataFrame) -> DataFrame:
     """Moves, one per event, with the event's present `venue_id` and a verdict.
 
     A move is refused as `not_found`, `foreign_key`, `capacity`, or `unique` if another event held
-    the slot before the run or got it first. Vacated slots stay blocked, so no move waits on another.
+    the slot before the run or got it first. Vacated slots stay blocked during the run.
     """
     events = tables["live_event"].select("event_id", *VENUE_SLOT)
     venues = tables["venue"].select(F.col("venue_id").alias("new_venue_id"), "capacity")
@@ -107,7 +107,7 @@ def upsert_people(spark: SparkSession, source: Source, out_dir: str | None = Non
         .when(F.col("new") != F.col("old"), "updated")
         .otherwise("unchanged")
     )
-    merged = both.select("person_id", F.coalesce("new", "old").alias("now"), outcome.alias("outcome"))
+    merged = both.withColumns({"now": F.coalesce("new", "old"), "outcome": outcome})
     merged = merged.select("person_id", "now.*", "outcome")
     outputs = {
         "person": merged.drop("outcome"),

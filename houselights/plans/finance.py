@@ -28,7 +28,8 @@ def event_profit(spark: SparkSession, source: Source) -> DataFrame:
         F.zeroifnull("unpriced_bookings").alias("unpriced_bookings"),
         money(F.zeroifnull("rent"), 8).alias("rent"),
     )
-    return amounts.withColumn("profit", money(F.col("revenue") - F.col("artist_cost") - F.col("rent")))
+    profit = F.col("revenue") - F.col("artist_cost") - F.col("rent")
+    return amounts.withColumn("profit", money(profit))
 
 
 def revenue_rollup(spark: SparkSession, source: Source) -> DataFrame:
@@ -86,7 +87,7 @@ def venue_utilisation(spark: SparkSession, source: Source, today: date = TODAY)
 
 
 def attendance_trend(spark: SparkSession, source: Source) -> DataFrame:
-    """Events, tickets and revenue of every calendar day, with a trailing week and a running total."""
+    """Events, tickets and revenue of every day, with a trailing week and a running total."""
     tables = read_tables(spark, source)
     days = (
         with_audience(tables["live_event"], tables["attendance"])

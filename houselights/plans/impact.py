@@ -46,8 +46,9 @@ def reschedule_impact(spark: SparkSession, source: Source, today: date = TODAY)
     finds_another = is_true(F.col("count") > F.col("itself"))
 
     diaries = with_moment(tables["booking"], tables).groupBy(*DIARY_ENTRY).count()
-    cast = lookup(lookup(tables["booking"], moved, "event_id", "inner"), diaries, DIARY_ENTRY, "inner")
-    clashes = cast.where(finds_another).groupBy("event_id").agg(F.count("*").alias("clashing"))
+    line_ups = lookup(tables["booking"], moved, "event_id", "inner")
+    engaged = lookup(line_ups, diaries, DIARY_ENTRY, "inner").where(finds_another)
+    clashes = engaged.groupBy("event_id").agg(F.count("*").alias("clashing"))
 
     slots = tables["live_event"].groupBy(*VENUE_SLOT).count()
     rows = lookup(moved, slots, VENUE_SLOT).join(clashes, "event_id", "left")
@@ -115,6 +116,9 @@ def plan_relocations(spark: SparkSession, source: Source, today: date = TODAY) -
         .where(F.col("closing") | (F.col("attendees") > F.col("capacity")))
         .select("event_id", "venue_id", F.lower("city").alias("town"), *MOMENT, "attendees")
     )
-    venues = tables["venue"].join(closing, "venue_id", "left_anti").withColumn("town", F.lower("city"))
-    placed = homeless.join(assign_venues(homeless, venues, tables["live_event"]), "event_id", "left")
-    return placed.select("event_id", F.col("venue_id").alias("old_venue_id"), "attendees", "new_venue_id")
+    venues = tables["venue"].withColumn("town", F.lower("city"))
+    staying_open = venues.join(closing, "venue_id", "left_anti")
+    proposals = assign_venues(homeless, staying_open, tables["live_event"])
+    return homeless.join(proposals, "event_id", "left").select(
+        "event_id", F.col("venue_id").alias("old_venue_id"), "attendees", "new_venue_id"
+    )

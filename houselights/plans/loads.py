@@ -76,8 +76,9 @@ def load_table(
 ) -> DataFrame:
     """Load one table from its feed; return each row's `seq`, primary key and verdict."""
     tables = read_tables(spark, source)
+    offered = offered_rows(tables, table)
     with new_snapshot(spark, out_dir) as snapshot:
-        verdicts = record_verdicts(snapshot, tables, table, offered_rows(tables, table), today, strict)
+        verdicts = _record_verdicts(snapshot, tables, table, offered, today, strict)
         snapshot.write_all(_outputs(source, snapshot, table, verdicts))
     return verdicts.select("seq", *TABLES[table].primary_key, "accepted", "rule")
 
@@ -99,7 +100,7 @@ def ingest_feeds(
 
     def decide(table: str) -> DataFrame:
         offered = offered_rows(stored, table)
-        return record_verdicts(snapshot, with_tables(stored, grown), table, offered, today, strict)
+        return _record_verdicts(snapshot, with_tables(stored, grown), table, offered, today, strict)
 
     with new_snapshot(spark, out_dir) as snapshot:
         outputs = {}
@@ -128,7 +129,8 @@ def strict_load_bookings(
     with new_snapshot(spark, out_dir) as snapshot:
         outcomes = snapshot.write("booking_batches", judge_booking_batches(tables, offered))
         committed = lookup(offered, outcomes.where("committed"), "batch_id", "left_semi")
-        snapshot.write_all(appended(source, snapshot, "booking", TABLES["booking"].conform(committed)))
+        rows = TABLES["booking"].conform(committed)
+        snapshot.write_all(appended(source, snapshot, "booking", rows))
     return outcomes
 
 
@@ -141,14 +143,6 @@ def precheck_attendance_batches(
     return batch_outcomes(verdicts).withColumnRenamed("committed", "would_commit")
 
 
-def record_verdicts(
-    snapshot: Snapshot, tables: Tables, table: str, offered: DataFrame, today: date, strict: bool
-) -> DataFrame:
-    """Judge the offered rows and keep the verdicts, so that every later step sees the same."""
-    verdicts = judge(tables, table, offered, today)
-    return snapshot.write(f"{table}_verdicts", all_or_nothing(verdicts) if strict else verdicts)
-
-
 def accepted_rows(table: str, verdicts: DataFrame) -> DataFrame:
     """The accepted rows, in the table's own columns and types."""
     return TABLES[table].conform(verdicts.where("accepted"))
@@ -165,6 +159,14 @@ def size_report(**measures: Tables) -> DataFrame:
     return counts.groupBy("table_name").agg(*[F.sum(name).alias(name) for name in measures])
 
 
+def _record_verdicts(
+    snapshot: Snapshot, tables: Tables, table: str, offered: DataFrame, today: date, strict: bool
+) -> DataFrame:
+    """Judge the offered rows and keep the verdicts, so that every later step sees the same."""
+    verdicts = judge(tables, table, offered, today)
+    return snapshot.write(f"{table}_verdicts", all_or_nothing(verdicts) if strict else verdicts)
+
+
 def _outputs(source: Source, snapshot: Snapshot, table: str, verdicts: DataFrame) -> Tables:
     grown = appended(source, snapshot, table, accepted_rows(table, verdicts))
     return {**grown, f"{table}_quarantine": rejected_rows(verdicts)}

@@ -1,6 +1,6 @@
-"""Data-quality jobs: what in the feeds would break one declared constraint, if let in unchecked.
+"""Data-quality jobs: what breaks a declared constraint, or would if it were let in unchecked.
 
-Each job looks at one kind of constraint and ignores a row's other faults, so that the sender of a
+Each check looks at one kind of constraint and ignores a row's other faults, so the sender of a
 feed can be told everything that is wrong. Text is never trimmed, and null passes every check.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from houselights.operators import constraints
 from houselights.operators.joins import flag_matches, stack, union_all
-from houselights.schema import TABLES
+from houselights.schema import TABLES, TableSpec
 from houselights.schema.domains import IDENTIFIER
 from houselights.schema.feeds import LINK_FEEDS
 from houselights.sources.feeds import change_requests, offered_rows
@@ -24,8 +24,8 @@ _KEY_COLUMNS = ["person_id", "event_id", "venue_id", "activity_id", "phone_numbe
 def check_types(spark: SparkSession, source: Source) -> DataFrame:
     """Every raw value that does not fit its column's length, number range, date or time."""
     feed = read_tables(spark, source)["entity_feed"]
-    fields = [field for spec in _ENTITIES for field in spec.fields if field.domain is not IDENTIFIER]
-    return constraints.type_violations(feed, fields, "seq").distinct()
+    sent_as_text = [f for spec in _ENTITIES for f in spec.fields if f.domain is not IDENTIFIER]
+    return constraints.type_violations(feed, sent_as_text, "seq").distinct()
 
 
 def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
@@ -116,6 +116,36 @@ def check_foreign_key(spark: SparkSession, source: Source) -> DataFrame:
     return stack(findings)
 
 
+def audit_stored_constraints(spark: SparkSession, source: Source) -> DataFrame:
+    """Count the stored rows that break each declared constraint; all counts are 0 in sound tables.
+
+    Parquet lets any tool write anything, and the other jobs take the stored keys on trust. So this
+    is the job to run on tables that come from elsewhere.
+    """
+    tables = read_tables(spark, source)
+    return stack({name: _audit(tables, spec) for name, spec in TABLES.items()})
+
+
+def _audit(tables: Tables, spec: TableSpec) -> DataFrame:
+    rows, key = tables[spec.name], spec.primary_key
+    findings = {("primary_key", key): constraints.primary_key_violations(rows, key)}
+    for unique in spec.unique:
+        findings["unique", unique.columns] = constraints.unique_violations(rows, unique)
+    for reference in spec.references:
+        parent_ids = tables[reference.parent].select(TABLES[reference.parent].id_column)
+        orphans = constraints.foreign_key_violations(rows, reference.column, parent_ids)
+        findings["foreign_key", (reference.column,)] = orphans
+    counts = [
+        groups.agg(
+            F.lit(rule).alias("rule"),
+            F.lit(", ".join(columns)).alias("column_names"),
+            F.zeroifnull(F.sum("n_rows")).alias("n_rows"),
+        )
+        for (rule, columns), groups in findings.items()
+    ]
+    return union_all([constraints.count_value_faults(rows, spec), *counts])
+
+
 def _orphans(tables: Tables, child: str, column: str, parent: str) -> DataFrame:
     key = TABLES[parent].id_column
     rows = _pooled(tables, child, column)
@@ -129,11 +159,11 @@ def _failing(tables: Tables, table: str, column: str) -> DataFrame:
 
 
 def _pooled(tables: Tables, table: str, *columns: str) -> DataFrame:
-    """Stored and offered rows together, in the feed's types, told apart by `stored`."""
+    """Stored and offered rows together, in the feed's types, told apart by their `origin`."""
     offered = offered_rows(tables, table, columns).drop("seq")
     stored = tables[table].select(*[F.col(f.name).cast(f.dataType) for f in offered.schema])
-    return stored.withColumn("stored", F.lit(True)).union(offered.withColumn("stored", F.lit(False)))
+    return stack({"stored": stored, "offered": offered}, "origin")
 
 
 def _stored_rows() -> Column:
-    return F.count_if("stored").alias("n_stored")
+    return F.count_if(F.col("origin") == "stored").alias("n_stored")

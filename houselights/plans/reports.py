@@ -9,7 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from houselights.functions.exact import cents, fraction_order, money, percentage, rounded_ratio, whole
+from houselights.functions.exact import (
+    cents,
+    fraction_order,
+    money,
+    percentage,
+    rounded_ratio,
+    whole,
+)
 from houselights.operators.joins import lookup
 from houselights.operators.rules import seating
 from houselights.operators.totals import (

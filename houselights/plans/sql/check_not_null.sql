@@ -1,6 +1,7 @@
 WITH required(entity, column_name) AS (
     VALUES ('phone', 'phone_number'), ('venue', 'capacity'), ('venue', 'rent'),
-           ('live_event', 'event_date'), ('live_event', 'event_time'), ('live_event', 'ticket_price')
+           ('live_event', 'event_date'), ('live_event', 'event_time'),
+           ('live_event', 'ticket_price')
 )
 SELECT DISTINCT seq, column_name, entity
 FROM entity_feed UNPIVOT INCLUDE NULLS (

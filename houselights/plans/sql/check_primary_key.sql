@@ -1,27 +1,33 @@
 WITH pooled AS (
     SELECT 'person' AS table_name, person_id FROM person
     UNION ALL BY NAME
-    SELECT DISTINCT 'person' AS table_name, seq, person_id FROM entity_feed WHERE entity = 'person'
+    SELECT DISTINCT 'person' AS table_name, seq, person_id
+    FROM entity_feed WHERE entity = 'person'
     UNION ALL BY NAME
     SELECT 'phone' AS table_name, phone_number FROM phone
     UNION ALL BY NAME
-    SELECT DISTINCT 'phone' AS table_name, seq, phone_number FROM entity_feed WHERE entity = 'phone'
+    SELECT DISTINCT 'phone' AS table_name, seq, phone_number
+    FROM entity_feed WHERE entity = 'phone'
     UNION ALL BY NAME
     SELECT 'activity' AS table_name, activity_id FROM activity
     UNION ALL BY NAME
-    SELECT DISTINCT 'activity' AS table_name, seq, activity_id FROM entity_feed WHERE entity = 'activity'
+    SELECT DISTINCT 'activity' AS table_name, seq, activity_id
+    FROM entity_feed WHERE entity = 'activity'
     UNION ALL BY NAME
     SELECT 'venue' AS table_name, venue_id FROM venue
     UNION ALL BY NAME
-    SELECT DISTINCT 'venue' AS table_name, seq, venue_id FROM entity_feed WHERE entity = 'venue'
+    SELECT DISTINCT 'venue' AS table_name, seq, venue_id
+    FROM entity_feed WHERE entity = 'venue'
     UNION ALL BY NAME
     SELECT 'live_event' AS table_name, event_id FROM live_event
     UNION ALL BY NAME
-    SELECT DISTINCT 'live_event' AS table_name, seq, event_id FROM entity_feed WHERE entity = 'live_event'
+    SELECT DISTINCT 'live_event' AS table_name, seq, event_id
+    FROM entity_feed WHERE entity = 'live_event'
     UNION ALL BY NAME
     SELECT 'artist' AS table_name, person_id FROM artist
     UNION ALL BY NAME
-    SELECT DISTINCT 'artist' AS table_name, seq, person_id FROM entity_feed WHERE entity = 'artist'
+    SELECT DISTINCT 'artist' AS table_name, seq, person_id
+    FROM entity_feed WHERE entity = 'artist'
     UNION ALL BY NAME
     SELECT 'booking' AS table_name, person_id, event_id FROM booking
     UNION ALL BY NAME

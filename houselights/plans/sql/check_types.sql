@@ -19,7 +19,8 @@ FROM cells
 JOIN declared USING (column_name)
 WHERE NOT CASE rule
     WHEN 'length' THEN length(cell) <= width
-    WHEN 'integer' THEN regexp_full_match(cell, '-?[0-9]+') AND try_cast(cell AS INTEGER) IS NOT NULL
+    WHEN 'integer' THEN regexp_full_match(cell, '-?[0-9]+')
+        AND try_cast(cell AS INTEGER) IS NOT NULL
     WHEN 'decimal' THEN regexp_full_match(cell, '-?[0-9]+(\.[0-9]+)?')
         AND coalesce(abs(try_cast(cell AS DECIMAL(30, 2))) < 10 ** (width - 2), false)
     WHEN 'date' THEN regexp_full_match(cell, '[0-9]{4}-[0-9]{2}-[0-9]{2}')

@@ -3,7 +3,8 @@ WITH RECURSIVE screened AS MATERIALIZED (
     SELECT row_number() OVER (ORDER BY seq) AS turn, seq, activity_id,
            lower(strip_accents(activity_name)) AS second_key,
            activity_id IN (SELECT activity_id FROM activity) AS id_stored,
-           second_key IN (SELECT lower(strip_accents(activity_name)) FROM activity) AS second_stored,
+           second_key IN (SELECT lower(strip_accents(activity_name)) FROM activity)
+               AS second_stored,
            CASE
                WHEN length(activity_name) > 80 OR length(activity_type) > 40 THEN 'type'
                WHEN activity_id IS NULL THEN 'not_null'

@@ -3,7 +3,8 @@ WITH RECURSIVE screened AS MATERIALIZED (
     SELECT row_number() OVER (ORDER BY seq) AS turn, seq, event_id,
            venue_id || '|' || event_date || event_time AS second_key,
            event_id IN (SELECT event_id FROM live_event) AS id_stored,
-           second_key IN (SELECT venue_id || '|' || event_date || event_time FROM live_event) AS second_stored,
+           second_key IN (SELECT venue_id || '|' || event_date || event_time FROM live_event)
+               AS second_stored,
            CASE
                WHEN length(event_name) > 80 OR length(description) > 100
                    OR NOT regexp_full_match(event_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')

@@ -14,7 +14,7 @@ from houselights.sources.tables import Source, Tables, read_tables
 
 
 def profile_tables(spark: SparkSession, source: Source) -> DataFrame:
-    """Describe every stored column by type and exact counts, to reconcile two copies of the data."""
+    """Describe every stored column by type and exact counts, to reconcile copies of the data."""
     tables = read_tables(spark, source)
     return stack({name: column_profile(tables[name]) for name in TABLES})
 

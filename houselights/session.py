@@ -16,6 +16,11 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The loops checkpoint their state; this frees the states that they have left behind.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams remember every `seq` for good, so their state belongs on disk, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The multi-table jobs generate more classes than the default cache of 100 keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows the building of plans.

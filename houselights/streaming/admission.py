@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from houselights.operators.admission import judge
 from houselights.operators.joins import union_all
@@ -36,7 +37,7 @@ def start_admission(
     today: date = TODAY,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Follow a table's feed, and log each `seq` once, as `accepted` or as `rejected` with a rule."""
+    """Follow a table's feed and log each `seq` once, as `accepted` or `rejected` with a rule."""
     spec = TABLES[table]
 
     def admit(offered: DataFrame, snapshot: Snapshot) -> None:
@@ -54,8 +55,8 @@ def start_admission(
 def read_verdicts(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     """The `seq`, primary key and verdict of every row that an admission stream has judged."""
     spec = TABLES[table]
-    key = [f"{name} {spec.field(name).domain.data_type.simpleString()}" for name in spec.primary_key]
-    schema = ", ".join(["seq bigint", *key, "rule string"])
+    key = StructType([spec.schema[name] for name in spec.primary_key])
+    schema = key.add("seq", "long").add("rule", "string")
     rows = union_all(read_log(spark, out_dir, log, schema) for log in ("accepted", "rejected"))
     return with_verdict(rows, F.col("rule"), "seq", *spec.primary_key)
 

@@ -12,43 +12,65 @@ from pyspark.sql.streaming import StreamingQuery
 from houselights.functions.exact import percentage
 from houselights.operators.totals import audience_totals, mean_rating, ticket_revenue
 from houselights.plans.reports import staged_events
-from houselights.sources.scratch import scratch_path
+from houselights.sources.scratch import materialize, scratch_path
 from houselights.sources.snapshots import Snapshot
 from houselights.sources.tables import Source, read_tables
 from houselights.streaming.inbox import backfill, read_inbox, split_by_hash, split_by_seq
-from houselights.streaming.sinks import start_snapshot_sink, upsert_into
+from houselights.streaming.sinks import read_upserted, start_snapshot_sink, upsert_into
 
-LIVE_SUMMARY = "live_event_summary"
-HOURLY_DEMAND = "hourly_demand"
+_SUMMARY_SCHEMA = """
+    event_id bigint, event_date date, attendees bigint, avg_rating double, occupancy_pct double,
+    revenue decimal(20,2)
+"""
+_DEMAND_SCHEMA = "event_id bigint, hour_start timestamp, requests bigint"
+_SECONDS_PER_WEEK = 7 * 24 * 3600
 
 
 def start_event_summary(
     spark: SparkSession, source: Source, inbox: str, out_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Follow arriving attendance rows and keep one current row per event in `LIVE_SUMMARY`.
+    """Follow arriving attendance rows and keep a table with one current row per event.
 
     The stream holds exact totals per event; only those that changed are joined to their event.
     """
-    upsert = upsert_into(LIVE_SUMMARY, ["event_id"])
+    upsert = upsert_into("live_summary", ["event_id"], period=F.year("event_date"))
 
     def write(totals: DataFrame, snapshot: Snapshot) -> None:
         changed = totals.join(staged_events(read_tables(spark, source)), "event_id").select(
             "event_id",
+            "event_date",
             "attendees",
             mean_rating(),
             percentage("attendees", "capacity").alias("occupancy_pct"),
             ticket_revenue(),
         )
-        upsert(changed, snapshot)
+        upsert(materialize(changed), snapshot)
 
     totals = audience_totals(read_inbox(spark, inbox, "attendance"))
     return start_snapshot_sink(totals, out_dir, write, interval)
 
 
+def read_live_summary(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The table that `start_event_summary` keeps."""
+    return read_upserted(spark, out_dir, "live_summary", _SUMMARY_SCHEMA)
+
+
+def stream_event_summary(spark: SparkSession, source: Source, deliveries: int = 3) -> DataFrame:
+    """Stream the stored attendance and return each attended event's final figures."""
+    tables = read_tables(spark, source)
+    inbox, out_dir = scratch_path(spark, "inbox"), scratch_path(spark, "output")
+    backfill(
+        spark,
+        {inbox: split_by_hash(tables["attendance"], deliveries)},
+        lambda: start_event_summary(spark, tables, inbox, out_dir),
+    )
+    return read_live_summary(spark, out_dir).drop("event_date")
+
+
 def start_hourly_demand(
     spark: SparkSession, inbox: str, out_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Follow the ticket feed and keep `HOURLY_DEMAND`: requests per event and UTC hour of sending."""
+    """Follow the ticket feed and keep a table of requests per event and UTC hour of sending."""
     requests = read_inbox(spark, inbox, "attendance_feed").select("seq", "event_id", "sent_at")
     counts = (
         requests.dropna()
@@ -56,20 +78,14 @@ def start_hourly_demand(
         .groupBy("event_id", F.window("sent_at", "1 hour")["start"].alias("hour_start"))
         .agg(F.count("*").alias("requests"))
     )
-    write = upsert_into(HOURLY_DEMAND, ["event_id", "hour_start"])
+    week = F.floor(F.unix_seconds("hour_start") / _SECONDS_PER_WEEK)
+    write = upsert_into("hourly_demand", ["event_id", "hour_start"], period=week)
     return start_snapshot_sink(counts, out_dir, write, interval)
 
 
-def stream_event_summary(spark: SparkSession, source: Source, deliveries: int = 3) -> DataFrame:
-    """Stream the stored attendance and return each attended event's final figures."""
-    tables = read_tables(spark, source)
-    inbox, out_dir = scratch_path(spark, "inbox"), scratch_path(spark, "output")
-    backfill(
-        spark,
-        {inbox: split_by_hash(tables["attendance"], deliveries)},
-        lambda: start_event_summary(spark, tables, inbox, out_dir),
-    )
-    return read_tables(spark, out_dir)[LIVE_SUMMARY]
+def read_hourly_demand(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The table that `start_hourly_demand` keeps."""
+    return read_upserted(spark, out_dir, "hourly_demand", _DEMAND_SCHEMA)
 
 
 def stream_hourly_demand(spark: SparkSession, source: Source, deliveries: int = 3) -> DataFrame:
@@ -81,4 +97,4 @@ def stream_hourly_demand(spark: SparkSession, source: Source, deliveries: int =
         {inbox: split_by_seq(feed, deliveries)},
         lambda: start_hourly_demand(spark, inbox, out_dir),
     )
-    return read_tables(spark, out_dir)[HOURLY_DEMAND]
+    return read_hourly_demand(spark, out_dir)

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from houselights.sources.folders import Folder
 from houselights.sources.scratch import scratch_path, scratch_scope, write_and_scan
 from houselights.sources.snapshots import Snapshot, committed_snapshots, new_snapshot
-from houselights.sources.tables import read_tables
 
 BatchWriter = Callable[[DataFrame, Snapshot], None]
 
@@ -44,21 +44,45 @@ def start_snapshot_sink(
     )
 
 
-def upsert_into(table: str, key: Sequence[str]) -> BatchWriter:
-    """A writer that keeps `table` at one current row per key."""
+def upsert_into(table: str, key: Sequence[str], period: Column) -> BatchWriter:
+    """A writer that keeps `table` at one current row per key.
+
+    The table is stored by `period`, an integer that is fixed for each key, and a micro-batch
+    rewrites only the periods that it touches.
+    """
 
     def write(changed: DataFrame, snapshot: Snapshot) -> None:
-        current = read_tables(snapshot.spark, snapshot.folder).get(table)
-        if current is not None:
+        spark = snapshot.spark
+        stored = _period_paths(spark, snapshot.folder, table)
+        if stored:
+            touched = {number for (number,) in changed.select(period).distinct().collect()}
+            paths = [path for number, path in stored.items() if number in touched]
+            current = spark.read.schema(changed.schema).parquet(*paths)
             changed = changed.unionByName(current.join(changed, list(key), "left_anti"))
-        snapshot.write(table, changed)
+        by_period = changed.withColumn("period", period).hint("rebalance", "period")
+        by_period.write.partitionBy("period").parquet(snapshot.table_path(table))
 
     return write
 
 
+def read_upserted(spark: SparkSession, out_dir: str, table: str, schema: str) -> DataFrame:
+    """The current rows of a table that `upsert_into` keeps."""
+    return spark.read.schema(schema).parquet(*_period_paths(spark, out_dir, table).values())
+
+
 def read_log(spark: SparkSession, out_dir: str, table: str, schema: StructType | str) -> DataFrame:
     """The rows that all committed micro-batches have added to a table."""
     paths = [snapshot.table_path(table) for snapshot in committed_snapshots(spark, out_dir)]
     rows = spark.read.schema(schema).parquet(*paths)
     # The limit tells the optimizer that a new log is empty, so joins with it cost nothing.
     return rows if paths else rows.limit(0)
+
+
+def _period_paths(spark: SparkSession, out_dir: str, table: str) -> dict[int, str]:
+    """The folder of each period in the last snapshot that wrote it."""
+    return {
+        int(name.removeprefix("period=")): f"{snapshot.table_path(table)}/{name}"
+        for snapshot in committed_snapshots(spark, out_dir)
+        for name in Folder(spark, snapshot.table_path(table)).names()
+        if name.startswith("period=")
+    }

@@ -32,13 +32,19 @@ def assert_rows(frame, expected):
     assert (found - wanted, wanted - found) == (Counter(), Counter())
 
 
-def assert_matches_sql(frame, statement, folder):
+def sql_result(statement, folder):
+    """The column names and rows of a DuckDB statement over a folder's tables."""
     with duckdb.connect() as connection:
         for table in ALL_TABLES:
             connection.sql(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
-        expected = connection.sql(plain_sql(statement))
-        assert frame.columns == expected.columns
-        assert_rows(frame, expected.fetchall())
+        result = connection.sql(statement)
+        return result.columns, result.fetchall()
+
+
+def assert_matches_sql(frame, job, folder):
+    columns, rows = sql_result(plain_sql(job), folder)
+    assert frame.columns == columns
+    assert_rows(frame, rows)
 
 
 def rules_of(verdicts):

@@ -64,3 +64,10 @@ def tiny_limits(monkeypatch):
     monkeypatch.setattr(similarity, "MAX_FAN_OUT", 3)
     monkeypatch.setattr(similarity, "SETS_PER_TILE", 4)
     monkeypatch.setattr(timeline, "MAX_JOINED_SPELLS", 1)
+
+
+@pytest.fixture(params=["usual", "hot"])
+def either_path(request):
+    """Runs a test with the real limits and again with tiny ones."""
+    if request.param == "hot":
+        request.getfixturevalue("tiny_limits")

@@ -109,7 +109,8 @@ class Database:
         new = old | edit
         self._remove(table, old)
         rule = self._row_fault(table, new)
-        if table == "live_event" and not rule and len({None, old["venue_id"], new["venue_id"]}) == 3:
+        changes_venue = len({None, old.get("venue_id"), new.get("venue_id")}) == 3
+        if table == "live_event" and changes_venue and not rule:
             rule = "capacity" if self._free_seats(new) < 0 else None
         rule = rule or self._key_conflict(table, new)
         self._put(table, old if rule else new)
@@ -125,7 +126,7 @@ class Database:
             self._carry_id(child, row, moved)
 
     def _row_fault(self, table, row):
-        if any(row[name] is None for name in row if name in REQUIRED or name in PRIMARY_KEYS[table]):
+        if any(row[name] is None for name in row.keys() & REQUIRED.union(PRIMARY_KEYS[table])):
             return "not_null"
         if any(row.get(name) is not None and not ok(row[name]) for name, ok in CHECKS.items()):
             return "check"
@@ -170,7 +171,7 @@ class Database:
         ]
 
     def _entries(self, table, row):
-        references = [(table, column, row[column]) for child, column, _ in REFERENCES if child == table]
+        references = [(table, name, row[name]) for child, name, _ in REFERENCES if child == table]
         return [*references, (table, "unique", _unique_key(table, row))]
 
     def _put(self, table, row):

@@ -3,8 +3,6 @@
 from datetime import timedelta
 from random import Random
 
-import pytest
-
 from houselights.operators.cascade import cascade_delete, cascade_update
 from houselights.plans import cascades, edits
 from houselights.plans.impact import plan_relocations
@@ -61,11 +59,11 @@ def test_refused_id_changes_keep_their_reason(spark, folder_of, out_dir):
         person=[person(number) for number in range(1, 6)],
         artist=[artist(1)],
         booking=[booking(1, 7)],
-        change_feed=feed(*[change("rekey_person", person_id=a, new_person_id=b) for a, b in requests]),
+        change_feed=feed(*[person(a, new_person_id=b) for a, b in requests], kind="rekey_person"),
     )
     cascades.cascade_update_people(spark, tables, out_dir)
     written = read_tables(spark, out_dir)
-    reasons = [rule for _, rule in sorted(rows_of(written["person_refused_rekeys"].select("seq", "rule")))]
+    reasons = [rule for *_, rule in rows_of(written["person_refused_rekeys"].orderBy("seq"))]
     assert reasons == ["superseded", *["primary_key"] * 3, "not_null", "not_found", "not_found"]
     assert_rows(written["booking"], [(11, 7, 100)])
 
@@ -87,7 +85,8 @@ def test_cascades_serve_another_schema_with_text_keys(spark):
     }
     deleted = cascade_delete(tables, {"hall": spark.sql("SELECT '001' AS hall")}, specs)
     assert_rows(deleted["seat"].kept, [("y", "b"), ("z", None)])
-    updated = cascade_update(tables, {"hall": spark.sql("SELECT '001' old_id, '009' new_id")}, specs)
+    renumbering = spark.sql("SELECT '001' AS old_id, '009' AS new_id")
+    updated = cascade_update(tables, {"hall": renumbering}, specs)
     assert_rows(updated["tier"].select("tier", "in_hall"), [("a", "009"), ("b", "002")])
     assert "seat" not in updated
 
@@ -97,7 +96,8 @@ def test_moves_must_fit_and_vacated_slots_stay_blocked(spark, folder_of, out_dir
     tables = folder_of(
         venue=[venue(1), venue(2), venue(4, capacity=2), venue(5, capacity=1)],
         live_event=[
-            event(n, venue_id=n if n < 3 else None, event_time="20:00:00") for n in (1, 2, 3, 6, 7, 8)
+            event(number, venue_id=number if number < 3 else None, event_time="20:00:00")
+            for number in (1, 2, 3, 6, 7, 8)
         ],
         attendance=[row for number in (1, 2, 3) for row in audience(number, [None] * 2)],
         change_feed=feed(*[change("move_event", event_id=e, new_venue_id=v) for e, v in moves]),
@@ -112,7 +112,7 @@ def test_merging_ratings_again_changes_nothing(spark, folder_of):
     tables = folder_of(**crowded_world(seed=3, writes=2000))
     data = read_rows(tables)
     database = row_by_row.Database(data)
-    requests = [row for row in row_by_row.in_order(data["change_feed"]) if row["kind"] == "set_rating"]
+    requests = row_by_row.in_order(r for r in data["change_feed"] if r["kind"] == "set_rating")
     invalid = [(row["seq"], rule) for row in requests if (rule := database.change(row))]
     for _ in range(2):
         edits.merge_ratings(spark, tables, tables)
@@ -121,7 +121,7 @@ def test_merging_ratings_again_changes_nothing(spark, folder_of):
 
 
 def test_upserts_compare_exactly_and_merge_once(spark, folder_of):
-    versions = [person(1, first_name="ANA"), person(1, email="nobody"), person(2), person(3), person(4)]
+    versions = [person(1, first_name="ANA"), person(1, email="nobody"), *map(person, [2, 3, 4])]
     tables = folder_of(
         person=[person(1, first_name="Ana"), person(2), person(3, surname1="Roe")],
         entity_feed=feed(*versions, entity="person"),
@@ -130,17 +130,15 @@ def test_upserts_compare_exactly_and_merge_once(spark, folder_of):
     assert_rows(first, [(1, "updated"), (2, "unchanged"), (3, "updated"), (4, "inserted")])
     again = edits.upsert_people(spark, tables, tables).select("first_name", "surname1", "outcome")
     assert_rows(again, [("ANA", None, "unchanged"), *[(None, None, "unchanged")] * 3])
-    assert_rows(read_tables(spark, tables)["person_quarantine"].select("seq", "rule"), [(2, "check")])
+    quarantine = read_tables(spark, tables)["person_quarantine"]
+    assert_rows(quarantine.select("seq", "rule"), [(2, "check")])
 
 
-@pytest.mark.parametrize("hot", [False, True], ids=["usual", "hot"])
-def test_relocations_take_the_smallest_free_venue_that_fits(spark, folder_of, request, hot):
-    if hot:
-        request.getfixturevalue("tiny_limits")
+def test_relocations_take_the_smallest_free_venue_that_fits(spark, folder_of, either_path):
     random, closing = Random(11), {1, 2, 3, 4}
     towns = ["Northby", "NORTHBY", "northby", "Southby", None]
     venues = {n: venue(n, random.randint(1, 9), city=random.choice(towns)) for n in range(1, 41)}
-    slots = [(n, COMING + timedelta(day)) for n in venues for day in range(4) if random.random() < 0.6]
+    slots = random.sample([(n, COMING + timedelta(day)) for n in venues for day in range(4)], 96)
     events = {number: (random.randrange(10), *slot) for number, slot in enumerate(slots)}
 
     def town(number):
@@ -149,8 +147,9 @@ def test_relocations_take_the_smallest_free_venue_that_fits(spark, folder_of, re
     taken, expected = set(slots), []
     for number, (attendees, old, day) in sorted(events.items(), key=lambda item: item[1][0]):
         if old in closing or attendees > venues[old]["capacity"]:
-            free = [n for n in venues if town(n) == town(old) and n not in closing and (n, day) not in taken]
-            fitting = [(venues[n]["capacity"], n) for n in free if venues[n]["capacity"] >= attendees]
+            nearby = [n for n in venues if town(n) == town(old) and n not in closing]
+            free = [(venues[n]["capacity"], n) for n in nearby if (n, day) not in taken]
+            fitting = [(capacity, n) for capacity, n in free if capacity >= attendees]
             _, new = min(fitting, default=(None, None))
             taken.add((new, day))
             expected.append((number, old, attendees, new))

@@ -12,8 +12,10 @@ from tests.compare import rules_of
 def test_options_are_parsed_by_their_declared_types():
     parse = build_parser().parse_args
     ingest = parse(["ingest_feeds", "in", "--out-dir", "out", "--today", "2026-01-02", "--strict"])
-    assert (ingest.source, ingest.out_dir, ingest.today, ingest.strict) == ("in", "out", date(2026, 1, 2), True)
-    assert parse(["activity_audience_overlap", "in", "--min-overlap", "0.3"]).min_overlap == Fraction(3, 10)
+    assert (ingest.source, ingest.out_dir) == ("in", "out")
+    assert (ingest.today, ingest.strict) == (date(2026, 1, 2), True)
+    overlap = parse(["activity_audience_overlap", "in", "--min-overlap", "0.3"])
+    assert overlap.min_overlap == Fraction(3, 10)
     season = parse(["predict_return", "in", "--season", "2025-01-01/2025-05-31"]).season
     assert season == Season(date(2025, 1, 1), date(2025, 5, 31))
 
@@ -25,7 +27,9 @@ def test_jobs_and_streams_are_offered_but_helpers_are_not():
 
 
 def test_a_job_saves_or_shows_its_result(spark, folder_of, out_dir, capsys):
-    tables = folder_of(live_event=[event(1, event_date=COMING)], attendance_feed=feed(ticket(1, 1, 5)))
+    tables = folder_of(
+        live_event=[event(1, event_date=COMING)], attendance_feed=feed(ticket(1, 1, rating=5))
+    )
     main(["admit_ratings", tables, "--today", str(COMING), "--save", out_dir])
     assert rules_of(spark.read.parquet(out_dir)) == [None]
     main(["admit_ratings", tables])

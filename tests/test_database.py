@@ -53,7 +53,7 @@ def test_a_strict_bootstrap_replaces_the_database_and_undoes_whole_tables(
     assert_rows(report.where("rows_read > 0"), expected)
 
 
-def test_a_copy_keeps_every_row_serves_the_view_and_takes_a_feed(spark, odd_tables, out_dir, database):
+def test_a_whole_copy_serves_the_view_and_takes_a_feed(spark, odd_tables, out_dir, database):
     data = read_rows(odd_tables)
     sizes = copy_to_database(spark, odd_tables, out_dir, database)
     assert_rows(sizes, [(table, len(data[table])) for table in TABLES])
@@ -76,7 +76,7 @@ def test_new_tables_are_typed_and_take_columns_by_name(spark, folder_of, out_dir
 def test_a_checked_load_sees_earlier_loads(spark, out_dir, database):
     create_tables(spark, database, out_dir)
     offered = spark.sql(
-        "VALUES ('Tango', 'dance', '1', 1L), ('TANGO', 'dance', '2', 2L), ('Waltz', 'dance', 'x', 3L)"
+        "VALUES ('Tango', 'dance', '1', 1L), ('TANGO', NULL, '2', 2L), ('Waltz', NULL, 'x', 3L)"
         " AS sent(activity_name, activity_type, activity_id, seq)"
     )
     assert rules_of(checked_load(spark, database, "activity", offered)) == [None, "unique", "type"]

@@ -1,6 +1,7 @@
 """Estimates and iterative scores stay within their stated error of brute force."""
 
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -18,7 +19,8 @@ def source(request):
 
 def visits(data):
     events = {row["event_id"]: row for row in data["live_event"]}
-    return [row | events[row["event_id"]] for row in data["attendance"] if row["event_id"] in events]
+    tickets = [row for row in data["attendance"] if row["event_id"] in events]
+    return [row | events[row["event_id"]] for row in tickets]
 
 
 def test_reach_is_within_five_percent(spark, source):
@@ -41,7 +43,7 @@ def test_spend_quantiles_are_within_half_a_percent_in_rank(spark, source):
     for visit in visits(read_rows(source)):
         spends[visit["event_date"].year][visit["person_id"]] += visit["ticket_price"]
     rows = rows_of(estimates.approx_spend_quantiles(spark, source))
-    assert sorted(row[:2] for row in rows) == [(y, p) for y in sorted(spends) for p in (25, 50, 75, 90, 99)]
+    assert sorted(row[:2] for row in rows) == sorted(product(spends, [25, 50, 75, 90, 99]))
     for year, pct, n_people, spend in rows:
         actual = list(spends[year].values())
         assert n_people == len(actual) and spend in actual

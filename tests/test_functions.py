@@ -32,7 +32,8 @@ def test_a_ratio_without_a_denominator_is_null(spark):
 
 def test_fractions_order_exactly_even_where_doubles_collide(spark):
     big = 10**17
-    pairs = [*product([-7, -1, 0, 1, 400, 500], [-3, 2, 120, 150]), (big, big + 1), (big + 1, big + 2)]
+    pairs = [(big, big + 1), (big + 1, big + 2)]
+    pairs += product([-7, -1, 0, 1, 400, 500], [-3, 2, 120, 150])
     keys = evaluate(spark, pairs, "a long, b long", fraction_order("a", "b"))
     for (x, x_key), (y, y_key) in combinations(zip([Fraction(*p) for p in pairs], keys), 2):
         assert (x < y, x == y) == (x_key < y_key, x_key == y_key)
@@ -40,10 +41,10 @@ def test_fractions_order_exactly_even_where_doubles_collide(spark):
 
 def test_names_ignore_case_and_accents_but_nothing_else(spark):
     classes = [
-        ["Érica", "erica", "ÉRICA"],
+        ["Érica", "erica", "E\u0301RICA"],
         ["Érica "],
-        ["Ñu Müller", "nu muller", "ÑU MÜLLER"],
-        ["nu muller"],
+        ["Ñu Müller", "nu muller", "N\u0303U MU\u0308LLER"],
+        ["nu\u00a0muller"],
         ["Straße", "STRASSE"],
         ["ΟΔΌΣ", "οδος", "οδοσ"],
         ["Việt", "VIET"],
@@ -59,7 +60,7 @@ def test_names_ignore_case_and_accents_but_nothing_else(spark):
 @pytest.mark.parametrize(
     ("domain", "fits", "misfits"),
     [
-        (domains.text(2), {"": "", "🎭🎭": "🎭🎭", " a": " a"}, ["abc", "ab ", "éa"]),
+        (domains.text(2), {"": "", "🎭🎭": "🎭🎭", " a": " a"}, ["abc", "ab ", "e\u0301a"]),
         (
             domains.INTEGER,
             {"-2147483648": -(2**31), "0" * 50 + "7": 7, "-0": 0},

@@ -101,14 +101,15 @@ def test_return_chances_rank_those_who_return_higher(spark, sample, visits, out_
 def test_later_attendance_has_no_influence_even_among_odd_rows(spark, odd_tables, job, columns):
     tables = read_tables(spark, odd_tables)
     later = tables["live_event"].where(F.col("event_date") >= FIRST_DAY).select("event_id")
-    sold_out = later.selectExpr("explode(sequence(1L, 30L) || array(1099511627776))", "event_id", "0")
+    sold_out = later.select(F.explode(F.lit([*range(1, 31), 2**40])), "event_id", F.lit(0))
     attendance = tables["attendance"].join(later, "event_id", "left_anti")
     attendance = attendance.select("person_id", "event_id", "rating").union(sold_out)
 
     def predictions(source):
         return {row[:-1]: row[-1] for row in rows_of(job(spark, source).select(*columns))}
 
-    original, altered = predictions(tables), predictions(with_tables(tables, {"attendance": attendance}))
+    original = predictions(tables)
+    altered = predictions(with_tables(tables, {"attendance": attendance}))
     assert original and None not in original.values()
     assert {key: altered[key] for key in original} == pytest.approx(original)
 

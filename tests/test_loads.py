@@ -54,7 +54,7 @@ def test_ingest_equals_single_inserts_table_by_table(spark, source, out_dir):
 
 def test_booking_batches_commit_whole_or_not_at_all(spark, source, out_dir):
     data, batches, expected = read_rows(source), defaultdict(list), []
-    database = row_by_row.Database({name: data[name] for name in ("artist", "live_event", "booking")})
+    database = row_by_row.Database(data | {"person": [], "phone": [], "attendance": []})
     for row in row_by_row.offered(data, "booking"):
         batches[row["batch_id"]].append(row)
     for batch_id, rows in sorted(batches.items()):
@@ -117,7 +117,8 @@ def test_a_rush_is_ranked_in_blocks(spark, small_sample, tiny_limits, job):
 
 def test_a_strict_load_is_undone_by_one_bad_row(spark, folder_of, out_dir):
     good, bad = [person(2), person(3)], person(4, email="nobody")
-    for rows, rules, size in [([*good, bad], ["undone", "undone", "check"], 1), (good, [None] * 2, 3)]:
+    attempts = [([*good, bad], ["undone", "undone", "check"], 1), (good, [None, None], 3)]
+    for rows, rules, size in attempts:
         tables = folder_of(person=[person(1)], entity_feed=feed(*rows, entity="person"))
         assert rules_of(loads.load_table(spark, tables, "person", out_dir, strict=True)) == rules
         assert read_tables(spark, out_dir)["person"].count() == size

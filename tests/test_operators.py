@@ -19,12 +19,6 @@ from houselights.operators.similarity import similar_sets
 from tests.compare import assert_rows, frame_of, rows_of
 
 
-@pytest.fixture(params=["usual", "hot"])
-def either_path(request):
-    if request.param == "hot":
-        request.getfixturevalue("tiny_limits")
-
-
 def grouped(pairs):
     groups = defaultdict(set)
     for key, value in pairs:
@@ -45,11 +39,11 @@ def test_null_keys_match_nothing(spark):
 
 
 @pytest.mark.parametrize("inclusive", [True, False])
-def test_running_totals_survive_bursts_outliers_and_negative_positions(spark, either_path, inclusive):
+def test_running_totals_survive_bursts_outliers_and_negatives(spark, either_path, inclusive):
     random = Random(3)
     positions = {*range(-40, 40), -(2**63), 2**63 - 1, *(random.getrandbits(62) for _ in range(40))}
     rows = sorted(
-        (random.choice([1, 1, 1, 2]), random.randrange(3), position, random.choice([None, -4, 1, 9]))
+        (random.choice([1, 1, 2]), random.randrange(3), position, random.choice([None, -4, 1, 9]))
         for position in positions
     ) + [(3, 0, 0, 5)]
     expected = []
@@ -66,7 +60,7 @@ def test_running_totals_survive_bursts_outliers_and_negative_positions(spark, ei
 CLAIMS = {
     "one long chain": [(number, key) for number in range(70) for key in (number, number + 1)],
     "one hot key": [(number, key) for number in range(60) for key in (-1, number // 2)],
-    "one huge claimant": [(5, key) for key in range(90)] + [(n, n) for n in range(6, 90)] + [(1, 89)],
+    "one huge claimant": [(1, 89), *((5, n) for n in range(90)), *((n, n) for n in range(6, 90))],
     "random": random_pairs(4, 160, 70, 90),
 }
 
@@ -96,9 +90,11 @@ def test_reach_counts_each_member_once(spark, either_path):
     hosts = random_pairs(6, 60, 20, 25) + [(host, 99) for host in range(15)] + [(77, 77)]
     members = random_pairs(7, 200, 60, 25) + [(member, 99) for member in range(0, 60, 3)]
     present = grouped((group, member) for member, group in members)
-    met = {host: set().union(*[present[g] for g in groups]) for host, groups in grouped(hosts).items()}
-    found = distinct_reach(frame_of(spark, hosts, "host", "group"), frame_of(spark, members, "member", "group"))
-    assert_rows(found, [(host, len(people)) for host, people in met.items() if people])
+    met = grouped((host, member) for host, group in hosts for member in present[group])
+    found = distinct_reach(
+        frame_of(spark, hosts, "host", "group"), frame_of(spark, members, "member", "group")
+    )
+    assert_rows(found, [(host, len(people)) for host, people in met.items()])
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 10), Fraction(1, 3)], ids=str)

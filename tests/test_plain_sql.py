@@ -1,5 +1,6 @@
 """Every job whose result SQL can state returns exactly the rows of that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
@@ -15,11 +16,20 @@ STATED = sorted(
 )
 
 
-@pytest.mark.parametrize("job", STATED)
-def test_on_the_sample(spark, small_sample, job):
-    assert_matches_sql(JOBS[job](spark, small_sample), job, small_sample)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_sample, odd_tables):
+    """The selected comparisons, started together, because each alone leaves most cores idle."""
+    folders = {"sample": small_sample, "odd": odd_tables}
+    selected = [item for item in request.session.items if item.module is request.module]
+
+    def compare(job, tables):
+        assert_matches_sql(JOBS[job](spark, folders[tables]), job, folders[tables])
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
 
 
+@pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("job", STATED)
-def test_on_odd_rows(spark, odd_tables, job):
-    assert_matches_sql(JOBS[job](spark, odd_tables), job, odd_tables)
+def test_a_job_matches_its_sql(request, comparisons, job, tables):
+    comparisons[request.node.name].result()

@@ -34,7 +34,8 @@ def test_reports_force_no_broadcast_window_product_or_python(cluster, small_samp
 def test_scans_read_only_the_rows_and_columns_needed(cluster, small_sample):
     emails = final_plan(quality.check_email(cluster, small_sample))
     assert "EqualTo(entity,person)" in emails and "stage_name" not in emails
-    assert "ReadSchema: struct<event_id:bigint>" in final_plan(reports.event_occupancy(cluster, small_sample))
+    occupancy = final_plan(reports.event_occupancy(cluster, small_sample))
+    assert "ReadSchema: struct<event_id:bigint>" in occupancy
 
 
 def test_a_lookup_splits_a_hot_key_even_next_to_an_aggregate(cluster):

@@ -84,9 +84,11 @@ def test_season_ratings(spark, season):
     rated = reports.rated_events(spark, season)
     assert numbers(rated, "event_name") == [5, 1, 2, 9, 16, 20, 3, 7]
     assert [row[1] for row in rows_of(rated)] == [4.67, *[4.33] * 5, 4.09, 4.0]
-    assert numbers(reports.rated_events_above_mean(spark, season), "event_name") == [5, 1, 2, 9, 16, 20]
+    above_mean = reports.rated_events_above_mean(spark, season)
+    assert numbers(above_mean, "event_name") == [5, 1, 2, 9, 16, 20]
     ratios = {13: 0.417, 3: 0.409, 4: 0.333, 7: 0.333, 18: 0.333}
-    assert_rows(reports.best_value_events(spark, season), [(f"Event {n}", r) for n, r in ratios.items()])
+    best_value = [(f"Event {number}", ratio) for number, ratio in ratios.items()]
+    assert_rows(reports.best_value_events(spark, season), best_value)
     assert numbers(reports.standout_events(spark, season), "event_name") == [2, 3, 11, 15]
 
 
@@ -122,14 +124,16 @@ def test_equal_value_ratios_tie_and_a_free_event_ranks_last(spark, folder_of):
     )
     priced = [("Event 1", 3.333), ("Event 2", 3.333), ("Event 3", -1.5)]
     assert_rows(reports.best_value_events(spark, tables, top=2), priced)
-    assert_rows(reports.best_value_events(spark, tables), [*priced, ("Event 4", None), ("Event 5", None)])
+    free = [("Event 4", None), ("Event 5", None)]
+    assert_rows(reports.best_value_events(spark, tables), priced + free)
 
 
 def test_null_fees_tie_and_namesakes_stay_apart(spark, folder_of):
     tables = folder_of(
         artist=[artist(1), artist(2)],
         live_event=[event(1), event(2, event_name="Gala"), event(3, event_name="Gala")],
-        booking=[booking(1, 1, None), booking(2, 1, None), booking(2, 2, None), booking(1, 2), booking(1, 3)],
+        booking=[booking(1, 1, None), booking(2, 1, None), booking(2, 2, None)]
+        + [booking(1, 2), booking(1, 3)],
     )
     unpaid = [("Artist 1", "Event 1", None), ("Artist 2", "Event 1", None)]
     assert_rows(reports.top_paid_artists(spark, tables), unpaid + [("Artist 1", "Gala", 100)] * 2)
@@ -137,7 +141,8 @@ def test_null_fees_tie_and_namesakes_stay_apart(spark, folder_of):
 
 
 def test_a_new_edition_replaces_every_report(spark, small_sample, folder_of, out_dir):
-    assert_rows(publish_reports(spark, folder_of(), out_dir), [(name, 0) for name in STANDARD_REPORTS])
+    empty_edition = publish_reports(spark, folder_of(), out_dir)
+    assert_rows(empty_edition, [(name, 0) for name in STANDARD_REPORTS])
     assert read_tables(spark, out_dir)["busiest_dates"].columns == ["event_date", "n_events"]
 
     sizes = publish_reports(spark, small_sample, out_dir)

@@ -19,7 +19,7 @@ from tests.compare import assert_rows
 AWKWARD_TEXTS = [
     *[None, "", " ", " a ", "\t", "null", "\\N", "#x", "007", "a,b", ","],
     *['"', '""', '"a"', 'a"b', "\\", '\\"', "a\\"],
-    *["\n", "\r", "a\r\nb", "\n\n", " ", "\x00", "﻿a", "é", "é", "🎭"],
+    *["\n", "\r", "a\r\nb", "\n\n", "\u2028", "\x00", "\ufeffa", "é", "e\u0301", "🎭"],
 ]
 
 
@@ -62,14 +62,18 @@ def test_csv_files_lose_nothing(spark, folder_of, out_dir):
     source = folder_of(
         person=[person(2**40 + n, first_name=t, email=t) for n, t in enumerate(AWKWARD_TEXTS)],
         phone=[{"phone_number": text} for text in AWKWARD_TEXTS],
-        live_event=[event(1, "-0.50", event_date=date(1, 1, 1)), event(2, "9999.99", venue_id=None)],
+        live_event=[
+            event(1, "-0.50", event_date=date(1, 1, 1)),
+            event(2, "9999.99", venue_id=None),
+        ],
         attendance=[ticket(1, 1), ticket(1, 2, 0)],
     )
     profile = import_csv_tables(spark, source, out_dir)
 
     data, expected = read_rows(source), []
     for table, spec in TABLES.items():
-        assert_rows(read_tables(spark, out_dir)[table], [tuple(row.values()) for row in data[table]])
+        original = [tuple(row.values()) for row in data[table]]
+        assert_rows(read_tables(spark, out_dir)[table], original)
         for ordinal, field in enumerate(spec.schema, 1):
             kind, size = field.dataType.simpleString(), len(data[table])
             values = [row[field.name] for row in data[table] if row[field.name] is not None]

@@ -8,7 +8,6 @@ from pyspark.errors import StreamingQueryException
 
 from houselights.sources.folders import Folder
 from houselights.sources.snapshots import committed_snapshots
-from houselights.sources.tables import read_tables
 from houselights.streaming import admission, counters, notices
 from tests.builders import (
     activity,
@@ -76,7 +75,8 @@ def test_admission_resumes_and_judges_a_redelivered_row_once(
     spark, two_seats, inbox, out_dir, monkeypatch, after_commit
 ):
     def start():
-        return admission.start_admission(spark, two_seats, "attendance", inbox("attendance_feed"), out_dir)
+        arrivals = inbox("attendance_feed")
+        return admission.start_admission(spark, two_seats, "attendance", arrivals, out_dir)
 
     rows = feed(ticket(1, 1), ticket(9, 1), ticket(1, 1), ticket(2, 1), ticket(3, 1))
     inbox("attendance_feed", *rows[:2])
@@ -90,14 +90,16 @@ def test_admission_resumes_and_judges_a_redelivered_row_once(
 
 
 def test_an_entity_feed_can_be_streamed_too(spark, two_seats, inbox, out_dir):
-    rows = feed(activity(2, activity_name="Óla"), activity(3, activity_name="ola"), entity="activity")
+    namesakes = [activity(2, activity_name="Óla"), activity(3, activity_name="ola")]
+    rows = feed(*namesakes, entity="activity")
     for row in rows:
-        query = admission.start_admission(spark, two_seats, "activity", inbox("entity_feed", row), out_dir)
+        arrivals = inbox("entity_feed", row)
+        query = admission.start_admission(spark, two_seats, "activity", arrivals, out_dir)
         query.awaitTermination()
     assert rules_of(admission.read_verdicts(spark, out_dir, "activity")) == [None, "unique"]
 
 
-def test_the_live_summary_counts_a_replayed_batch_once(spark, two_seats, inbox, out_dir, monkeypatch):
+def test_the_summary_counts_a_replayed_batch_once(spark, two_seats, inbox, out_dir, monkeypatch):
     def start():
         return counters.start_event_summary(spark, two_seats, inbox("attendance"), out_dir)
 
@@ -106,14 +108,15 @@ def test_the_live_summary_counts_a_replayed_batch_once(spark, two_seats, inbox,
     stop_midway(monkeypatch, start, after_commit=True)
     inbox("attendance", *later)
     start().awaitTermination()
-    summary = read_tables(spark, out_dir)[counters.LIVE_SUMMARY]
+    summary = counters.read_live_summary(spark, out_dir).drop("event_date")
     assert_rows(summary, [(1, 3, 1.67, 150.0, 30), (2, 1, None, 50.0, 10)])
 
 
 def test_a_row_that_is_days_late_corrects_its_hour_in_a_running_stream(spark, inbox, out_dir):
     noon = datetime(2026, 6, 1, 12)
-    delays = [timedelta(0), timedelta(days=9), timedelta(minutes=59, seconds=59), timedelta(hours=1)]
-    rows = feed(*[ticket(1, 1, sent_at=noon.replace(tzinfo=timezone.utc) + delay) for delay in delays])
+    delays = [timedelta(0), timedelta(days=9), timedelta(seconds=3599), timedelta(hours=1)]
+    sent = [noon.replace(tzinfo=timezone.utc) + delay for delay in delays]
+    rows = feed(*[ticket(1, 1, sent_at=moment) for moment in sent])
     query = counters.start_hourly_demand(spark, inbox("attendance_feed"), out_dir, "0 seconds")
     try:
         for number, delivery in enumerate([rows[:2], rows]):
@@ -124,7 +127,7 @@ def test_a_row_that_is_days_late_corrects_its_hour_in_a_running_stream(spark, in
     finally:
         query.stop()
     expected = [(1, noon, 2), (1, noon + delays[3], 1), (1, noon + delays[1], 1)]
-    assert_rows(read_tables(spark, out_dir)[counters.HOURLY_DEMAND], expected)
+    assert_rows(counters.read_hourly_demand(spark, out_dir), expected)
 
 
 def test_each_request_gets_one_notice_whichever_side_comes_first(spark, inbox, out_dir):

@@ -10,9 +10,12 @@ from tests.builders import activity, artist, booking, change, event, person, tic
 
 DAYS = [date(2025, 11, 3), date(2026, 2, 1), date(2026, 6, 30), date(2026, 7, 1), date(2026, 9, 9)]
 TIMES = ["19:00:00", "19:30:00"]
-NAMES = ["Érica", "erica", "ÉRICA", "Érica ", "Núria", "nuria", "Bo", "Cy", "Di", "", None]
+NAMES = ["Érica", "erica", "E\u0301RICA", "Érica ", "Núria", "nuria", "Bo", "Cy", "Di", "", None]
 TEXTS = ['say "hi"', "a,b", "back\\slash", "two\r\nlines", " padded ", "🎭", "", None]
 EMAILS = ["a@x.example", "A@X.example", "b@x.example", "c@x.example", None]
+PHONES = [f"{number:09}" for number in range(30)]
+PRICES = ["0", "-2.50", "1.20", "1.50", "40"]
+FEED_START = datetime(2026, 6, 1, tzinfo=timezone.utc)
 
 
 def crowded_world(seed, writes=700):
@@ -22,7 +25,8 @@ def crowded_world(seed, writes=700):
     slots = random.sample(list(product([1, 2, 3, 4, 5, None], DAYS, TIMES)), 16)
     world = {
         "person": [
-            person(n, first_name=pick(NAMES), surname1="Roe", surname2=pick(TEXTS), email=pick(EMAILS))
+            person(n, first_name=pick(NAMES), surname1="Roe", surname2=pick(TEXTS))
+            | {"email": pick(EMAILS)}
             for n in range(1, 25)
         ],
         "phone": [
@@ -36,7 +40,7 @@ def crowded_world(seed, writes=700):
             for n in range(1, 8)
         ],
         "live_event": [
-            event(n, pick(["0", "-2.50", "1.20", "1.50", "40"]), activity_id=pick([1, 2, 3, 4, None]))
+            event(n, pick(PRICES), activity_id=pick([1, 2, 3, 4, None]))
             | dict(zip(["venue_id", "event_date", "event_time"], slot))
             for n, slot in enumerate(slots, 1)
         ],
@@ -58,8 +62,9 @@ def crowded_world(seed, writes=700):
     }
     for number in range(writes):
         (name,) = random.choices(list(makers), [3, 2, 4, 2])
-        sent_at = datetime(2026, 6, 1, tzinfo=timezone.utc) + timedelta(minutes=pick(range(0, 200, 20)))
-        row = {"seq": 2**33 + 3 * number, "batch_id": number // 8, "sent_at": pick([sent_at] * 9 + [None])}
+        sent_at = FEED_START + timedelta(minutes=pick(range(0, 200, 20)))
+        row = {"seq": 2**33 + 3 * number, "batch_id": number // 8}
+        row["sent_at"] = pick([sent_at] * 9 + [None])
         world.setdefault(name, []).extend([row | makers[name](random)] * pick([1] * 9 + [2]))
     for rows in world.values():
         random.shuffle(rows)
@@ -97,7 +102,8 @@ def _mostly(random, usual, rare):
 
 def _offered_ticket(random):
     ids = _ids(random)
-    return ticket(ids["person_id"], ids["event_id"], _mostly(random, [None, None, None, 0, 5], [-1, 6]))
+    rating = _mostly(random, [None, None, None, 0, 5], [-1, 6])
+    return ticket(ids["person_id"], ids["event_id"], rating)
 
 
 def _offered_booking(random):
@@ -112,7 +118,7 @@ def _offered_entity(random):
             ids["person_id"], first_name=name, email=_mostly(random, EMAILS, ["", "a@x.example\n"])
         ),
         "phone": {
-            "phone_number": _mostly(random, [f"{n:09}" for n in range(30)], [None, "١" * 9, "1" * 10]),
+            "phone_number": _mostly(random, PHONES, [None, "١" * 9, "1" * 10]),
             "person_id": ids["person_id"],
         },
         "activity": activity(ids["activity_id"], activity_name=name),
@@ -125,7 +131,7 @@ def _offered_entity(random):
         "live_event": {
             **ids,
             "person_id": None,
-            "event_date": _mostly(random, [str(day) for day in DAYS], [None, "2026-02-29", "2026-7-1"]),
+            "event_date": _mostly(random, list(map(str, DAYS)), [None, "2026-02-29", "2026-7-1"]),
             "event_time": _mostly(random, TIMES, [None, "24:00:00"]),
             "ticket_price": _mostly(random, ["0", "-3", "7.505"], [None, "10000", ""]),
         },
