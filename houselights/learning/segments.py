@@ -45,6 +45,7 @@ def _profiles(tables: Tables) -> DataFrame:
     """Each person's `n_events` and `profile`, a sorted list of types with their shares."""
     types = tables["activity"].select("activity_id", F.lower("activity_type").alias("type"))
     events = lookup(tables["live_event"], types.dropna(), "activity_id", "inner")
+    events = materialize(events.select("event_id", "type"))
     people = (
         lookup(tables["attendance"], events, "event_id", "inner")
         .groupBy("person_id", "type")

@@ -84,8 +84,9 @@ def judge_entities(
     rows = _screen(tables, spec, offered, specs=specs)
     for name, key in keys.items():
         stored = tables[spec.name].select(key.value().alias(name))
+        stored = stored if name == "_id" else stored.distinct()
         rows = rows.withColumn(name, key.value(lambda column: spec.field(column).value(offered)))
-        rows = flag_matches(rows, stored.distinct(), name, f"{name}_stored")
+        rows = flag_matches(rows, stored, name, f"{name}_stored")
     rows = materialize(rows)
 
     contenders = rows.where(F.col("rule").isNull())

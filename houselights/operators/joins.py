@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -19,17 +20,18 @@ def lookup(
     """An equi-join for a left side in which one key may hold a large share of the rows.
 
     Adaptive execution broadcasts `details` if it measures small, and otherwise splits the hot
-    partitions of `rows`. It declines to split when either side, or the next step, shares the
-    join's partitioning, which is the usual case next to an aggregate on the same key. Null-safe
-    equality gives the join a partitioning of its own, so the split stays possible. Null keys
-    match nothing, as in a plain join.
+    partitions of `rows`. It declines to split when a neighbouring aggregate or join shares the
+    join's partitioning, as one on the same key does. So the join also matches on a constant tag,
+    which changes no result but gives it a partitioning of its own. The tag is written as the
+    greater of itself and a hash that is always smaller, or the optimizer would fold it away.
     """
     keys = [on] if isinstance(on, str) else list(on)
     renamed = {key: f"_lookup_{key}" for key in keys}
-    present = " AND ".join(f"`{key}` IS NOT NULL" for key in keys)
-    equal = " AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items())
-    details = details.where(present).withColumnsRenamed(renamed)
-    return rows.join(details, [F.expr(equal), *conditions], how).drop(*renamed.values())
+    tag = 2**31 + zlib.crc32(f"{how} {details.columns}".encode())
+    equal = [f"`{key}` = `{other}`" for key, other in renamed.items()]
+    equal.append(f"greatest({tag}, hash(`{keys[0]}`)) = greatest({tag}, hash(`_lookup_{keys[0]}`))")
+    condition = [F.expr(" AND ".join(equal)), *conditions]
+    return rows.join(details.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
 def flag_matches(

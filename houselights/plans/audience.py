@@ -27,8 +27,10 @@ def attendee_profiles(spark: SparkSession, source: Source, today: date = TODAY)
     tables = read_tables(spark, source)
     types = tables["activity"].select("activity_id", F.lower("activity_type").alias("type"))
     past = tables["live_event"].where(F.col("event_date") <= F.lit(today))
+    typed = lookup(past, types, "activity_id")
+    events = materialize(typed.select("event_id", "event_date", "ticket_price", "type"))
     by_type = (
-        lookup(tables["attendance"], lookup(past, types, "activity_id"), "event_id", "inner")
+        lookup(tables["attendance"], events, "event_id", "inner")
         .groupBy("person_id", "type")
         .agg(
             F.count("*").alias("n_events"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from houselights.functions.logic import is_true
 from houselights.operators.constraints import row_fault
-from houselights.operators.joins import flag_matches, lookup
+from houselights.operators.joins import flag_matches, lookup, union_all
 from houselights.operators.ordering import latest_per_key
 from houselights.operators.rules import MOMENT, VENUE_SLOT, outgrows_new_venue, with_verdict
 from houselights.operators.totals import with_audience
@@ -97,18 +97,17 @@ def upsert_people(spark: SparkSession, source: Source, out_dir: str | None = Non
     tables, spec = read_tables(spark, source), TABLES["person"]
     offered = offered_rows(tables, "person")
     screened = offered.withColumn("rule", row_fault(offered, spec))
-    versions = latest_per_key(screened.where(F.col("rule").isNull()), ["person_id"])
-
-    values = F.struct(*[column for column in spec.columns if column != "person_id"])
-    stored = tables["person"].select("person_id", values.alias("old"))
-    both = stored.join(versions.select("person_id", values.alias("new")), "person_id", "full")
-    outcome = (
-        F.when(F.col("old").isNull(), "inserted")
-        .when(F.col("new") != F.col("old"), "updated")
-        .otherwise("unchanged")
-    )
-    merged = both.withColumns({"now": F.coalesce("new", "old"), "outcome": outcome})
-    merged = merged.select("person_id", "now.*", "outcome")
+    valid = screened.where(F.col("rule").isNull())
+    versions = materialize(latest_per_key(valid, ["person_id"]).select(*spec.columns))
+
+    # Only the people with a new version are compared, so a small feed shuffles nobody else.
+    record = F.struct(*spec.columns)
+    untouched = tables["person"].join(versions, "person_id", "left_anti")
+    former = tables["person"].join(versions, "person_id", "left_semi")
+    compared = versions.join(former.select("person_id", record.alias("old")), "person_id", "left")
+    outcome = F.when(F.col("old").isNull(), "inserted").when(record != F.col("old"), "updated")
+    merged = union_all([compared.select(*spec.columns, outcome.alias("outcome")), untouched])
+    merged = merged.fillna("unchanged", ["outcome"])
     outputs = {
         "person": merged.drop("outcome"),
         "person_quarantine": screened.where(F.col("rule").isNotNull()),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from houselights.functions.exact import cents, from_cents
 from houselights.operators.joins import lookup
+from houselights.sources.scratch import materialize
 from houselights.sources.tables import Source, read_tables
 
 # 2 ** 14 registers give a standard error of 0.8 percent.
@@ -31,7 +32,7 @@ def approx_audience_reach(spark: SparkSession, source: Source) -> DataFrame:
     )
     levels = ["city", "event_year"]
     sketches = (
-        lookup(tables["attendance"], events, "event_id", "inner")
+        lookup(tables["attendance"], materialize(events), "event_id", "inner")
         .groupBy(*levels)
         .agg(F.count("*").alias("tickets"), F.hll_sketch_agg("person_id", HLL_BITS).alias("people"))
     )

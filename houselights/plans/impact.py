@@ -88,7 +88,7 @@ def cancellation_refunds(spark: SparkSession, source: Source, today: date = TODA
     deletions = cascade_delete(tables, {name: ids_to_delete(tables, name) for name in specs}, specs)
     cancelled = deletions["live_event"].removed.where(F.col("event_date") > F.lit(today))
     prices = materialize(cancelled.select("event_id", "ticket_price"))
-    refunds = (
+    refunds = materialize(
         lookup(tables["attendance"], prices, "event_id", "inner")
         .groupBy("person_id")
         .agg(F.count("*").alias("n_tickets"), money(F.sum("ticket_price")).alias("refund"))

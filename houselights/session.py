@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A join whose smaller side measures below this in every partition needs no sort.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # There are more towns and years than the 128 sketches that a task keeps before it sorts.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # The loops checkpoint their state; this frees the states that they have left behind.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams remember every `seq` for good, so their state belongs on disk, not on the heap.

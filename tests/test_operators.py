@@ -31,8 +31,8 @@ def random_pairs(seed, count, lefts, rights):
     return sorted({(random.randrange(lefts), random.randrange(rights)) for _ in range(count)})
 
 
-def test_null_keys_match_nothing(spark):
-    rows = frame_of(spark, [(1,), (0,), (None,)], "key")
+def test_a_lookup_matches_across_integer_types_but_never_on_null(spark):
+    rows = frame_of(spark, [(1,), (0,), (None,)], "key").select(F.col("key").cast("int"))
     details = frame_of(spark, [(1, 10), (None, 20)], "key", "value")
     assert_rows(lookup(rows, details, "key"), [(1, 10), (0, None), (None, None)])
     assert_rows(lookup(rows, details, "key", "left_anti"), [(0,), (None,)])

@@ -38,13 +38,15 @@ def test_scans_read_only_the_rows_and_columns_needed(cluster, small_sample):
     assert "ReadSchema: struct<event_id:bigint>" in occupancy
 
 
-def test_a_lookup_splits_a_hot_key_even_next_to_an_aggregate(cluster):
+def test_a_lookup_splits_a_hot_key_between_aggregates_and_other_lookups(cluster):
     cluster.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     cluster.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     cluster.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     rows = cluster.range(0, 100_000, 1, 8).withColumn("key", F.expr("if(id % 5 = 0, id, 0)"))
     joined = lookup(rows, rows.groupBy("key").agg(F.min("id").alias("first")), "key")
-    assert "skew=true" in final_plan(joined.groupBy("key").agg(F.max(F.col("id") - F.col("first"))))
+    joined = lookup(joined, rows.groupBy("key").agg(F.max("id").alias("last")), "key")
+    plan = final_plan(joined.groupBy("key").agg(F.expr("max(id - first + last)")))
+    assert plan.count("skew=true") == 2
 
 
 def test_the_latest_row_is_picked_before_the_shuffle(cluster):
