@@ -35,8 +35,8 @@ _PAIR = ("person_id", "event_id")
 def judge(tables: Tables, table: str, offered: DataFrame, today: date = TODAY) -> DataFrame:
     """The offered rows, unchanged, with `accepted` and `rule`.
 
-    `offered` holds the table's columns, typed or as text, and a bigint `seq` that differs between
-    any two rows that could compete.
+    `offered` holds the table's columns and a bigint `seq` that differs between any two rows that
+    could compete. Bookings and tickets come typed; the values of other tables may be text.
     """
     if table == "attendance":
         return judge_attendance(tables, offered, today)

@@ -37,7 +37,11 @@ def start_admission(
     today: date = TODAY,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Follow a table's feed and log each `seq` once, as `accepted` or `rejected` with a rule."""
+    """Follow a table's feed and log each `seq` once, as `accepted` or `rejected` with a rule.
+
+    The source's table and the `accepted` log together are the table, so the same feed must not
+    also be loaded into the source.
+    """
     spec = TABLES[table]
 
     def admit(offered: DataFrame, snapshot: Snapshot) -> None:

@@ -19,9 +19,10 @@ from houselights.streaming.inbox import backfill, read_inbox, split_by_hash, spl
 from houselights.streaming.sinks import read_upserted, start_snapshot_sink, upsert_into
 
 _SUMMARY_SCHEMA = """
-    event_id bigint, event_date date, attendees bigint, avg_rating double, occupancy_pct double,
+    event_id bigint, attendees bigint, avg_rating double, occupancy_pct double,
     revenue decimal(20,2)
 """
+_SUMMARY_SHARDS = 64
 _DEMAND_SCHEMA = "event_id bigint, hour_start timestamp, requests bigint"
 _SECONDS_PER_WEEK = 7 * 24 * 3600
 
@@ -33,12 +34,13 @@ def start_event_summary(
 
     The stream holds exact totals per event; only those that changed are joined to their event.
     """
-    upsert = upsert_into("live_summary", ["event_id"], period=F.year("event_date"))
+    # Events that are on sale together tend to have nearby ids, and so share one of these shards.
+    shard = F.pmod(F.shiftright("event_id", 16), F.lit(_SUMMARY_SHARDS))
+    upsert = upsert_into("live_summary", ["event_id"], shard)
 
     def write(totals: DataFrame, snapshot: Snapshot) -> None:
         changed = totals.join(staged_events(read_tables(spark, source)), "event_id").select(
             "event_id",
-            "event_date",
             "attendees",
             mean_rating(),
             percentage("attendees", "capacity").alias("occupancy_pct"),
@@ -64,7 +66,7 @@ def stream_event_summary(spark: SparkSession, source: Source, deliveries: int =
         {inbox: split_by_hash(tables["attendance"], deliveries)},
         lambda: start_event_summary(spark, tables, inbox, out_dir),
     )
-    return read_live_summary(spark, out_dir).drop("event_date")
+    return read_live_summary(spark, out_dir)
 
 
 def start_hourly_demand(
@@ -79,7 +81,7 @@ def start_hourly_demand(
         .agg(F.count("*").alias("requests"))
     )
     week = F.floor(F.unix_seconds("hour_start") / _SECONDS_PER_WEEK)
-    write = upsert_into("hourly_demand", ["event_id", "hour_start"], period=week)
+    write = upsert_into("hourly_demand", ["event_id", "hour_start"], shard=week)
     return start_snapshot_sink(counts, out_dir, write, interval)
 
 

@@ -44,30 +44,30 @@ def start_snapshot_sink(
     )
 
 
-def upsert_into(table: str, key: Sequence[str], period: Column) -> BatchWriter:
+def upsert_into(table: str, key: Sequence[str], shard: Column) -> BatchWriter:
     """A writer that keeps `table` at one current row per key.
 
-    The table is stored by `period`, an integer that is fixed for each key, and a micro-batch
-    rewrites only the periods that it touches.
+    The table is stored by `shard`, an integer with few values that follows from the key, and a
+    micro-batch rewrites only the shards that it touches.
     """
 
     def write(changed: DataFrame, snapshot: Snapshot) -> None:
         spark = snapshot.spark
-        stored = _period_paths(spark, snapshot.folder, table)
+        stored = _shard_paths(spark, snapshot.folder, table)
         if stored:
-            touched = {number for (number,) in changed.select(period).distinct().collect()}
+            touched = {number for (number,) in changed.select(shard).distinct().collect()}
             paths = [path for number, path in stored.items() if number in touched]
             current = spark.read.schema(changed.schema).parquet(*paths)
             changed = changed.unionByName(current.join(changed, list(key), "left_anti"))
-        by_period = changed.withColumn("period", period).hint("rebalance", "period")
-        by_period.write.partitionBy("period").parquet(snapshot.table_path(table))
+        by_shard = changed.withColumn("shard", shard).hint("rebalance", "shard")
+        by_shard.write.partitionBy("shard").parquet(snapshot.table_path(table))
 
     return write
 
 
 def read_upserted(spark: SparkSession, out_dir: str, table: str, schema: str) -> DataFrame:
     """The current rows of a table that `upsert_into` keeps."""
-    return spark.read.schema(schema).parquet(*_period_paths(spark, out_dir, table).values())
+    return spark.read.schema(schema).parquet(*_shard_paths(spark, out_dir, table).values())
 
 
 def read_log(spark: SparkSession, out_dir: str, table: str, schema: StructType | str) -> DataFrame:
@@ -78,11 +78,11 @@ def read_log(spark: SparkSession, out_dir: str, table: str, schema: StructType |
     return rows if paths else rows.limit(0)
 
 
-def _period_paths(spark: SparkSession, out_dir: str, table: str) -> dict[int, str]:
-    """The folder of each period in the last snapshot that wrote it."""
+def _shard_paths(spark: SparkSession, out_dir: str, table: str) -> dict[int, str]:
+    """The folder of each shard in the last snapshot that wrote it."""
     return {
-        int(name.removeprefix("period=")): f"{snapshot.table_path(table)}/{name}"
+        int(name.removeprefix("shard=")): f"{snapshot.table_path(table)}/{name}"
         for snapshot in committed_snapshots(spark, out_dir)
         for name in Folder(spark, snapshot.table_path(table)).names()
-        if name.startswith("period=")
+        if name.startswith("shard=")
     }

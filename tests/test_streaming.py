@@ -108,7 +108,7 @@ def test_the_summary_counts_a_replayed_batch_once(spark, two_seats, inbox, out_d
     stop_midway(monkeypatch, start, after_commit=True)
     inbox("attendance", *later)
     start().awaitTermination()
-    summary = counters.read_live_summary(spark, out_dir).drop("event_date")
+    summary = counters.read_live_summary(spark, out_dir)
     assert_rows(summary, [(1, 3, 1.67, 150.0, 30), (2, 1, None, 50.0, 10)])
 
 
