@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from houselights.operators.joins import lookup
-from houselights.sources.scratch import checkpoint, materialize
+from houselights.sources.scratch import materialize
 from houselights.sources.snapshots import new_snapshot
 from houselights.sources.tables import Source, Tables, read_tables
 
@@ -27,7 +30,8 @@ def audience_segments(
     `segment_profiles` gets each segment's size and mean profile.
     """
     people = materialize(_profiles(read_tables(spark, source)))
-    profiles = _cluster(materialize(people.groupBy("profile").count()), segments)
+    profiles = materialize(people.groupBy("profile").count())
+    profiles = materialize(_cluster(profiles, segments))
     gaps = F.map_zip_with(
         F.map_from_entries("profile"),
         "mean_profile",
@@ -74,47 +78,58 @@ def _cluster(profiles: DataFrame, segments: int) -> DataFrame:
     commonest = profiles.orderBy(F.desc("count"), "profile").take(SEED_CANDIDATES)
     if not commonest:
         return profiles.withColumn("segment", F.lit(0))
-    types = sorted({entry.type for row in commonest for entry in row.profile})
-    candidates = np.array([[dict(row.profile).get(t, 0.0) for t in types] for row in commonest])
-    centres = _first_centres(candidates, np.array([row["count"] for row in commonest]), segments)
-
-    axes = [f"share{number}" for number in range(len(types))]
-    shares = [F.try_element_at(F.map_from_entries("profile"), F.lit(name)) for name in types]
-    points = checkpoint(profiles.withColumns(dict(zip(axes, shares))).fillna(0, axes))
-    means = [F.sum(F.col(axis) * F.col("count")) / F.sum("count") for axis in axes]
-    spread = F.sum(F.col("gap") * F.col("count")).alias("spread")
-    best, best_spread = None, np.inf
+    centres = _first_centres(commonest, segments)
+
+    best_centres, best_spread = centres, np.inf
     for _ in range(MAX_PASSES):
-        assigned = points.withColumn("nearest", _nearest(axes, centres)).select("*", "nearest.*")
-        groups = sorted(assigned.groupBy("segment").agg(spread, *means).collect())
-        if len(groups) < len(centres):
+        sums = (
+            _assign(profiles, centres)
+            .select("segment", "count", F.inline("profile"))
+            .groupBy("segment", "type")
+            .agg(F.expr("sum(count * share) total"), F.expr("sum(count * share * share) squares"))
+            .toPandas()
+        )
+        totals = sums.pivot(index="segment", columns="type", values="total").fillna(0)
+        if len(totals) < len(centres):
             break
-        best, total = assigned, sum(group.spread for group in groups)
-        if total >= best_spread * (1 - MIN_GAIN):
+        means = totals.div(totals.sum(axis=1), axis=0)
+        best_centres, spread = centres, sums.squares.sum() - (totals * means).to_numpy().sum()
+        if spread >= best_spread - MIN_GAIN * abs(spread):
             break
-        best_spread, centres = total, np.array([group[2:] for group in groups])
-    return best.select("profile", "count", "segment")
+        centres, best_spread = means, spread
+    return _assign(profiles, best_centres)
 
 
-def _first_centres(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
-    """Pick points one by one, each time the one that brings all people nearest to a centre."""
+def _first_centres(candidates: list[Row], count: int) -> pd.DataFrame:
+    """Pick profiles one by one, each time the one that brings all people nearest to a centre."""
+    table = pd.DataFrame([dict(row.profile) for row in candidates]).fillna(0)
+    points, weights = table.to_numpy(), [row["count"] for row in candidates]
     gaps = np.array([((points - point) ** 2).sum(axis=1) for point in points])
     nearest, chosen = np.full(len(points), np.inf), []
     for _ in range(min(count, len(points))):
         spreads = np.minimum(gaps, nearest) @ weights
         spreads[chosen] = np.inf
-        chosen.append(int(spreads.argmin()))
+        chosen.append(spreads.argmin())
         nearest = np.minimum(nearest, gaps[chosen[-1]])
-    return points[chosen]
+    return table.iloc[chosen]
+
 
+def _assign(profiles: DataFrame, centres: pd.DataFrame) -> DataFrame:
+    """Give each profile its nearest centre; `centres` has a row per segment and a column per type.
 
-def _nearest(axes: list[str], centres: np.ndarray) -> Column:
-    """A row's squared `gap` to the nearest centre, and that centre's number as `segment`."""
-    options = []
-    for segment, centre in enumerate(centres.tolist()):
-        gap = " + ".join(f"pow({axis} - {share!r}D, 2)" for axis, share in zip(axes, centre))
-        options.append(F.struct(F.expr(gap).alias("gap"), F.lit(segment).alias("segment")))
-    return F.array_min(F.array(*options))
+    A profile's own length is left out of its squared gaps, since it is the same for all centres.
+    """
+    by_type = F.from_json(F.lit(json.dumps(centres.to_dict("list"))), "map<string, array<double>>")
+    gaps = F.aggregate(
+        "profile",
+        F.lit((centres**2).sum(axis=1).tolist()),
+        lambda so_far, entry: F.coalesce(
+            F.zip_with(so_far, by_type[entry.type], lambda gap, at: gap - 2 * at * entry.share),
+            so_far,
+        ),
+    )
+    nearest = F.array_position("gaps", F.array_min("gaps")).cast("int") - 1
+    return profiles.withColumn("gaps", gaps).withColumn("segment", nearest).drop("gaps")
 
 
 def _segment_means(profiles: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,17 +40,18 @@ def bootstrap_database(
     Returns the rows read, loaded and refused of each table.
     """
     database, exports = _database_name(database, out_dir), read_tables(spark, source)
+    sound_keys = for_each(spark, TABLES, lambda table: _has_sound_keys(table, exports[table]))
     refused = {}
 
-    def load(table: str) -> DataFrame:
-        verdicts = _judge_export(read_database(spark, database), table, exports[table], today)
+    def load(loaded: Tables, table: str) -> DataFrame:
+        verdicts = _judge_export(loaded, table, exports[table], sound_keys[table], today)
         verdicts = _insert(database, table, verdicts, strict)
         return snapshot.write(f"{table}_quarantine", rejected_rows(verdicts).drop("seq"))
 
     with new_snapshot(spark, out_dir) as snapshot:
         create_tables(spark, database, snapshot.path, replace=True)
         for wave in load_order(TABLES):
-            refused.update(for_each(spark, wave, load))
+            refused |= for_each(spark, wave, partial(load, read_database(spark, database)))
     return size_report(
         rows_read={table: exports[table] for table in TABLES},
         rows_loaded=read_database(spark, database),
@@ -121,14 +123,21 @@ def _database_name(database: str | None, out_dir: str | None) -> str:
     return database or f"houselights_trial_{uuid.uuid4().hex[:12]}"
 
 
-def _judge_export(loaded: Tables, table: str, rows: DataFrame, today: date) -> DataFrame:
+def _has_sound_keys(table: str, rows: DataFrame) -> bool:
+    spec = TABLES[table]
+    return primary_key_violations(spec.conform(rows), spec.primary_key).isEmpty()
+
+
+def _judge_export(
+    loaded: Tables, table: str, rows: DataFrame, sound_keys: bool, today: date
+) -> DataFrame:
     """Verdicts for inserting an export into its empty table in primary-key order.
 
     Rows that compete for a name, a slot or a seat differ in the first column of their key, so that
     column serves as `seq`. Only an export with broken keys has to be sorted and numbered.
     """
     spec = TABLES[table]
-    if primary_key_violations(spec.conform(rows), spec.primary_key).isEmpty():
+    if sound_keys:
         offered = rows.withColumn("seq", F.col(spec.primary_key[0]).try_cast("bigint"))
         return judge_first_load(loaded, table, offered, today)
     key = [spec.field(name).value(rows) for name in spec.primary_key]

@@ -139,6 +139,17 @@ def test_segments_explain_most_of_the_spread(spark, sample, frames, visits, out_
     assert_rows(sizes, found.segment.value_counts().items())
 
 
+def test_segments_cope_with_more_types_than_seed_candidates(spark, folder_of):
+    numbers = range(1500)
+    tables = folder_of(
+        activity=[activity(number, activity_type=f'Type "{number}"') for number in numbers],
+        live_event=[event(number, activity_id=number) for number in numbers],
+        attendance=[ticket(number, number) for number in numbers],
+    )
+    sizes = dict(rows_of(audience_segments(spark, tables).groupBy("segment").count()))
+    assert (sorted(sizes), sum(sizes.values())) == (list(range(8)), 1500)
+
+
 @pytest.mark.parametrize("profiles", [3, 8, 9])
 def test_every_segment_is_used_if_there_are_enough_profiles(spark, folder_of, profiles):
     tables = folder_of(
