@@ -30,6 +30,11 @@ def with_tables(tables: Tables, changed: Tables) -> Tables:
     return ChainMap(dict(changed), tables)
 
 
+def addition_to(table: str) -> str:
+    """The name under which a snapshot holds rows that extend a table rather than replace it."""
+    return f"{table}{_ADDED}"
+
+
 def appended(source: Source, snapshot: Snapshot, table: str, rows: DataFrame) -> Tables:
     """What `snapshot` must hold for its folder to show the source's table with `rows` appended.
 
@@ -38,7 +43,7 @@ def appended(source: Source, snapshot: Snapshot, table: str, rows: DataFrame) ->
     spark = snapshot.spark
     target = Folder(spark, snapshot.folder).qualified()
     if not isinstance(source, Mapping) and Folder(spark, source).qualified() == target:
-        return {f"{table}{_ADDED}": rows}
+        return {addition_to(table): rows}
     return {table: read_tables(spark, source)[table].unionByName(rows)}
 
 
@@ -47,24 +52,20 @@ def declared_schema(name: str) -> StructType | str | None:
     return TABLES[name].schema if name in TABLES else FEED_SCHEMAS.get(name)
 
 
-class _FolderTables(Mapping):
-    """The tables of a folder, as they stand when it is opened.
+def replaced_paths(spark: SparkSession, folder: str) -> list[str]:
+    """The files and folders that later snapshots have replaced, and that may be expired."""
+    current = {path for paths in _current_paths(spark, folder).values() for path in paths}
+    return [path for _, path in _entries(spark, folder) if path not in current]
 
-    They are the folder's own `<name>.parquet`, followed by those of its committed snapshots. A
-    later `<name>.parquet` replaces a table, and a `<name>.added.parquet` extends it.
-    """
+
+class _FolderTables(Mapping):
+    """The tables of a folder, as they stand when it is opened."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
+        self._paths = _current_paths(spark, folder)
         self._opened: dict[str, DataFrame] = {}
-        self._paths: dict[str, list[str]] = {}
-        for layer in [folder, *(snapshot.path for snapshot in committed_snapshots(spark, folder))]:
-            for entry in Folder(spark, layer).names():
-                if entry.endswith(_ADDED + _PARQUET):
-                    self._paths[entry.removesuffix(_ADDED + _PARQUET)].append(f"{layer}/{entry}")
-                elif entry.endswith(_PARQUET):
-                    self._paths[entry.removesuffix(_PARQUET)] = [f"{layer}/{entry}"]
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._paths:
@@ -80,3 +81,24 @@ class _FolderTables(Mapping):
 
     def __len__(self) -> int:
         return len(self._paths)
+
+
+def _current_paths(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """Each table's parts. A later `<name>.parquet` replaces it; `<name>.added.parquet` adds."""
+    paths = {}
+    for name, path in _entries(spark, folder):
+        if name.endswith(_ADDED):
+            paths.setdefault(name.removesuffix(_ADDED), []).append(path)
+        else:
+            paths[name] = [path]
+    return paths
+
+
+def _entries(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
+    """The Parquet tables of the folder itself, and then those of its committed snapshots."""
+    return [
+        (entry.removesuffix(_PARQUET), f"{layer}/{entry}")
+        for layer in [folder, *(snapshot.path for snapshot in committed_snapshots(spark, folder))]
+        for entry in Folder(spark, layer).names()
+        if entry.endswith(_PARQUET)
+    ]

@@ -16,16 +16,22 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from houselights.operators.admission import judge
-from houselights.operators.joins import union_all
+from houselights.operators.joins import lookup, union_all
 from houselights.operators.rules import with_verdict
 from houselights.plans.loads import rejected_rows
 from houselights.schema import TABLES, TODAY
 from houselights.sources.feeds import feed_of, rows_for
 from houselights.sources.scratch import materialize, scratch_path
 from houselights.sources.snapshots import Snapshot
-from houselights.sources.tables import Source, read_tables, with_tables
+from houselights.sources.tables import Source, Tables, read_tables, with_tables
 from houselights.streaming.inbox import backfill, read_inbox, split_by_seq
-from houselights.streaming.sinks import read_log, start_snapshot_sink
+from houselights.streaming.sinks import read_log, start_snapshot_sink, write_logs
+
+# For the two link tables: the tables that an offered row consults, and under which of its ids.
+_CONSULTED_BY = {
+    "attendance": {"person": "person_id", "live_event": "event_id", "attendance": "event_id"},
+    "booking": {"artist": "person_id"},
+}
 
 
 def start_admission(
@@ -47,9 +53,10 @@ def start_admission(
     def admit(offered: DataFrame, snapshot: Snapshot) -> None:
         stored = read_tables(spark, source)
         so_far = stored[table].unionByName(read_log(spark, out_dir, "accepted", spec.schema))
-        verdicts = materialize(judge(with_tables(stored, {table: so_far}), table, offered, today))
+        tables = _narrowed(with_tables(stored, {table: so_far}), table, offered)
+        verdicts = materialize(judge(tables, table, offered, today))
         accepted = spec.conform(verdicts.where("accepted"), "seq")
-        snapshot.write_all({"accepted": accepted, "rejected": rejected_rows(verdicts)})
+        write_logs(snapshot, accepted=accepted, rejected=rejected_rows(verdicts))
 
     arrivals = rows_for(read_inbox(spark, inbox, feed_of(table)), table)
     first_deliveries = arrivals.select("seq", *spec.columns).dropDuplicates(["seq"])
@@ -77,6 +84,15 @@ def stream_booking_admission(spark: SparkSession, source: Source, deliveries: in
     return _admit_recorded(spark, source, "booking", TODAY, deliveries)
 
 
+def _narrowed(tables: Tables, table: str, offered: DataFrame) -> Tables:
+    """Leave out stored rows that cannot matter, so a small micro-batch shuffles few of them."""
+    relevant = {
+        name: lookup(tables[name], offered.select(column).distinct(), column, "left_semi")
+        for name, column in _CONSULTED_BY.get(table, {}).items()
+    }
+    return with_tables(tables, relevant)
+
+
 def _admit_recorded(
     spark: SparkSession, source: Source, table: str, today: date, deliveries: int
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from houselights.sources.scratch import scratch_path
 from houselights.sources.snapshots import Snapshot
 from houselights.sources.tables import Source, read_tables
 from houselights.streaming.inbox import backfill, read_inbox, split_by_seq
-from houselights.streaming.sinks import read_log, start_snapshot_sink
+from houselights.streaming.sinks import read_log, start_snapshot_sink, write_logs
 
 _REQUEST = "seq bigint, person_id bigint, event_id bigint"
 _CANCELLATION = "seq bigint, event_id bigint"
@@ -72,4 +72,4 @@ def _match(arrivals: DataFrame, snapshot: Snapshot) -> None:
     notices = lookup(requests, cancelled, "event_id", "left_semi").union(
         lookup(waiting, fresh, "event_id", "left_semi")
     )
-    snapshot.write_all({"requests": requests, "cancellations": cancellations, "notices": notices})
+    write_logs(snapshot, requests=requests, cancellations=cancellations, notices=notices)

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from houselights.sources.folders import Folder
 from houselights.sources.scratch import scratch_path, scratch_scope, write_and_scan
 from houselights.sources.snapshots import Snapshot, committed_snapshots, new_snapshot
+from houselights.sources.tables import addition_to
 
 BatchWriter = Callable[[DataFrame, Snapshot], None]
 
@@ -60,7 +61,7 @@ def upsert_into(table: str, key: Sequence[str], shard: Column) -> BatchWriter:
             current = spark.read.schema(changed.schema).parquet(*paths)
             changed = changed.unionByName(current.join(changed, list(key), "left_anti"))
         by_shard = changed.withColumn("shard", shard).hint("rebalance", "shard")
-        by_shard.write.partitionBy("shard").parquet(snapshot.table_path(table))
+        by_shard.write.partitionBy("shard").parquet(f"{snapshot.path}/{table}")
 
     return write
 
@@ -70,9 +71,14 @@ def read_upserted(spark: SparkSession, out_dir: str, table: str, schema: str) ->
     return spark.read.schema(schema).parquet(*_shard_paths(spark, out_dir, table).values())
 
 
+def write_logs(snapshot: Snapshot, **logs: DataFrame) -> None:
+    """Add a micro-batch's rows to the tables named by the keywords."""
+    snapshot.write_all({addition_to(table): rows for table, rows in logs.items()})
+
+
 def read_log(spark: SparkSession, out_dir: str, table: str, schema: StructType | str) -> DataFrame:
     """The rows that all committed micro-batches have added to a table."""
-    paths = [snapshot.table_path(table) for snapshot in committed_snapshots(spark, out_dir)]
+    paths = [done.table_path(addition_to(table)) for done in committed_snapshots(spark, out_dir)]
     rows = spark.read.schema(schema).parquet(*paths)
     # The limit tells the optimizer that a new log is empty, so joins with it cost nothing.
     return rows if paths else rows.limit(0)
@@ -81,8 +87,8 @@ def read_log(spark: SparkSession, out_dir: str, table: str, schema: StructType |
 def _shard_paths(spark: SparkSession, out_dir: str, table: str) -> dict[int, str]:
     """The folder of each shard in the last snapshot that wrote it."""
     return {
-        int(name.removeprefix("shard=")): f"{snapshot.table_path(table)}/{name}"
+        int(name.removeprefix("shard=")): f"{snapshot.path}/{table}/{name}"
         for snapshot in committed_snapshots(spark, out_dir)
-        for name in Folder(spark, snapshot.table_path(table)).names()
+        for name in Folder(spark, f"{snapshot.path}/{table}").names()
         if name.startswith("shard=")
     }

@@ -11,7 +11,7 @@ from houselights.schema import TABLES
 from houselights.sources.csv_files import read_csv
 from houselights.sources.scratch import materialize, scratch_path, scratch_scope
 from houselights.sources.snapshots import new_snapshot, publish
-from houselights.sources.tables import read_tables
+from houselights.sources.tables import read_tables, replaced_paths
 from tests.builders import event, person, read_rows, ticket
 from tests.compare import assert_rows
 
@@ -34,6 +34,8 @@ def test_a_run_that_stops_leaves_the_last_complete_snapshot(spark, out_dir):
     after = read_tables(spark, out_dir)
     assert {name: rows.count() for name, rows in before.items()} == {"left": 1, "right": 1}
     assert {name: rows.count() for name, rows in after.items()} == {"left": 3, "right": 1}
+    (replaced,) = replaced_paths(spark, out_dir)
+    assert all(replaced in name for name in before["left"].inputFiles())
 
 
 def test_a_missing_table_is_named(spark, out_dir):

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from houselights.sources.folders import Folder
 from houselights.sources.snapshots import committed_snapshots
+from houselights.sources.tables import read_tables, replaced_paths
 from houselights.streaming import admission, counters, notices
 from tests.builders import (
     activity,
@@ -87,6 +88,8 @@ def test_admission_resumes_and_judges_a_redelivered_row_once(
     rules = rules_of(admission.read_verdicts(spark, out_dir, "attendance"))
     assert rules == [None, "foreign_key", "primary_key", None, "capacity"]
     assert [snapshot.version for snapshot in committed_snapshots(spark, out_dir)] == [0, 1]
+    assert_rows(read_tables(spark, out_dir)["accepted"], [(1, 1, 1, None), (4, 2, 1, None)])
+    assert not replaced_paths(spark, out_dir)
 
 
 def test_an_entity_feed_can_be_streamed_too(spark, two_seats, inbox, out_dir):
