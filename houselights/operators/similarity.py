@@ -46,7 +46,10 @@ def similar_sets(memberships: DataFrame, threshold: Fraction) -> DataFrame:
     pairs = totals.groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
     either = F.col("size_a") + F.col("size_b") - F.col("shared")
     similar = pairs.where(_reaches(F.col("shared"), threshold))
-    return similar.select("set_a", "set_b", "shared", either.alias("either"))
+    lower, higher = F.least("set_a", "set_b"), F.greatest("set_a", "set_b")
+    return similar.select(
+        lower.alias("set_a"), higher.alias("set_b"), "shared", either.alias("either")
+    )
 
 
 def _annotated(memberships: DataFrame) -> DataFrame:
@@ -62,14 +65,16 @@ def _linked_by_busy_members(busy: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs that busy members alone might make similar.
 
     A set's busy members are ranked from the busiest. If a pair shares n of them, the last has a
-    `rank` of at least n in both sets, so lower ranks need not be joined at all.
+    `rank` of at least n in both sets, so lower ranks need not be joined at all. For a threshold
+    t, n is at least t times the larger set, and 2t / (1 + t) times the smaller.
     """
     busiest_first = busy.withColumn("_calm", -F.col("degree"))
     ranked = number_rows(busiest_first, Groups.of(busy, "set"), ["_calm", "member"], "rank")
     deep = ranked.where(_at_least(threshold, F.col("rank"), F.col("size")))
+    deeper = deep.where(_at_least(2 * threshold / (1 + threshold), F.col("rank"), F.col("size")))
 
     tiles = F.ceil(F.col("degree") / SETS_PER_TILE)
-    left = deep.withColumn("tile", F.pmod(F.xxhash64("set"), tiles))
+    left = deeper.withColumn("tile", F.pmod(F.xxhash64("set"), tiles))
     right = deep.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     linked = _side(left, "a", "member", "tile").join(
         _side(right, "b", "member", "tile").hint("shuffle_merge"), ["member", "tile"]
@@ -92,7 +97,9 @@ def _side(rows: DataFrame, suffix: str, *keys: str) -> DataFrame:
 
 
 def _comparable(most_shared: Column, threshold: Fraction) -> Column:
-    return (F.col("set_a") < F.col("set_b")) & _reaches(most_shared, threshold)
+    """Take each pair once, with the smaller set as `a`, and only if it could be similar."""
+    in_order = F.expr("size_a < size_b OR (size_a = size_b AND set_a < set_b)")
+    return in_order & _reaches(most_shared, threshold)
 
 
 def _reaches(shared: Column, threshold: Fraction) -> Column:

@@ -87,7 +87,7 @@ def load_feed_into_database(
     """
     tables = read_tables(spark, source)
     if database is None:
-        database = _database_name(None, None)
+        database = _trial_name()
         copy_to_database(spark, tables, scratch_path(spark, "output"), database)
     verdicts = checked_load(spark, database, table, offered_rows(tables, table), today, strict)
     return verdicts.select("seq", *TABLES[table].primary_key, "accepted", "rule")
@@ -117,10 +117,14 @@ def _insert(database: str, table: str, verdicts: DataFrame, strict: bool) -> Dat
 
 
 def _database_name(database: str | None, out_dir: str | None) -> str:
-    """The given name or, for a trial, one that no real database has."""
     if database and not out_dir:
         raise ValueError("A named database needs an out_dir for its files.")
-    return database or f"houselights_trial_{uuid.uuid4().hex[:12]}"
+    return database or _trial_name()
+
+
+def _trial_name() -> str:
+    """A name that no real database has."""
+    return f"houselights_trial_{uuid.uuid4().hex[:12]}"
 
 
 def _has_sound_keys(table: str, rows: DataFrame) -> bool:
