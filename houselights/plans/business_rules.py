@@ -11,6 +11,7 @@ from houselights.operators.admission import screen_attendance
 from houselights.operators.joins import lookup, stack, union_all
 from houselights.operators.rules import (
     DIARY_ENTRY,
+    outgrows_new_venue,
     rated_too_early,
     seating,
     turned_away,
@@ -18,8 +19,9 @@ from houselights.operators.rules import (
     with_sell_out,
     with_verdict,
 )
+from houselights.operators.totals import with_audience
 from houselights.schema import TODAY
-from houselights.sources.feeds import offered_rows
+from houselights.sources.feeds import change_requests, offered_rows
 from houselights.sources.scratch import materialize
 from houselights.sources.tables import Source, read_tables
 
@@ -32,6 +34,17 @@ def admit_attendance(spark: SparkSession, source: Source) -> DataFrame:
     return with_verdict(with_sell_out(requests, requests, tables), rule, *requests.columns)
 
 
+def admit_moves(spark: SparkSession, source: Source) -> DataFrame:
+    """Apply only the rule that a move must fit its new venue, to each request on its own."""
+    tables = read_tables(spark, source)
+    moves = change_requests(tables, "move_event", "event_id", "new_venue_id")
+    events = with_audience(tables["live_event"], tables["attendance"])
+    venues = tables["venue"].select(F.col("venue_id").alias("new_venue_id"), "capacity")
+    rows = lookup(lookup(moves, events, "event_id"), venues, "new_venue_id")
+    rule = F.when(outgrows_new_venue("venue_id", "new_venue_id"), "capacity")
+    return with_verdict(rows, rule, *moves.columns)
+
+
 def admit_bookings(spark: SparkSession, source: Source) -> DataFrame:
     """Apply only the double-booking rule: a stored booking or any earlier row blocks its moment."""
     tables = read_tables(spark, source)

@@ -200,14 +200,14 @@ def in_order(rows):
 
 
 def replay(data):
-    """The database after all four feeds, and the rule that refused each `seq`, or None."""
+    """The database after all four feeds, and each `seq` with the rule that refused it, or None."""
     database = Database(data)
-    log = {row["seq"]: (table, row) for table in COLUMNS for row in offered(data, table)}
-    log |= {row["seq"]: (None, row) for row in data["change_feed"]}
-    rules = {
-        seq: database.insert(table, row) if table else database.change(row)
-        for seq, (table, row) in sorted(log.items())
-    }
+    log = [(table, row) for table in COLUMNS for row in offered(data, table)]
+    log += [(None, row) for row in in_order(data["change_feed"])]
+    rules = [
+        (row["seq"], database.insert(table, row) if table else database.change(row))
+        for table, row in sorted(log, key=lambda write: write[1]["seq"])
+    ]
     return database, rules
 
 
