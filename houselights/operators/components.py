@@ -2,18 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from houselights.operators.joins import lookup
-from houselights.sources.scratch import materialize
-
-# Contraction ends once this few edges are left (1.6 MB), and one task finishes them.
-EDGES_PER_TASK = 100_000
+from houselights.sources.scratch import frees_scratch, materialize
 
 
 def linked_groups(memberships: DataFrame, node: str, link: str) -> DataFrame:
@@ -26,7 +19,7 @@ def linked_groups(memberships: DataFrame, node: str, link: str) -> DataFrame:
     hubs = memberships.groupBy(link).agg(F.min(node).alias("a"), F.max(node).alias("_highest"))
     hubs = hubs.where(F.col("a") < F.col("_highest")).drop("_highest")
     edges = lookup(memberships, hubs, link, "inner").select("a", F.col(node).alias("b"))
-    labels = materialize(_component_labels(edges))
+    labels = component_labels(edges)
     groups = labels.groupBy("label").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
@@ -34,22 +27,23 @@ def linked_groups(memberships: DataFrame, node: str, link: str) -> DataFrame:
     return labelled.select(F.col("node").alias(node), "group_id", "group_size")
 
 
-def _component_labels(edges: DataFrame) -> DataFrame:
-    """Each `node` of the edges `a`–`b`, with a `label` that only its component has.
+@frees_scratch
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Each `node` that the edges `a`–`b` tie to another, with one node of its component as `label`.
 
     A pass merges every node into a neighbour, which removes a constant share of the nodes
     whatever the shape of the graph, so the number of passes is logarithmic even for one long path.
     """
     merges = []
     edges = materialize(_simple(edges))
-    while edges.count() > EDGES_PER_TASK:
+    while not edges.isEmpty():
         merges.append(materialize(_choose_leaders(edges, seed=len(merges))))
         for end in ("a", "b"):
             edges = lookup(edges, merges[-1].withColumnRenamed("node", end), end, "inner")
             edges = edges.withColumn(end, F.col("leader")).drop("leader")
         edges = materialize(_simple(edges))
 
-    labels = _label_remainder(edges)
+    labels = (merges.pop() if merges else edges).toDF("node", "label")
     for leaders in reversed(merges):
         labels = lookup(leaders, labels.withColumnRenamed("node", "leader"), "leader")
         labels = labels.select("node", F.coalesce("label", "leader").alias("label"))
@@ -71,23 +65,3 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     )
     lowest = F.min_by("leader", F.xxhash64(F.lit(seed), "leader"))
     return ends.groupBy("node").agg(lowest.alias("leader"))
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    """Label a graph of at most `EDGES_PER_TASK` edges by hooking and pointer jumping."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
-        if not pairs:
-            return
-        nodes, places = np.unique(np.concatenate(pairs), return_inverse=True)
-        ends, root = places.reshape(-1, 2), np.arange(len(nodes))
-        while len(ends):
-            np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-            ends = root[ends]
-            ends = ends[ends[:, 0] != ends[:, 1]]
-        yield pa.record_batch({"node": nodes, "label": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, label bigint")

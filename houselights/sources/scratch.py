@@ -8,9 +8,10 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,6 +67,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def frees_scratch(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a DataFrame materialize its result and free its other scratch tables."""
+
+    @wraps(step)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        spark = rows.sparkSession
+        path = scratch_path(spark, "rows")
+        with scratch_scope(spark):
+            return write_and_scan(spark, step(rows, *arguments, **options), path)
+
+    return run
+
+
 def _application_folder(spark: SparkSession) -> str:
     with _lock:
         shared = _shared_folder(spark)

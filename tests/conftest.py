@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from houselights.operators import claims, components, ordering, reach, similarity
+from houselights.operators import claims, ordering, reach, similarity
 from houselights.replay import timeline
 from houselights.session import build_session
 from tests.builders import write_tables
@@ -59,7 +59,6 @@ def tiny_limits(monkeypatch):
     monkeypatch.setattr(ordering, "LARGE_GROUP", 4)
     monkeypatch.setattr(ordering, "BLOCK_BITS", 4)
     monkeypatch.setattr(claims, "CLAIMS_PER_TASK", 40)
-    monkeypatch.setattr(components, "EDGES_PER_TASK", 20)
     monkeypatch.setattr(reach, "MAX_FAN_OUT", 2)
     monkeypatch.setattr(similarity, "MAX_FAN_OUT", 3)
     monkeypatch.setattr(similarity, "SETS_PER_TILE", 4)
