@@ -56,10 +56,9 @@ class Corpus:
         if ids.where(F.col("doc_id").isNull() | (F.col("count") > 1)).count() == 0:
             return cls(docs, "doc_id")
         key = unused_name(docs, "_row")
-        content = F.xxhash64(F.struct(docs["*"]).cast("string"))
-        ordered = docs.withColumn(key, F.monotonically_increasing_id()).orderBy(
-            F.asc_nulls_last("doc_id"), content, key
-        )
+        content = F.xxhash64(F.struct("*").cast("string"))
+        ties = F.struct(content, F.monotonically_increasing_id())
+        ordered = docs.withColumn(key, ties).orderBy(F.asc_nulls_last("doc_id"), key)
         return cls(materialize(ordered.withColumn(key, F.monotonically_increasing_id())), key)
 
     @property
