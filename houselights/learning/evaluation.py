@@ -5,7 +5,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from houselights.sources.snapshots import new_snapshot
@@ -26,15 +27,14 @@ def publish_scored(
 
 
 def area_under_roc(rows: DataFrame, probability: str, outcome: str) -> DataFrame:
-    """One row with `n_rows` and `auc`. Probabilities that agree to four places tie, and count half.
+    """One row with `n_rows` and the exact `auc`, which is null unless both outcomes occur.
 
-    That rounding leaves at most 10,001 rows for the window.
+    Equal probabilities count half. They are ranked by a distributed sort, without bins.
     """
-    levels = rows.groupBy(F.round(probability, 4).alias("level")).agg(
-        F.count_if(outcome).cast("double").alias("yes"), F.count_if(~F.col(outcome)).alias("no")
-    )
-    beaten = F.sum("no").over(Window.orderBy("level")) - F.col("no") / 2
-    return levels.withColumn("wins", F.col("yes") * beaten).agg(
-        F.zeroifnull(F.sum("yes") + F.sum("no")).cast("bigint").alias("n_rows"),
-        F.try_divide(F.sum("wins"), F.sum("yes") * F.sum("no")).alias("auc"),
+    n_rows, n_yes = rows.agg(F.count("*"), F.count_if(outcome)).first()
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol=probability, numBins=0)
+    labelled = rows.select(probability, F.col(outcome).cast("double").alias("label"))
+    auc = evaluator.evaluate(labelled) if 0 < n_yes < n_rows else None
+    return rows.sparkSession.range(1).select(
+        F.lit(n_rows).cast("bigint").alias("n_rows"), F.lit(auc).cast("double").alias("auc")
     )

@@ -3,7 +3,8 @@
 No ticket for those events may be looked at, so they are scored through the tags that they share
 with past ones: a venue, a production, a town, and the programme as a whole. Each past visit casts
 votes for its tags, and a tag divides them among its events by the audience that they should draw.
-People are never paired with all events, only with the short lists of their strongest tags.
+An event scores the most votes that it gets from any one tag of the person. So the best events are
+always among the best of some tag, and people meet only those short lists, never all events.
 """
 
 from __future__ import annotations
@@ -43,43 +44,36 @@ def recommend_events(
     past = materialize(events.where(season.is_history).select("event_id", "tags"))
     visits = lookup(tables["attendance"], past, "event_id", "inner")
     tastes = visits.select("person_id", F.explode("tags").alias("tag")).groupBy("person_id", "tag")
-    short_lists = _short_lists(tables, events, season, per_person)
-    best = _best_events(lookup(tastes.count(), short_lists, "tag", "inner"), per_person)
+    best = best_events(tastes.count(), _tag_votes(tables, events, season), per_person)
     return publish_scored(out_dir, "recommendations", best, partial(_hit_rate, tables, season))
 
 
-def _short_lists(tables: Tables, events: DataFrame, season: Season, length: int) -> DataFrame:
-    """Each tag's `leaders`: its best events, with the `votes` that one visit gives them."""
-    candidates = fit_fill_model(tables, season).predict(events.where(season.is_during), "fill")
-    draw = F.greatest(F.ceil(clipped("fill", 0, 1) * F.col("capacity")), F.lit(1)).alias("draw")
-    tagged = candidates.select("event_id", draw, F.posexplode("tags").alias("facet", "tag"))
-    totals = tagged.groupBy("tag").agg(F.sum("draw").alias("total"))
-    votes = F.lit(list(VOTES_PER_VISIT.values()))[F.col("facet")] * F.col("draw") / F.col("total")
-    return materialize(
-        _top(tagged, "tag", length, F.desc("draw"), "event_id")
-        .join(totals, "tag")
-        .groupBy("tag")
-        .agg(
-            F.collect_list(F.struct("event_id", votes.alias("votes"))).alias("leaders"),
-            F.max(votes).alias("top_votes"),
-            F.bool_or(F.col("facet") == list(VOTES_PER_VISIT).index("programme")).alias("fallback"),
-        )
-    )
+def best_events(tastes: DataFrame, votes: DataFrame, count: int) -> DataFrame:
+    """Each `person_id`'s `count` best events by `place`; the lower id wins a tie.
 
-
-def _best_events(tastes: DataFrame, count: int) -> DataFrame:
-    """Add up each person's `count` strongest tags and the programme, which fills any gaps."""
-    strength = F.col("count") * F.col("top_votes")
-    strongest = _top(tastes, "person_id", count + 1, F.desc("fallback"), strength.desc(), "tag")
+    `tastes` has each person's `count` of visits by `tag`, and `votes` has the `votes` that one
+    visit gives to each `event_id` of a tag.
+    """
+    short_lists = materialize(_top(votes, "tag", count, F.desc("votes"), "event_id").drop("place"))
     scores = (
-        strongest.select("person_id", "count", F.inline("leaders"))
+        lookup(tastes, short_lists, "tag", "inner")
         .groupBy("person_id", "event_id")
-        .agg(F.sum(F.col("count") * F.col("votes")).alias("score"))
+        .agg(F.max(F.col("count") * F.col("votes")).alias("score"))
     )
     best = _top(scores, "person_id", count, F.desc("score"), "event_id")
     return best.select("person_id", "place", "event_id")
 
 
+def _tag_votes(tables: Tables, events: DataFrame, season: Season) -> DataFrame:
+    """The `votes` that one visit with a `tag` gives to each of that tag's events in the season."""
+    candidates = fit_fill_model(tables, season).predict(events.where(season.is_during), "fill")
+    draw = F.greatest(F.ceil(clipped("fill", 0, 1) * F.col("capacity")), F.lit(1)).alias("draw")
+    tagged = candidates.select("event_id", draw, F.posexplode("tags").alias("facet", "tag"))
+    totals = tagged.groupBy("tag").agg(F.sum("draw").alias("total"))
+    votes = F.lit(list(VOTES_PER_VISIT.values()))[F.col("facet")] * F.col("draw") / F.col("total")
+    return lookup(tagged, totals, "tag", "inner").select("tag", "event_id", votes.alias("votes"))
+
+
 def _top(rows: DataFrame, group: str, count: int, *order: Column | str) -> DataFrame:
     """The first rows of each group, by `place`. Spark cuts each task's rows before the shuffle."""
     place = F.row_number().over(Window.partitionBy(group).orderBy(*order))

@@ -6,7 +6,7 @@ import json
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from houselights.operators.joins import lookup
@@ -14,10 +14,8 @@ from houselights.sources.scratch import materialize
 from houselights.sources.snapshots import new_snapshot
 from houselights.sources.tables import Source, Tables, read_tables
 
-# The first centres are chosen among this many of the commonest profiles.
-SEED_CANDIDATES = 500
-# K-means stops after this many passes, or once a pass gains less than this share.
-MAX_PASSES, MIN_GAIN = 20, 0.01
+# K-means|| draws candidates for the first centres this many times, so many per segment each time.
+SEED_DRAWS, CANDIDATES_PER_SEGMENT = 3, 4
 
 
 def audience_segments(
@@ -72,38 +70,47 @@ def _profiles(tables: Tables) -> DataFrame:
 def _cluster(profiles: DataFrame, segments: int) -> DataFrame:
     """The profiles with a `segment` each, by Lloyd's algorithm: one aggregation per pass.
 
-    The first centres are distinct profiles, and a pass that would leave a centre without any is
-    not taken, so every segment is used if there are enough profiles.
+    It runs until the centres stop moving. A centre that is left without profiles starts again from
+    the worst served profile, so every segment is used if there are enough profiles.
     """
-    commonest = profiles.orderBy(F.desc("count"), "profile").take(SEED_CANDIDATES)
-    if not commonest:
+    if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
-    centres = _first_centres(commonest, segments)
-
-    best_centres, best_spread = centres, np.inf
-    for _ in range(MAX_PASSES):
+    centres = _first_centres(profiles, segments)
+    while True:
+        assigned = _assign(profiles, centres)
         sums = (
-            _assign(profiles, centres)
-            .select("segment", "count", F.inline("profile"))
+            assigned.select("segment", "count", F.inline("profile"))
             .groupBy("segment", "type")
-            .agg(F.expr("sum(count * share) total"), F.expr("sum(count * share * share) squares"))
+            .agg(F.expr("sum(count * share) total"))
             .toPandas()
         )
         totals = sums.pivot(index="segment", columns="type", values="total").fillna(0)
-        if len(totals) < len(centres):
-            break
         means = totals.div(totals.sum(axis=1), axis=0)
-        best_centres, spread = centres, sums.squares.sum() - (totals * means).to_numpy().sum()
-        if spread >= best_spread - MIN_GAIN * abs(spread):
-            break
-        centres, best_spread = means, spread
-    return _assign(profiles, best_centres)
+        if len(means) < len(centres):
+            worst_first = _assign(profiles, means).orderBy(F.desc("loss"), "profile")
+            means = _with_profiles(means, worst_first.limit(len(centres) - len(means)))
+        elif np.allclose(means.sub(centres, fill_value=0), 0, atol=1e-12):
+            return assigned.drop("loss")
+        centres = means
+
 
+def _first_centres(profiles: DataFrame, count: int) -> pd.DataFrame:
+    """Up to `count` different profiles, by k-means|| (Bahmani et al., 2012).
 
-def _first_centres(candidates: list[Row], count: int) -> pd.DataFrame:
-    """Pick profiles one by one, each time the one that brings all people nearest to a centre."""
-    table = pd.DataFrame([dict(row.profile) for row in candidates]).fillna(0)
-    points, weights = table.to_numpy(), [row["count"] for row in candidates]
+    Any profile can be drawn as a candidate, the likelier the more its people lose by being far from
+    the candidates so far. Each candidate then stands for the people nearest to it, and those that
+    bring them all closest to a centre are picked one by one.
+    """
+    candidates = pd.DataFrame()
+    assigned = profiles.withColumn("loss", F.col("count"))
+    for draw in range(SEED_DRAWS):
+        chance = (F.pmod(F.xxhash64(F.lit(draw), "profile"), 2**52) + 0.5) / 2**52
+        drawn = assigned.where(F.col("loss") > 0).orderBy(-F.log(chance) / F.col("loss"))
+        candidates = _with_profiles(candidates, drawn.limit(CANDIDATES_PER_SEGMENT * count))
+        assigned = _assign(profiles, candidates)
+    people = dict(assigned.groupBy("segment").sum("count").collect())
+
+    points, weights = candidates.to_numpy(), [people.get(place, 0) for place in candidates.index]
     gaps = np.array([((points - point) ** 2).sum(axis=1) for point in points])
     nearest, chosen = np.full(len(points), np.inf), []
     for _ in range(min(count, len(points))):
@@ -111,25 +118,35 @@ def _first_centres(candidates: list[Row], count: int) -> pd.DataFrame:
         spreads[chosen] = np.inf
         chosen.append(spreads.argmin())
         nearest = np.minimum(nearest, gaps[chosen[-1]])
-    return table.iloc[chosen]
+    return candidates.iloc[chosen].reset_index(drop=True)
+
+
+def _with_profiles(centres: pd.DataFrame, few: DataFrame) -> pd.DataFrame:
+    """The centres, and after them those of a few profiles that they lack."""
+    rows = centres.to_dict("records") + [dict(row.profile) for row in few.collect()]
+    return pd.DataFrame(rows).fillna(0).drop_duplicates(ignore_index=True)
 
 
 def _assign(profiles: DataFrame, centres: pd.DataFrame) -> DataFrame:
-    """Give each profile its nearest centre; `centres` has a row per segment and a column per type.
+    """Give each profile its nearest centre as `segment`, and its people's squared gaps as `loss`.
 
-    A profile's own length is left out of its squared gaps, since it is the same for all centres.
+    `centres` has a row per segment and a column per type. A profile's own length is left out while
+    the centres are compared, since it is the same for all of them.
     """
     by_type = F.from_json(F.lit(json.dumps(centres.to_dict("list"))), "map<string, array<double>>")
     gaps = F.aggregate(
         "profile",
-        F.lit((centres**2).sum(axis=1).tolist()),
+        F.from_json(F.lit(json.dumps((centres**2).sum(axis=1).tolist())), "array<double>"),
         lambda so_far, entry: F.coalesce(
             F.zip_with(so_far, by_type[entry.type], lambda gap, at: gap - 2 * at * entry.share),
             so_far,
         ),
     )
-    nearest = F.array_position("gaps", F.array_min("gaps")).cast("int") - 1
-    return profiles.withColumn("gaps", gaps).withColumn("segment", nearest).drop("gaps")
+    return profiles.withColumn("gaps", gaps).selectExpr(
+        *profiles.columns,
+        "int(array_position(gaps, array_min(gaps))) - 1 AS segment",
+        "count * aggregate(profile.share, array_min(gaps), (sum, own) -> sum + own * own) AS loss",
+    )
 
 
 def _segment_means(profiles: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """The models beat their baselines on a held-out season, and never look into it."""
 
 from datetime import date
+from itertools import product
+from random import Random
 
 import numpy as np
 import pandas as pd
@@ -9,12 +11,12 @@ from pyspark.sql import functions as F
 
 from houselights.learning.fill import forecast_attendance
 from houselights.learning.ratings import predict_ratings
-from houselights.learning.recommendations import recommend_events
+from houselights.learning.recommendations import best_events, recommend_events
 from houselights.learning.retention import predict_return
 from houselights.learning.segments import audience_segments
 from houselights.sources.tables import read_tables, with_tables
 from tests.builders import activity, event, read_rows, ticket
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, frame_of, rows_of
 
 FIRST_DAY, LAST_DAY = date(2026, 1, 1), date(2026, 5, 31)
 
@@ -85,7 +87,7 @@ def test_return_chances_rank_those_who_return_higher(spark, sample, visits, out_
     yes, no = found.returned.sum(), (~found.returned).sum()
     auc = (found.probability.rank()[found.returned].sum() - yes * (yes + 1) / 2) / (yes * no)
     assert auc >= 0.72
-    assert quality(spark, out_dir, "return_chances") == pytest.approx((len(found), auc), abs=1e-3)
+    assert quality(spark, out_dir, "return_chances") == pytest.approx((len(found), auc), abs=1e-9)
 
 
 @pytest.mark.parametrize(
@@ -114,6 +116,24 @@ def test_later_attendance_has_no_influence_even_among_odd_rows(spark, odd_tables
     assert {key: altered[key] for key in original} == pytest.approx(original)
 
 
+def test_short_lists_lose_nothing_even_for_a_person_with_many_tags(spark):
+    random = Random(1)
+    votes = [(*pair, random.randint(1, 9)) for pair in product(range(30), range(40))]
+    votes = random.sample(votes, 500)
+    tastes = [(who, tag, random.randint(1, 3)) for who in range(30) for tag in range(who + 1)]
+    scores = pd.DataFrame(tastes, columns=["who", "tag", "visits"]).merge(
+        pd.DataFrame(votes, columns=["tag", "event", "votes"])
+    )
+    scores = scores.eval("score = -visits * votes").groupby(["who", "event"]).score.min()
+    best = scores.reset_index().sort_values(["who", "score", "event"]).groupby("who").head(5)
+    found = best_events(
+        frame_of(spark, tastes, "person_id", "tag", "count"),
+        frame_of(spark, votes, "tag", "event_id", "votes"),
+        5,
+    )
+    assert_rows(found, zip(best.who, [1, 2, 3, 4, 5] * 30, best.event))
+
+
 def test_a_short_programme_is_recommended_whole(spark, folder_of):
     bare = {"venue_id": None, "activity_id": None}
     tables = folder_of(
@@ -135,11 +155,13 @@ def test_segments_explain_most_of_the_spread(spark, sample, frames, visits, out_
     distances = ((profiles - profiles.groupby(found.segment).transform("mean")) ** 2).sum(axis=1)
     np.testing.assert_allclose(found.distance, distances, atol=1e-9)
     assert distances.sum() <= 0.38 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
+    for mean in profiles.groupby(found.segment).mean().to_numpy():
+        assert (((profiles - mean) ** 2).sum(axis=1) >= distances - 1e-9).all()
     sizes = read_tables(spark, out_dir)["segment_profiles"].select("segment", "n_people")
     assert_rows(sizes, found.segment.value_counts().items())
 
 
-def test_segments_cope_with_more_types_than_seed_candidates(spark, folder_of):
+def test_segments_cope_with_very_many_types(spark, folder_of):
     numbers = range(1500)
     tables = folder_of(
         activity=[activity(number, activity_type=f'Type "{number}"') for number in numbers],
