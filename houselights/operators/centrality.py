@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from houselights.operators.joins import lookup
-from houselights.sources.scratch import materialize
+from houselights.sources.scratch import frees_scratch, materialize
 
 # Steps between two written states. Steps of one plan share their shuffles of the memberships.
 STEPS_PER_PLAN = 4
 
 
+@frees_scratch
 def membership_rank(
     memberships: DataFrame, node: str, group: str, damping: float = 0.85, tolerance: float = 1e-3
 ) -> DataFrame:

@@ -2,69 +2,71 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from houselights.functions.logic import is_true
 from houselights.operators.joins import lookup
-from houselights.sources.scratch import materialize
+from houselights.sources.scratch import frees_scratch, materialize
 
-# A group with more hosts than this is crowded, and is never expanded host by member.
+# A group with more hosts than this is crowded: pairing them all with its members is avoided.
 MAX_FAN_OUT = 32
 
 
+@frees_scratch
 def distinct_reach(hosts: DataFrame, members: DataFrame) -> DataFrame:
     """`host` and `reach`, the number of distinct members over all of the host's groups.
 
     `hosts` has distinct rows of `host` and `group`; `members` of `member` and `group`. Hosts who
     reach nobody are left out.
 
-    An ordinary group is joined out, which repeats a member row `MAX_FAN_OUT` times at most. For
-    crowded groups, hosts and members who are in exactly the same ones are interchangeable, so
-    they are counted by class: a festival with every artist and every visitor is one row a side.
+    A host's costliest groups are its *base*, whose members are counted once for all hosts with
+    that base. Only the other groups are joined out, and their members count if the base lacks
+    them. So a festival with every artist and every visitor is never expanded into pairs.
     """
-    sizes = hosts.groupBy("group").count()
-    crowded = sizes.where(F.col("count") > MAX_FAN_OUT).select("group")
-    if crowded.isEmpty():
-        return _count_by_host(_meetings(hosts, members))
+    in_base = materialize(_base_groups(hosts, members))
+    if in_base.isEmpty():
+        return _count_by(_meetings(hosts, members), "host")
 
-    crowded = materialize(crowded)
-    host_classes = materialize(_classes(hosts, "host", crowded))
-    member_classes = materialize(_classes(members, "member", crowded))
-    class_reach = _class_reach(host_classes, member_classes)
-    in_crowds = lookup(host_classes, class_reach, "host_crowds", "inner")
+    bases = materialize(_name_bases(in_base))
+    first_hosts = bases.where(F.col("host") == F.col("base")).select("host")
+    covered = _meetings(lookup(in_base, first_hosts, "host", "left_semi"), members)
+    covered = materialize(covered.withColumnRenamed("host", "base"))
+    within = lookup(bases, _count_by(covered, "base"), "base", "inner").select("host", "reach")
 
-    meetings = _meetings(lookup(hosts, crowded, "group", "left_anti"), members)
-    meetings = lookup(lookup(meetings, host_classes, "host"), member_classes, "member")
-    only_outside = meetings.where(~is_true(F.arrays_overlap("host_crowds", "member_crowds")))
-    parts = in_crowds.select("host", "reach").union(_count_by_host(only_outside))
-    return parts.groupBy("host").agg(F.sum("reach").alias("reach"))
+    others = _meetings(hosts.join(in_base, ["host", "group"], "left_anti"), members)
+    # A host without a base names itself, under which nothing is covered.
+    others = lookup(others, bases, "host").withColumn("base", F.coalesce("base", "host"))
+    beyond = _count_by(lookup(others, covered, ["base", "member"], "left_anti"), "host")
+    return within.union(beyond).groupBy("host").agg(F.sum("reach").alias("reach"))
 
 
 def _meetings(hosts: DataFrame, members: DataFrame) -> DataFrame:
     return lookup(members, hosts, "group", "inner").select("host", "member").distinct()
 
 
-def _count_by_host(meetings: DataFrame) -> DataFrame:
-    return meetings.groupBy("host").agg(F.count("*").alias("reach"))
-
+def _count_by(meetings: DataFrame, column: str) -> DataFrame:
+    return meetings.groupBy(column).agg(F.count("*").alias("reach"))
 
-def _classes(rows: DataFrame, who: str, crowded: DataFrame) -> DataFrame:
-    """Everyone who is in a crowded group, with the sorted list of those groups."""
-    crowds = F.sort_array(F.collect_list("group")).alias(f"{who}_crowds")
-    return lookup(rows, crowded, "group", "left_semi").groupBy(who).agg(crowds)
 
+def _base_groups(hosts: DataFrame, members: DataFrame) -> DataFrame:
+    """Each host's vast groups or, if it has none, its crowded group with the most members.
 
-def _class_reach(host_classes: DataFrame, member_classes: DataFrame) -> DataFrame:
-    """The members that each class of hosts meets; two classes meet in their first common group."""
-    hosts = host_classes.select("host_crowds").distinct()
-    members = member_classes.groupBy("member_crowds").count()
-    meetings = lookup(
-        members.withColumn("group", F.explode("member_crowds")),
-        hosts.withColumn("group", F.explode("host_crowds")),
-        "group",
-        "inner",
-    )
-    first_common = F.array_min(F.array_intersect("host_crowds", "member_crowds"))
-    once = meetings.where(F.col("group") == first_common)
-    return once.groupBy("host_crowds").agg(F.sum("count").alias("reach"))
+    A vast group has more hosts than the square root of all rows, so there are few of them.
+    """
+    crowded = hosts.groupBy("group").count().where(F.col("count") > MAX_FAN_OUT)
+    crowded = crowded.select("group", (F.col("count") > math.sqrt(hosts.count())).alias("vast"))
+    sizes = lookup(members, crowded, "group", "inner").groupBy("group", "vast").count()
+    options = lookup(hosts, sizes, "group", "inner")
+    largest = options.groupBy("host").agg(F.max(F.struct("vast", "count", "group")).alias("top"))
+    without_vast = largest.where(~F.col("top.vast")).select("host", "top.group")
+    return options.where("vast").select("host", "group").union(without_vast)
+
+
+def _name_bases(in_base: DataFrame) -> DataFrame:
+    """Each `host` with its `base`: the lowest host whose base groups have the same 128-bit hash."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "group")) for seed in (1, 2)]
+    digests = in_base.groupBy("host").agg(F.array(*halves).alias("digest"))
+    firsts = digests.groupBy("digest").agg(F.min("host").alias("base"))
+    return lookup(digests, firsts, "digest", "inner").drop("digest")

@@ -4,11 +4,13 @@ from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from houselights.operators import claims, pointers, reach
 from houselights.operators.centrality import membership_rank
 from houselights.operators.claims import find_losers
 from houselights.operators.components import linked_groups
@@ -59,6 +61,7 @@ def test_running_totals_survive_bursts_outliers_and_negatives(spark, either_path
 
 CLAIMS = {
     "one long chain": [(number, key) for number in range(70) for key in (number, number + 1)],
+    "a chain sent twice": [(n, key) for n in range(100) for key in (n // 2, n // 2 + 1)],
     "one hot key": [(number, key) for number in range(60) for key in (-1, number // 2)],
     "one huge claimant": [(1, 89), *((5, n) for n in range(90)), *((n, n) for n in range(6, 90))],
     "random": random_pairs(4, 160, 70, 90),
@@ -76,7 +79,19 @@ def test_claimants_lose_as_if_served_in_turn(spark, either_path, shape):
     assert_rows(find_losers(frame_of(spark, CLAIMS[shape], "who", "key"), "who", ["key"]), losers)
 
 
-def test_groups_follow_chains_and_hubs(spark, either_path):
+def test_doubling_a_chain_adds_one_pass(spark, monkeypatch):
+    passes, counts = Mock(wraps=pointers.materialize), []
+    for module in (claims, pointers):
+        monkeypatch.setattr(module, "materialize", passes)
+    for length in (200, 400):
+        passes.reset_mock()
+        chain = spark.range(length).selectExpr("id", "explode(array(id, id + 1)) AS key")
+        assert_rows(find_losers(chain, "id", ["key"]), [(n,) for n in range(1, length, 2)])
+        counts.append(passes.call_count)
+    assert counts[1] == counts[0] + 1
+
+
+def test_groups_follow_chains_and_hubs(spark):
     path = Random(5).sample(range(-150, 150), 300)
     chain = [(node, link) for place, node in enumerate(path) for link in (place, place + 1)]
     hub = [(2**40 + number, 1000) for number in range(100)]
@@ -97,6 +112,22 @@ def test_reach_counts_each_member_once(spark, either_path):
     assert_rows(found, [(host, len(people)) for host, people in met.items()])
 
 
+@pytest.mark.parametrize("size", [2000, 4000])
+def test_a_festival_with_everyone_is_never_expanded(spark, monkeypatch, size):
+    joined, meetings = [], reach._meetings
+
+    def counting(hosts, members):
+        joined.append(hosts.join(members, "group").count())
+        return meetings(hosts, members)
+
+    monkeypatch.setattr(reach, "_meetings", counting)
+    events = f"explode(array(-1, -2, id div 40, {size} + id % {size // 40})) AS group"
+    bookings = spark.range(size).selectExpr("id", events)
+    found = distinct_reach(bookings.toDF("host", "group"), bookings.toDF("member", "group"))
+    assert_rows(found, [(host, size) for host in range(size)])
+    assert sum(joined) == (2 * 40 + 2) * size
+
+
 @pytest.mark.parametrize("threshold", [Fraction(1, 10), Fraction(1, 3)], ids=str)
 def test_every_similar_pair_is_found(spark, either_path, threshold):
     everywhere = [(number, 1000 + member) for number in range(40) for member in range(number % 4)]
