@@ -8,10 +8,13 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The Unicode block of combining diacritical marks.
-_ACCENTS = range(0x0300, 0x0370)
-# Every precomposed Latin, Greek and Cyrillic letter lies in this range of code points.
-_ACCENTED_LETTERS = range(0x00C0, 0x2000)
+# No character beyond these planes of Unicode is a mark or is composed of others.
+_CODE_POINTS = range(0x30000)
+# Hangul syllables run through all leading consonants, vowels and final consonants, in that order.
+_SYLLABLES = range(0xAC00, 0xD7A4)
+_JAMO = (range(0x1100, 0x1113), range(0x1161, 0x1176), range(0x11A7, 0x11C3))
+# Stands in for the dotless i, whose capital would make it equal to i. Unicode never assigns it.
+_DOTLESS_I = "\ufdd0"
 
 
 def matches_whole(text: Column, pattern: str) -> Column:
@@ -21,7 +24,7 @@ def matches_whole(text: Column, pattern: str) -> Column:
 
 def fold_case(text: str | Column) -> Column:
     """A key that is equal for texts that differ only in case, such as `Straße` and `STRASSE`."""
-    return F.upper(F.lower(text))
+    return F.upper(F.replace(F.lower(text), F.lit("ı"), F.lit(_DOTLESS_I)))
 
 
 def fold_name(text: str | Column) -> Column:
@@ -30,18 +33,43 @@ def fold_name(text: str | Column) -> Column:
     White space counts. The key is a plain string rather than a collated one, so Spark can group
     and join on it by hash.
     """
-    caseless = fold_case(text)
-    accents = rf"[\u{_ACCENTS[0]:04x}-\u{_ACCENTS[-1]:04x}]"
-    bare = F.regexp_replace(F.translate(caseless, *_accent_table()), accents, "")
-    return F.when(F.octet_length(text) == F.length(text), caseless).otherwise(bare)
+    caseless, (marks, bases, compounds) = fold_case(text), _decompositions()
+    bare = F.translate(caseless, "".join(bases), "".join(bases.values()))
+    bare = F.regexp_replace(bare, marks, "")
+    has_compound = f"[{''.join(compounds)}{chr(_SYLLABLES[0])}-{chr(_SYLLABLES[-1])}]"
+    spelled_out = F.array_join(F.transform(F.split(bare, ""), _spell_out), "")
+    return (
+        F.when(F.octet_length(text) == F.length(text), caseless)
+        .when(F.rlike(text, F.lit(has_compound)), spelled_out)
+        .otherwise(bare)
+    )
+
+
+def _spell_out(character: Column) -> Column:
+    """The letters of a character that is composed of several, such as a Hangul syllable."""
+    _, _, compounds = _decompositions()
+    leads, vowels, finals = ("".join(map(chr, codes)) for codes in _JAMO)
+    endings = [vowel + final for vowel in vowels for final in ["", *finals[1:]]]
+    number = F.ascii(character) - _SYLLABLES[0]
+    syllable = F.concat(
+        F.substring(F.lit(leads), (number / len(endings)).cast("int") + 1, 1),
+        F.get(F.split(F.lit(" ".join(endings)), " "), number % len(endings)),
+    )
+    spellings = F.str_to_map(F.lit(",".join(map(":".join, compounds.items()))))
+    is_syllable = number.between(0, len(_SYLLABLES) - 1)
+    return F.coalesce(F.when(is_syllable, syllable), spellings[character], character)
 
 
 @cache
-def _accent_table() -> tuple[str, str]:
-    """The accented capital letters and, in the same order, their base letters."""
-    table = {}
-    for letter in map(chr, _ACCENTED_LETTERS):
-        base, *marks = unicodedata.normalize("NFD", letter)
-        if letter.isupper() and marks and all(ord(mark) in _ACCENTS for mark in marks):
-            table[letter] = base
-    return "".join(table), "".join(table.values())
+def _decompositions() -> tuple[str, dict[str, str], dict[str, str]]:
+    """A pattern for accents, and the characters that leave one letter, or several, without them."""
+    marks, bases, compounds = [], {}, {}
+    for character in map(chr, _CODE_POINTS):
+        if unicodedata.combining(character) or unicodedata.decomposition(character):
+            parts = unicodedata.normalize("NFD", character)
+            letters = "".join(part for part in parts if not unicodedata.combining(part))
+            if not letters:
+                marks.append(character)
+            elif letters != character and ord(character) not in _SYLLABLES:
+                (bases if len(letters) == 1 else compounds)[character] = letters.upper()
+    return rf"(?=\p{{M}})[{''.join(marks)}]", bases, compounds

@@ -48,6 +48,12 @@ def test_names_ignore_case_and_accents_but_nothing_else(spark):
         ["Straße", "STRASSE"],
         ["ΟΔΌΣ", "οδος", "οδοσ"],
         ["Việt", "VIET"],
+        ["\u304c", "\u304b\u3099"],
+        ["한가", "\u1112\u1161\u11ab\u1100\u1161"],
+        ["하가"],
+        ["\u0995\u09cb", "\u0995\u09c7\u09be"],
+        ["kır", "Kır"],
+        ["kir", "KİR"],
         ["🎭"],
         ["🎪"],
         [""],
