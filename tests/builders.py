@@ -1,4 +1,4 @@
-"""Rows for small tables. Every name, address and number in the tests is made up."""
+"""Rows for small tables. Every name, address and phone number in the tests is made up."""
 
 from __future__ import annotations
 

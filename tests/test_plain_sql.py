@@ -1,12 +1,12 @@
 """Every job whose result SQL can state returns exactly the rows of that SQL."""
 
-from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
 
 from houselights.cli import find_jobs
 from tests.compare import assert_matches_sql
+from tests.overlap import started_together
 
 JOBS = find_jobs()
 STATED = sorted(
@@ -18,15 +18,13 @@ STATED = sorted(
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, small_sample, odd_tables):
-    """The selected comparisons, started together, because each alone leaves most cores idle."""
     folders = {"sample": small_sample, "odd": odd_tables}
-    selected = [item for item in request.session.items if item.module is request.module]
 
     def compare(job, tables):
         assert_matches_sql(JOBS[job](spark, folders[tables]), job, folders[tables])
 
-    with ThreadPoolExecutor(max_workers=6) as pool:
-        yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+    with started_together(request, "test_a_job_matches_its_sql", compare) as futures:
+        yield futures
 
 
 @pytest.mark.parametrize("tables", ["sample", "odd"])
