@@ -11,6 +11,7 @@ from typing import Any, TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Name = TypeVar("Name")
 Result = TypeVar("Result")
 
 
@@ -25,8 +26,8 @@ def together(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
 
 
 def for_each(
-    spark: SparkSession, names: Iterable[str], work: Callable[[str], Result]
-) -> dict[str, Result]:
+    spark: SparkSession, names: Iterable[Name], work: Callable[[Name], Result]
+) -> dict[Name, Result]:
     """Run `work` for every name at once, and return the results by name."""
     names = list(names)
     return dict(zip(names, together(spark, *[partial(work, name) for name in names])))

@@ -60,7 +60,7 @@ def judge_first_load(
         return with_verdict(rows, rule, *offered.columns)
     if table == "booking" or spec.unique:
         return judge(tables, table, offered, today)
-    return with_verdict(_screen(tables, spec, offered), F.col("rule"), *offered.columns)
+    return with_verdict(screen(tables, spec, offered), F.col("rule"), *offered.columns)
 
 
 def all_or_nothing(verdicts: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def judge_entities(
     """Verdicts for a table that has declared constraints and no business rule."""
     keys = {"_id": Key(spec.primary_key)}
     keys.update({f"_unique{number}": key for number, key in enumerate(spec.unique)})
-    rows = _screen(tables, spec, offered, specs=specs)
+    rows = screen(tables, spec, offered, specs=specs)
     for name, key in keys.items():
         stored = tables[spec.name].select(key.value().alias(name))
         stored = stored if name == "_id" else stored.distinct()
@@ -162,7 +162,7 @@ def screen_attendance(tables: Tables, offered: DataFrame, today: date = TODAY) -
     return rows.select(*offered.columns, rule.alias("rule"))
 
 
-def _screen(
+def screen(
     tables: Tables,
     spec: TableSpec,
     offered: DataFrame,
@@ -193,7 +193,7 @@ def _screen_links(
     """
     asked = offered.select(*_PAIR).distinct()
     stored = tables[table].select(*_PAIR).join(asked, list(_PAIR), "left_semi")
-    rows = _screen(tables, TABLES[table], offered, {"live_event": event_columns})
+    rows = screen(tables, TABLES[table], offered, {"live_event": event_columns})
     return flag_matches(rows, stored, _PAIR, "_stored")
 
 

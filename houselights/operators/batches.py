@@ -1,17 +1,40 @@
-"""All-or-nothing inserts: the rows of one `batch_id` commit together or not at all."""
+"""All-or-nothing inserts: the rows of one `batch_id` commit together or not at all.
+
+Rows without a `batch_id` are one batch, which runs last.
+"""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from houselights.operators.admission import judge_bookings
+from houselights.operators.admission import judge_bookings, screen_attendance
 from houselights.operators.claims import find_losers
 from houselights.operators.joins import lookup
-from houselights.operators.rules import DIARY_ENTRY, with_moment
+from houselights.operators.ordering import Groups, accumulate, number_rows, running_sum
+from houselights.operators.quotas import unfilled_orders
+from houselights.operators.rules import DIARY_ENTRY, free_seats, with_moment
+from houselights.schema import TABLES
+from houselights.sources.feeds import offered_rows
 from houselights.sources.scratch import materialize
 from houselights.sources.tables import Tables
 
+# What a null `batch_id` becomes while batches are judged, since joins would lose it.
+_UNNUMBERED = 2**63 - 1
+
+
+def offered_batches(tables: Tables, table: str) -> DataFrame:
+    """The rows offered to a link table, with the `batch_id` of the insert that each came in."""
+    offered = offered_rows(tables, table, ["batch_id", *TABLES[table].columns])
+    return _numbered(offered)
+
+
+def committed_rows(offered: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The offered rows of the batches that commit."""
+    return lookup(offered, _numbered(outcomes.where("committed")), "batch_id", "left_semi")
+
 
 def batch_outcomes(verdicts: DataFrame) -> DataFrame:
     """Per batch: `n_rows`, `committed`, and the `failed_seq` and `rule` of its first bad row."""
@@ -20,7 +43,7 @@ def batch_outcomes(verdicts: DataFrame) -> DataFrame:
         F.count("*").alias("n_rows"), F.min(failure).alias("failure")
     )
     return batches.select(
-        "batch_id",
+        F.nullif("batch_id", F.lit(_UNNUMBERED)).alias("batch_id"),
         "n_rows",
         F.col("failure").isNull().alias("committed"),
         F.col("failure.seq").alias("failed_seq"),
@@ -51,3 +74,45 @@ def judge_booking_batches(tables: Tables, offered: DataFrame) -> DataFrame:
         F.when(late, "double_booking"),
     )
     return batch_outcomes(lookup(alone, holders, DIARY_ENTRY).withColumn("rule", rule))
+
+
+def judge_attendance_batches(tables: Tables, offered: DataFrame, today: date) -> DataFrame:
+    """The outcome of each batch of tickets when they run in ascending `batch_id`.
+
+    The batches without a faulty row compete for two kinds of supply: the free seats of an event,
+    and a person's one ticket for it. Knowing which commit, each row is judged by what came before.
+    """
+    pair = ["person_id", "event_id"]
+    rows = screen_attendance(tables, offered, today)
+    rows = materialize(lookup(rows, free_seats(tables, offered), "event_id"))
+    faulty = rows.where(F.col("rule").isNotNull()).select("batch_id").distinct()
+    sound = lookup(rows, faulty, "batch_id", "left_anti")
+    failed = unfilled_orders(_scarce_needs(sound), "batch_id", ["item"]).union(faulty)
+    rows = lookup(rows, failed.withColumn("failed", F.lit(True)), "batch_id")
+
+    valid, commits = materialize(rows.where(F.col("rule").isNull())), F.col("failed").isNull()
+    holders = valid.where(commits).groupBy(*pair).agg(F.min("batch_id").alias("holder"))
+    sold = {"sold": running_sum(commits.cast("int"))}
+    refused = accumulate(valid, Groups.of(valid, "event_id"), ["batch_id", "seq"], sold)
+    refused = materialize(lookup(refused.where("failed"), holders, pair))
+    tries = refused.groupBy("batch_id", *pair).agg(F.min("seq").alias("first_try"))
+    refused = number_rows(refused, Groups.of(refused, "batch_id", "event_id"), ["seq"], "place")
+    repeated = (F.col("holder") < F.col("batch_id")) | (F.col("first_try") < F.col("seq"))
+    too_many = F.col("sold") + F.col("place") > F.col("free_seats")
+    rule = F.when(repeated, "primary_key").when(too_many, "capacity")
+    refused = lookup(refused, tries, ["batch_id", *pair]).select("batch_id", "seq", rule)
+    others = rows.where(commits | F.col("rule").isNotNull()).select("batch_id", "seq", "rule")
+    return batch_outcomes(others.union(refused))
+
+
+def _scarce_needs(tickets: DataFrame) -> DataFrame:
+    """What each batch needs of the seats and tickets that are asked for more than they exist."""
+    both = "stack(2, array(event_id), free_seats, array(event_id, person_id), 1L)"
+    needs = tickets.selectExpr("batch_id", f"{both} AS (item, supply)")
+    scarce = needs.groupBy("item", "supply").count().where(F.col("count") > F.col("supply"))
+    needs = lookup(needs, scarce.select("item"), "item", "left_semi")
+    return needs.groupBy("batch_id", "item", "supply").agg(F.count("*").alias("amount"))
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("batch_id", F.coalesce("batch_id", F.lit(_UNNUMBERED)))

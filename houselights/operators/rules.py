@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from houselights.operators.joins import lookup
 from houselights.operators.ordering import Groups, number_rows
-from houselights.operators.totals import with_audience
+from houselights.operators.totals import audience_totals, with_audience
 from houselights.sources.scratch import materialize
 from houselights.sources.tables import Tables
 
@@ -50,6 +50,22 @@ def seating(tables: Tables) -> DataFrame:
     return with_audience(events, tables["attendance"])
 
 
+def free_seats(tables: Tables, requests: DataFrame) -> DataFrame:
+    """`event_id` and `free_seats` of the requested events that have a stored venue.
+
+    Only the tickets of those events are counted, or taken from a table `seats_taken` (`event_id`,
+    `attendees`) if there is one.
+    """
+    wanted = requests.select("event_id").distinct()
+    taken = tables.get("seats_taken")
+    if taken is None:
+        taken = audience_totals(lookup(tables["attendance"], wanted, "event_id", "left_semi"))
+    events = tables["live_event"].join(wanted, "event_id", "left_semi")
+    events = lookup(events, tables["venue"].select("venue_id", "capacity"), "venue_id", "inner")
+    free = F.greatest(F.col("capacity") - F.zeroifnull("attendees"), F.lit(0))
+    return events.join(taken, "event_id", "left").select("event_id", free.alias("free_seats"))
+
+
 def turned_away(requests: DataFrame, tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
     """The requests that find their event full, each with its `place` in the queue, from 1.
 
@@ -58,8 +74,7 @@ def turned_away(requests: DataFrame, tables: Tables, scope: Sequence[str] = ())
     oversubscribed events are ever sorted.
     """
     queue = [*scope, "event_id"]
-    free_seats = F.greatest(F.col("capacity") - F.col("attendees"), F.lit(0))
-    supply = seating(tables).select("event_id", free_seats.alias("free_seats"))
+    supply = free_seats(tables, requests)
     demand = lookup(requests.groupBy(*queue).count(), supply, "event_id", "inner")
     oversubscribed = materialize(demand.where(F.col("count") > F.col("free_seats")))
     queued = lookup(requests, oversubscribed.drop("count"), queue, "inner")

@@ -1,12 +1,12 @@
 """Apply the deletes and id changes of the change feed to all the tables that they reach.
 
 Requests apply together, so their order does not matter. A job commits the tables it reaches as one
-snapshot, and no reader ever sees an orphan.
+snapshot, and no reader ever sees an orphan. In place, it applies the same requests only once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,17 +19,17 @@ from houselights.plans.loads import rejected_rows, size_report
 from houselights.schema import TABLES
 from houselights.schema.feeds import DELETE_KINDS, REKEY_KINDS
 from houselights.sources.feeds import ids_to_delete, rekey_requests
+from houselights.sources.runs import commit_once
 from houselights.sources.scratch import materialize
-from houselights.sources.snapshots import publish
-from houselights.sources.tables import Source, Tables, read_tables
+from houselights.sources.snapshots import Snapshot
+from houselights.sources.tables import Source, Tables, appended, read_tables
 
 
 def cascade_delete_people(
     spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
     """Erase people, or only their artist role, with all that depends on them; list what went."""
-    deletions = _delete(spark, source, ["person", "artist"], out_dir)
-    removed = stack({name: deletion.removed for name, deletion in deletions.items()})
+    removed = _delete(spark, source, ["person", "artist"], out_dir, _removed_keys)
     return removed.select("table_name", "person_id", "event_id", "phone_number")
 
 
@@ -37,83 +37,115 @@ def cascade_delete_events(
     spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
     """Delete venues, activities and events with their bookings and tickets; list what went."""
-    deletions = _delete(spark, source, ["venue", "activity", "live_event"], out_dir)
-    removed = stack({name: deletion.removed for name, deletion in deletions.items()})
+    removed = _delete(spark, source, ["venue", "activity", "live_event"], out_dir, _removed_keys)
     row_id = F.coalesce("event_id", "venue_id", "activity_id").alias("row_id")
     return removed.select("table_name", row_id, "person_id")
 
 
 def apply_deletes(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Apply deletes of every kind in one pass over each table; count the rows kept and removed."""
-    deletions = _delete(spark, source, DELETE_KINDS, out_dir)
-    return size_report(
-        rows_kept={name: deletion.kept for name, deletion in deletions.items()},
-        rows_removed={name: deletion.removed for name, deletion in deletions.items()},
-    )
+
+    def report(deletions: dict[str, Deletion]) -> DataFrame:
+        return size_report(
+            rows_kept={name: deletion.kept for name, deletion in deletions.items()},
+            rows_removed={name: deletion.removed for name, deletion in deletions.items()},
+        )
+
+    return _delete(spark, source, DELETE_KINDS, out_dir, report)
 
 
 def cascade_update_people(
     spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
     """Change person ids everywhere, refusing collisions; list the rows that were rewritten."""
-    rewritten = stack(_rekey(spark, source, ["person"], out_dir))
-    return rewritten.where(F.col("person_id") != F.col("old_person_id")).select(
-        "table_name",
-        "old_person_id",
-        F.col("person_id").alias("new_person_id"),
-        "event_id",
-        "phone_number",
-    )
+
+    def report(rewritten: Tables) -> DataFrame:
+        changed = stack(rewritten).where(F.col("person_id") != F.col("old_person_id"))
+        new_id = F.col("person_id").alias("new_person_id")
+        return changed.select("table_name", "old_person_id", new_id, "event_id", "phone_number")
+
+    return _rekey(spark, source, ["person"], out_dir, report)
 
 
 def cascade_update_events(
     spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
     """Change event, venue and activity ids everywhere; list every event as it is afterwards."""
-    rewritten = _rekey(spark, source, ["venue", "activity", "live_event"], out_dir)
-    events = rewritten["live_event"]
-    counts = {"n_bookings": "booking", "n_attendance": "attendance"}
-    for count, child in counts.items():
-        sizes = rewritten[child].groupBy("event_id").agg(F.count("*").alias(count))
-        events = events.join(sizes, "event_id", "left").fillna(0, [count])
-    return events.select("old_event_id", "event_id", "venue_id", "activity_id", *counts)
+
+    def report(rewritten: Tables) -> DataFrame:
+        events = rewritten["live_event"]
+        counts = {"n_bookings": "booking", "n_attendance": "attendance"}
+        for count, child in counts.items():
+            sizes = rewritten[child].groupBy("event_id").agg(F.count("*").alias(count))
+            events = events.join(sizes, "event_id", "left").fillna(0, [count])
+        return events.select("old_event_id", "event_id", "venue_id", "activity_id", *counts)
+
+    return _rekey(spark, source, ["venue", "activity", "live_event"], out_dir, report)
 
 
 def apply_rekeys(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Apply id changes of every kind in one pass over each table; count the rows they touch."""
-    counts = {}
-    for name, rows in _rekey(spark, source, REKEY_KINDS, out_dir).items():
-        ids = [column for column in TABLES[name].columns if f"old_{column}" in rows.columns]
-        touched = any_of(F.col(column) != F.col(f"old_{column}") for column in ids)
-        counts[name] = rows.agg(
-            F.count("*").alias("n_rows"), F.count_if(touched).alias("rows_rewritten")
-        )
-    return stack(counts)
+
+    def report(rewritten: Tables) -> DataFrame:
+        counts = {}
+        for name, rows in rewritten.items():
+            ids = [column for column in TABLES[name].columns if f"old_{column}" in rows.columns]
+            touched = any_of(F.col(column) != F.col(f"old_{column}") for column in ids)
+            counts[name] = rows.agg(
+                F.count("*").alias("n_rows"), F.count_if(touched).alias("rows_rewritten")
+            )
+        return stack(counts)
+
+    return _rekey(spark, source, REKEY_KINDS, out_dir, report)
+
+
+def _removed_keys(deletions: dict[str, Deletion]) -> DataFrame:
+    """The removed rows by their ids and phone numbers, without any name or address."""
+    removed = stack({name: deletion.removed for name, deletion in deletions.items()})
+    keys = [name for name in removed.columns if name.endswith(("_id", "_number"))]
+    return removed.select("table_name", *keys)
 
 
 def _delete(
-    spark: SparkSession, source: Source, roots: Iterable[str], out_dir: str | None
-) -> dict[str, Deletion]:
+    spark: SparkSession,
+    source: Source,
+    roots: Iterable[str],
+    out_dir: str | None,
+    report: Callable[[dict[str, Deletion]], DataFrame],
+) -> DataFrame:
     tables = read_tables(spark, source)
-    deletions = cascade_delete(tables, {name: ids_to_delete(tables, name) for name in roots})
-    kept = publish(spark, out_dir, {name: deletion.kept for name, deletion in deletions.items()})
-    return {name: Deletion(kept[name], deletion.removed) for name, deletion in deletions.items()}
+    ids = {name: ids_to_delete(tables, name) for name in roots}
+
+    def work(snapshot: Snapshot) -> DataFrame:
+        deletions = cascade_delete(tables, ids)
+        kept = snapshot.write_all({name: deletion.kept for name, deletion in deletions.items()})
+        return report({name: Deletion(kept[name], deletions[name].removed) for name in kept})
+
+    return commit_once(spark, source, out_dir, f"delete {list(ids)}", list(ids.values()), work)
 
 
 def _rekey(
-    spark: SparkSession, source: Source, roots: Iterable[str], out_dir: str | None
-) -> Tables:
-    """Write the rewritten tables, and the refused requests as `<table>_refused_rekeys`."""
+    spark: SparkSession,
+    source: Source,
+    roots: Iterable[str],
+    out_dir: str | None,
+    report: Callable[[Tables], DataFrame],
+) -> DataFrame:
+    """Write the rewritten tables, and add the refused requests to `<table>_refused_rekeys`."""
     tables = read_tables(spark, source)
+    asked = {name: rekey_requests(tables, name) for name in roots}
 
     def decide(name: str) -> DataFrame:
-        stored_ids = tables[name].select(TABLES[name].id_column)
-        return materialize(judge_rekeys(stored_ids, rekey_requests(tables, name)))
-
-    verdicts = for_each(spark, roots, decide)
-    accepted = {name: requests.where("accepted") for name, requests in verdicts.items()}
-    rewritten = cascade_update(tables, accepted)
-    outputs = {name: rows.select(*TABLES[name].columns) for name, rows in rewritten.items()}
-    refusals = {f"{name}_refused_rekeys": rejected_rows(rows) for name, rows in verdicts.items()}
-    publish(spark, out_dir, outputs | refusals)
-    return rewritten
+        return materialize(judge_rekeys(tables[name].select(TABLES[name].id_column), asked[name]))
+
+    def work(snapshot: Snapshot) -> DataFrame:
+        verdicts = for_each(spark, asked, decide)
+        accepted = {name: requests.where("accepted") for name, requests in verdicts.items()}
+        rewritten = cascade_update(tables, accepted)
+        outputs = {name: rows.select(*TABLES[name].columns) for name, rows in rewritten.items()}
+        for name, rows in verdicts.items():
+            outputs |= appended(source, snapshot, f"{name}_refused_rekeys", rejected_rows(rows))
+        snapshot.write_all(outputs)
+        return report(rewritten)
+
+    return commit_once(spark, source, out_dir, f"rekey {list(asked)}", list(asked.values()), work)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +12,18 @@ from houselights.concurrency import for_each
 from houselights.operators.admission import all_or_nothing, judge, judge_first_load
 from houselights.operators.constraints import primary_key_violations
 from houselights.operators.profile import row_counts
-from houselights.plans.loads import accepted_rows, rejected_rows, size_report
+from houselights.plans.loads import accepted_rows, load_rows, rejected_rows, size_report
 from houselights.schema import TABLES, TODAY, load_order
-from houselights.sources.catalog import append_rows, create_tables, read_database
+from houselights.sources.catalog import (
+    append_rows,
+    check_replaceable,
+    create_tables,
+    folder_of,
+    point_database,
+)
 from houselights.sources.feeds import offered_rows
 from houselights.sources.scratch import materialize, scratch_path
-from houselights.sources.snapshots import new_snapshot
+from houselights.sources.snapshots import new_snapshot, publish
 from houselights.sources.tables import Source, Tables, read_tables
 
 
@@ -32,30 +37,32 @@ def bootstrap_database(
 ) -> DataFrame:
     """Rebuild a database from eight exported tables, with every constraint and insert rule.
 
-    The database is reset to empty tables in a new snapshot of `out_dir`, and the exports go in
+    Every run starts from eight empty tables, in a new snapshot of `out_dir`, and the exports go in
     parents first, in primary-key order. Refused rows, and so their children, go to
-    `<table>_quarantine`. With `strict`, one refused row undoes its table's whole insert. Every
-    run starts from empty tables, so one that stopped can be started again.
+    `<table>_refused`. With `strict`, one refused row undoes its table's whole insert. The database
+    shows its old tables until the snapshot is committed, and a run that stopped can start again.
 
     Returns the rows read, loaded and refused of each table.
     """
-    database, exports = _database_name(database, out_dir), read_tables(spark, source)
+    database, exports = _database_name(spark, database, out_dir), read_tables(spark, source)
     sound_keys = for_each(spark, TABLES, lambda table: _has_sound_keys(table, exports[table]))
-    refused = {}
+    loaded = {name: spec.conform(exports[name].limit(0)) for name, spec in TABLES.items()}
 
-    def load(loaded: Tables, table: str) -> DataFrame:
+    def load(table: str) -> Tables:
         verdicts = _judge_export(loaded, table, exports[table], sound_keys[table], today)
-        verdicts = _insert(database, table, verdicts, strict)
-        return snapshot.write(f"{table}_quarantine", rejected_rows(verdicts).drop("seq"))
+        verdicts = all_or_nothing(verdicts) if strict else materialize(verdicts)
+        refused = rejected_rows(verdicts).drop("seq")
+        outputs = {table: accepted_rows(table, verdicts), f"{table}_refused": refused}
+        return snapshot.write_all(outputs)
 
     with new_snapshot(spark, out_dir) as snapshot:
-        create_tables(spark, database, snapshot.path, replace=True)
         for wave in load_order(TABLES):
-            refused |= for_each(spark, wave, partial(load, read_database(spark, database)))
+            for written in for_each(spark, wave, load).values():
+                loaded.update(written)
     return size_report(
         rows_read={table: exports[table] for table in TABLES},
-        rows_loaded=read_database(spark, database),
-        rows_refused=refused,
+        rows_loaded=point_database(spark, database, snapshot.folder),
+        rows_refused={table: loaded[f"{table}_refused"] for table in TABLES},
     )
 
 
@@ -66,11 +73,10 @@ def copy_to_database(
 
     Unlike `bootstrap_database`, this keeps rows that edits have put at odds with an insert rule.
     """
-    database, tables = _database_name(database, out_dir), read_tables(spark, source)
-    with new_snapshot(spark, out_dir) as snapshot:
-        create_tables(spark, database, snapshot.path, replace=True)
-        for_each(spark, TABLES, lambda table: append_rows(database, table, tables[table]))
-    return row_counts(read_database(spark, database), "table_name")
+    database, tables = _database_name(spark, database, out_dir), read_tables(spark, source)
+    out_dir = out_dir or scratch_path(spark, "output")
+    publish(spark, out_dir, {name: tables[name].to(spec.schema) for name, spec in TABLES.items()})
+    return row_counts(point_database(spark, database, out_dir), "table_name")
 
 
 def load_feed_into_database(
@@ -83,12 +89,15 @@ def load_feed_into_database(
 ) -> DataFrame:
     """Insert the source's feed for one table into a database; return each row's verdict.
 
-    Without a `database`, this is a trial on a copy of the source's stored tables.
+    Without a `database`, this is a trial on a copy of the stored tables that the rules consult.
     """
     tables = read_tables(spark, source)
     if database is None:
         database = _trial_name()
-        copy_to_database(spark, tables, scratch_path(spark, "output"), database)
+        create_tables(spark, database, scratch_path(spark, "output"))
+        parents = [reference.parent for reference in TABLES[table].references]
+        for name in [table, *parents, *(["venue"] if table == "attendance" else [])]:
+            append_rows(database, name, tables[name])
     verdicts = checked_load(spark, database, table, offered_rows(tables, table), today, strict)
     return verdicts.select("seq", *TABLES[table].primary_key, "accepted", "rule")
 
@@ -104,22 +113,21 @@ def checked_load(
     """Insert rows into a catalog table under all of its rules, and return them with verdicts.
 
     `offered` has the table's columns, in any order, and a bigint `seq` that orders the rows.
+    It is an ordinary load into the database's folder, with its quarantine, and is safe to repeat.
     """
-    verdicts = judge(read_database(spark, database), table, offered, today)
-    return _insert(database, table, verdicts, strict)
-
-
-def _insert(database: str, table: str, verdicts: DataFrame, strict: bool) -> DataFrame:
-    """Fix the verdicts, which would read differently afterwards, and append the accepted rows."""
-    verdicts = all_or_nothing(verdicts) if strict else materialize(verdicts)
-    append_rows(database, table, accepted_rows(table, verdicts))
+    folder = folder_of(spark, database, table)
+    verdicts = load_rows(spark, folder, table, offered, folder, today, strict)
+    point_database(spark, database, folder, [table])
     return verdicts
 
 
-def _database_name(database: str | None, out_dir: str | None) -> str:
-    if database and not out_dir:
+def _database_name(spark: SparkSession, database: str | None, out_dir: str | None) -> str:
+    if not database:
+        return _trial_name()
+    if not out_dir:
         raise ValueError("A named database needs an out_dir for its files.")
-    return database or _trial_name()
+    check_replaceable(spark, database)
+    return database
 
 
 def _trial_name() -> str:

@@ -11,12 +11,13 @@ from houselights.operators.joins import flag_matches, lookup, union_all
 from houselights.operators.ordering import latest_per_key
 from houselights.operators.rules import MOMENT, VENUE_SLOT, outgrows_new_venue, with_verdict
 from houselights.operators.totals import with_audience
-from houselights.plans.loads import rejected_rows
+from houselights.plans.loads import quarantined, rejected_rows
 from houselights.schema import TABLES
 from houselights.sources.feeds import change_requests, offered_rows
+from houselights.sources.runs import commit_once
 from houselights.sources.scratch import materialize
-from houselights.sources.snapshots import publish
-from houselights.sources.tables import Source, Tables, read_tables
+from houselights.sources.snapshots import Snapshot
+from houselights.sources.tables import Source, Tables, appended, read_tables
 
 
 def relocate_events(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
@@ -24,14 +25,18 @@ def relocate_events(spark: SparkSession, source: Source, out_dir: str | None = N
     tables = read_tables(spark, source)
     requests = change_requests(tables, "move_event", "event_id", "new_venue_id")
     moves = latest_per_key(requests.where(F.col("event_id").isNotNull()), ["event_id"])
-    verdicts = materialize(judge_moves(tables, moves))
-
     venue_after = F.when(F.col("accepted"), F.col("new_venue_id")).otherwise(F.col("venue_id"))
-    accepted = verdicts.where("accepted").select("event_id", "new_venue_id", "accepted")
-    events = tables["live_event"].join(accepted, "event_id", "left")
-    events = events.withColumn("venue_id", venue_after).select(*TABLES["live_event"].columns)
-    publish(spark, out_dir, {"live_event": events, "refused_moves": rejected_rows(verdicts)})
-    return verdicts.select("event_id", "seq", "accepted", "rule", venue_after.alias("venue_id"))
+
+    def work(snapshot: Snapshot) -> DataFrame:
+        verdicts = materialize(judge_moves(tables, moves))
+        accepted = verdicts.where("accepted").select("event_id", "new_venue_id", "accepted")
+        events = tables["live_event"].join(accepted, "event_id", "left")
+        events = events.withColumn("venue_id", venue_after).select(*TABLES["live_event"].columns)
+        refused = appended(source, snapshot, "refused_moves", rejected_rows(verdicts))
+        snapshot.write_all({"live_event": events, **refused})
+        return verdicts.select("event_id", "seq", "accepted", "rule", venue_after.alias("venue_id"))
+
+    return commit_once(spark, source, out_dir, "relocate events", [requests], work)
 
 
 def judge_moves(tables: Tables, moves: DataFrame) -> DataFrame:
@@ -73,19 +78,21 @@ def merge_ratings(spark: SparkSession, source: Source, out_dir: str | None = Non
     off_scale = ~spec.field("rating").check(F.col("new_rating"))
     rule = F.when(~F.col("stored"), "not_found").when(off_scale, "check")
     found = flag_matches(requests, tickets, pair, "stored")
-    verdicts = materialize(with_verdict(found, rule, *requests.columns, "rating"))
-
-    winners = latest_per_key(verdicts.where("accepted"), pair)
-    merged = tables["attendance"].join(winners.select(*pair, "seq", "new_rating"), pair, "left")
-    rating = F.when(F.col("seq").isNull(), F.col("rating")).otherwise(F.col("new_rating"))
-    outputs = {
-        "attendance": merged.withColumn("rating", rating).select(*spec.columns),
-        "rating_quarantine": rejected_rows(verdicts).drop("rating"),
-    }
-    publish(spark, out_dir, outputs)
-    return winners.select(
-        *pair, "seq", F.col("rating").alias("old_rating"), F.col("new_rating").alias("rating")
-    )
+
+    def work(snapshot: Snapshot) -> DataFrame:
+        verdicts = materialize(with_verdict(found, rule, *requests.columns, "rating"))
+        winners = latest_per_key(verdicts.where("accepted"), pair)
+        merged = tables["attendance"].join(winners.select(*pair, "seq", "new_rating"), pair, "left")
+        rating = F.when(F.col("seq").isNull(), F.col("rating")).otherwise(F.col("new_rating"))
+        merged = merged.withColumn("rating", rating).select(*spec.columns)
+        invalid = rejected_rows(verdicts).drop("rating")
+        invalid = appended(source, snapshot, "rating_quarantine", invalid)
+        snapshot.write_all({"attendance": merged, **invalid})
+        return winners.select(
+            *pair, "seq", F.col("rating").alias("old_rating"), F.col("new_rating").alias("rating")
+        )
+
+    return commit_once(spark, source, out_dir, "merge ratings", [requests], work)
 
 
 def upsert_people(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
@@ -108,9 +115,10 @@ def upsert_people(spark: SparkSession, source: Source, out_dir: str | None = Non
     outcome = F.when(F.col("old").isNull(), "inserted").when(record != F.col("old"), "updated")
     merged = union_all([compared.select(*spec.columns, outcome.alias("outcome")), untouched])
     merged = merged.fillna("unchanged", ["outcome"])
-    outputs = {
-        "person": merged.drop("outcome"),
-        "person_quarantine": screened.where(F.col("rule").isNotNull()),
-    }
-    publish(spark, out_dir, outputs)
-    return merged
+
+    def work(snapshot: Snapshot) -> DataFrame:
+        invalid = quarantined(source, snapshot, "person", screened.where(F.isnotnull("rule")))
+        snapshot.write_all({"person": merged.drop("outcome"), **invalid})
+        return merged
+
+    return commit_once(spark, source, out_dir, "upsert people", [offered], work)

@@ -1,26 +1,37 @@
 """Validate the insert feeds and append what passes to the stored tables.
 
 A load gives the result of inserting the rows one at a time in `seq` order. It commits one snapshot
-that holds the table with its accepted rows, `<table>_quarantine` with the rejected rows as sent and
-their rule, and `<table>_verdicts` with both. With `strict`, one rejected row undoes its table's
-whole insert. If `out_dir` is the source folder, only the new rows are written.
+that adds the accepted rows to the table and the rejected ones, as sent and with their rule, to
+`<table>_quarantine`; `<table>_verdicts` has both. With `strict`, one rejected row undoes its
+table's whole insert. If `out_dir` is the source folder, only the new rows are written, and a feed
+that was loaded before is not loaded again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from houselights.concurrency import for_each
 from houselights.operators.admission import all_or_nothing, judge, judge_attendance
-from houselights.operators.batches import batch_outcomes, judge_booking_batches
-from houselights.operators.joins import lookup, union_all
+from houselights.operators.batches import (
+    batch_outcomes,
+    committed_rows,
+    judge_attendance_batches,
+    judge_booking_batches,
+    offered_batches,
+)
+from houselights.operators.joins import union_all
 from houselights.operators.profile import row_counts
-from houselights.schema import TABLES, TODAY, load_order
-from houselights.sources.feeds import offered_batches, offered_rows
-from houselights.sources.snapshots import Snapshot, new_snapshot
+from houselights.schema import FEED_SCHEMAS, TABLES, TODAY, load_order
+from houselights.sources.feeds import feed_of, offered_rows
+from houselights.sources.runs import commit_once
+from houselights.sources.snapshots import Snapshot
 from houselights.sources.tables import Source, Tables, appended, read_tables, with_tables
 
 
@@ -75,14 +86,31 @@ def load_table(
     strict: bool = False,
 ) -> DataFrame:
     """Load one table from its feed; return each row's `seq`, primary key and verdict."""
-    tables = read_tables(spark, source)
-    offered = offered_rows(tables, table)
-    with new_snapshot(spark, out_dir) as snapshot:
-        verdicts = _record_verdicts(snapshot, tables, table, offered, today, strict)
-        snapshot.write_all(_outputs(source, snapshot, table, verdicts))
+    offered = offered_rows(read_tables(spark, source), table)
+    verdicts = load_rows(spark, source, table, offered, out_dir, today, strict)
     return verdicts.select("seq", *TABLES[table].primary_key, "accepted", "rule")
 
 
+def load_rows(
+    spark: SparkSession,
+    stored: Source,
+    table: str,
+    offered: DataFrame,
+    out_dir: str | None = None,
+    today: date = TODAY,
+    strict: bool = False,
+) -> DataFrame:
+    """Load rows that have a `seq` and the table's columns; return them with their verdicts."""
+
+    def work(snapshot: Snapshot) -> DataFrame:
+        tables = read_tables(spark, stored)
+        verdicts = _record_verdicts(snapshot, tables, table, offered, today, strict)
+        snapshot.write_all(_outputs(stored, snapshot, table, verdicts))
+        return verdicts
+
+    return commit_once(spark, stored, out_dir, f"load {table} {today} {strict}", [offered], work)
+
+
 def ingest_feeds(
     spark: SparkSession,
     source: Source,
@@ -95,43 +123,48 @@ def ingest_feeds(
     Returns each table's size before and after, and how many rows it accepted and rejected.
     """
     stored = read_tables(spark, source)
-    verdicts: dict[str, DataFrame] = {}
-    grown: dict[str, DataFrame] = {}
+    offered = {table: offered_rows(stored, table) for table in TABLES}
+
+    def work(snapshot: Snapshot) -> DataFrame:
+        verdicts, grown, outputs = {}, {}, {}
 
-    def decide(table: str) -> DataFrame:
-        offered = offered_rows(stored, table)
-        return _record_verdicts(snapshot, with_tables(stored, grown), table, offered, today, strict)
+        def decide(table: str) -> DataFrame:
+            tables = with_tables(stored, grown)
+            return _record_verdicts(snapshot, tables, table, offered[table], today, strict)
 
-    with new_snapshot(spark, out_dir) as snapshot:
-        outputs = {}
         for wave in load_order(TABLES):
             verdicts.update(for_each(spark, wave, decide))
             for table in wave:
                 grown[table] = stored[table].unionByName(accepted_rows(table, verdicts[table]))
                 outputs.update(_outputs(source, snapshot, table, verdicts[table]))
         snapshot.write_all(outputs)
+        return size_report(
+            rows_before={table: stored[table] for table in TABLES},
+            accepted={table: rows.where("accepted") for table, rows in verdicts.items()},
+            rejected={table: rejected_rows(rows) for table, rows in verdicts.items()},
+            rows_after=grown,
+        )
 
-    written = read_tables(spark, snapshot.folder)
-    return size_report(
-        rows_before={table: stored[table] for table in TABLES},
-        accepted={table: rows.where("accepted") for table, rows in verdicts.items()},
-        rejected={table: written[f"{table}_quarantine"] for table in TABLES},
-        rows_after={table: written[table] for table in TABLES},
-    )
+    feeds = list(offered.values())
+    return commit_once(spark, source, out_dir, f"ingest {today} {strict}", feeds, work)
 
 
 def strict_load_bookings(
     spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
     """Load bookings as all-or-nothing batches; return each batch's outcome and first failure."""
-    tables = read_tables(spark, source)
-    offered = offered_batches(tables, "booking")
-    with new_snapshot(spark, out_dir) as snapshot:
-        outcomes = snapshot.write("booking_batches", judge_booking_batches(tables, offered))
-        committed = lookup(offered, outcomes.where("committed"), "batch_id", "left_semi")
-        rows = TABLES["booking"].conform(committed)
-        snapshot.write_all(appended(source, snapshot, "booking", rows))
-    return outcomes
+    return _load_batches(spark, source, out_dir, "booking", judge_booking_batches)
+
+
+def commit_attendance_batches(
+    spark: SparkSession, source: Source, out_dir: str | None = None, today: date = TODAY
+) -> DataFrame:
+    """Load tickets as all-or-nothing batches in turn, so that a group gets all its seats or none.
+
+    Returns each batch's outcome and first failure. A batch that fails holds no seat.
+    """
+    judge_batches = partial(judge_attendance_batches, today=today)
+    return _load_batches(spark, source, out_dir, "attendance", judge_batches)
 
 
 def precheck_attendance_batches(
@@ -153,12 +186,39 @@ def rejected_rows(verdicts: DataFrame) -> DataFrame:
     return verdicts.where(~F.col("accepted")).drop("accepted")
 
 
+def quarantined(source: Source, snapshot: Snapshot, table: str, rejected: DataFrame) -> Tables:
+    """What `snapshot` must hold to add rows to a table's quarantine, in the types of its feed."""
+    feed = StructType.fromDDL(FEED_SCHEMAS[feed_of(table)])
+    columns = [F.col(name).try_cast(feed[name].dataType) for name in TABLES[table].columns]
+    rows = rejected.select("seq", *columns, "rule")
+    return appended(source, snapshot, f"{table}_quarantine", rows)
+
+
 def size_report(**measures: Tables) -> DataFrame:
     """One row per `table_name`, with a column for each keyword: the size of that table in it."""
     counts = union_all(row_counts(tables, "table_name", name) for name, tables in measures.items())
     return counts.groupBy("table_name").agg(*[F.sum(name).alias(name) for name in measures])
 
 
+def _load_batches(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None,
+    table: str,
+    judge_batches: Callable[[Tables, DataFrame], DataFrame],
+) -> DataFrame:
+    tables = read_tables(spark, source)
+    offered = offered_batches(tables, table)
+
+    def work(snapshot: Snapshot) -> DataFrame:
+        outcomes = snapshot.write(f"{table}_batches", judge_batches(tables, offered))
+        rows = TABLES[table].conform(committed_rows(offered, outcomes))
+        snapshot.write_all(appended(source, snapshot, table, rows))
+        return outcomes
+
+    return commit_once(spark, source, out_dir, f"batches of {table}", [offered], work)
+
+
 def _record_verdicts(
     snapshot: Snapshot, tables: Tables, table: str, offered: DataFrame, today: date, strict: bool
 ) -> DataFrame:
@@ -169,4 +229,4 @@ def _record_verdicts(
 
 def _outputs(source: Source, snapshot: Snapshot, table: str, verdicts: DataFrame) -> Tables:
     grown = appended(source, snapshot, table, accepted_rows(table, verdicts))
-    return {**grown, f"{table}_quarantine": rejected_rows(verdicts)}
+    return {**grown, **quarantined(source, snapshot, table, rejected_rows(verdicts))}

@@ -1,7 +1,8 @@
 """The event summary as a stored table that is brought up to date rather than recomputed.
 
-The table keeps exact sums and counts beside the rounded mean, so merging never drifts. Each row
-also keeps the last `seq` merged into it, so merging a load twice changes nothing.
+Beside the summary lie exact sums and counts of the stored tickets, so merging never drifts, and a
+list of the parts of the attendance table that they cover. A refresh reads only the parts that loads
+have appended since, and starts afresh if the table was replaced.
 """
 
 from __future__ import annotations
@@ -12,68 +13,67 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from houselights.operators.admission import judge_attendance
-from houselights.operators.joins import lookup
-from houselights.operators.totals import mean_rating, ticket_revenue, with_audience
+from houselights.operators.totals import audience_totals, mean_rating, ticket_revenue
 from houselights.plans.reports import staged_events
-from houselights.schema import TODAY
+from houselights.schema import TABLES, TODAY
 from houselights.sources.feeds import offered_rows
 from houselights.sources.scratch import scratch_path
-from houselights.sources.snapshots import publish
-from houselights.sources.tables import Source, Tables, read_tables
+from houselights.sources.snapshots import new_snapshot
+from houselights.sources.tables import Source, Tables, read_tables, table_parts
 
 SUMMARY_TABLE = "event_totals"
 
+_STORED_TOTALS, _COVERED_PARTS = "event_totals_stored", "event_totals_parts"
 _LABELS = ["event_id", "event_name", "venue_name", "activity_name", "event_date", "ticket_price"]
+_MEASURES = ["attendees", "n_ratings", "rating_sum", "added"]
 
 
 def refresh_event_summary(
     spark: SparkSession, source: Source, out_dir: str | None = None, today: date = TODAY
 ) -> DataFrame:
-    """Merge the tickets that the attendance feed gets accepted into the summary table.
+    """Bring the summary table to what it is once the attendance feed is loaded.
 
-    The table is first built if `out_dir` has none. Run this before the same feed is loaded into
-    the source, after which its rows no longer count as new. `added` is the number of tickets
-    merged since the table was built.
+    The table is first built if `out_dir` has none. It makes no difference whether the feed is
+    loaded into the source before the refresh or after it, and a second refresh changes nothing.
+    `added` is the number of tickets merged since the table was built.
     """
     tables, out_dir = read_tables(spark, source), out_dir or scratch_path(spark, "output")
-    summary = read_tables(spark, out_dir).get(SUMMARY_TABLE)
-    if summary is None:
-        summary = publish(spark, out_dir, {SUMMARY_TABLE: build_summary(tables)})[SUMMARY_TABLE]
-    verdicts = judge_attendance(tables, offered_rows(tables, "attendance"), today)
-    merged = merge_tickets(summary, verdicts.where("accepted"))
-    written = publish(spark, out_dir, {SUMMARY_TABLE: merged})[SUMMARY_TABLE]
-    return written.select("event_id", "added", "attendees", "avg_rating", "revenue")
+    parts, kept = table_parts(spark, source, "attendance"), read_tables(spark, out_dir)
+    listed = kept[_COVERED_PARTS].collect() if _COVERED_PARTS in kept else []
+    covered = {row.version for row in listed}
+    if not covered or not covered <= parts.keys():
+        everything = audience_totals(tables["attendance"]).withColumn("added", F.lit(0))
+        kept, covered = _publish(tables, out_dir, everything, list(parts)), parts
 
+    appended = [path for version, path in parts.items() if version not in covered]
+    loaded = spark.read.schema(TABLES["attendance"].schema).parquet(*appended)
+    waiting = judge_attendance(tables, offered_rows(tables, "attendance"), today).where("accepted")
+    stored = merge_tickets(kept[_STORED_TOTALS], loaded)
+    summary = _publish(tables, out_dir, stored, list(parts), waiting)[SUMMARY_TABLE]
+    return summary.select("event_id", "added", "attendees", "avg_rating", "revenue")
 
-def build_summary(tables: Tables) -> DataFrame:
-    """The summary table of the stored attendance."""
-    return with_audience(staged_events(tables).select(*_LABELS), tables["attendance"]).select(
-        "*",
-        F.lit(0).cast("bigint").alias("added"),
-        F.lit(None).cast("bigint").alias("last_seq"),
-        mean_rating(),
-        ticket_revenue(),
-    )
 
+def merge_tickets(totals: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Totals per event with some more tickets, which also count as `added`."""
+    more = audience_totals(tickets).withColumn("added", F.col("attendees"))
+    sums = [F.sum(name).alias(name) for name in _MEASURES]
+    return totals.unionByName(more).groupBy("event_id").agg(*sums)
 
-def merge_tickets(summary: DataFrame, tickets: DataFrame) -> DataFrame:
-    """The summary table with those accepted tickets that it does not count yet."""
-    tickets = lookup(tickets, summary.select("event_id", "last_seq"), "event_id", "inner")
-    unseen = tickets.where(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq")))
-    increments = {
-        "added": F.count("*"),
-        "attendees": F.count("*"),
-        "n_ratings": F.count("rating"),
-        "rating_sum": F.sum("rating"),
-    }
-    changes = unseen.groupBy("event_id").agg(
-        F.max("seq").alias("newest_seq"),
-        *[amount.alias(f"more_{name}") for name, amount in increments.items()],
-    )
-    return (
-        summary.join(changes, "event_id", "left")
-        .withColumns({name: F.col(name) + F.zeroifnull(f"more_{name}") for name in increments})
-        .withColumn("last_seq", F.coalesce("newest_seq", "last_seq"))
-        .withColumns({"avg_rating": mean_rating(), "revenue": ticket_revenue()})
-        .select(*summary.columns)
-    )
+
+def _publish(
+    tables: Tables,
+    out_dir: str,
+    stored: DataFrame,
+    versions: list[str],
+    waiting: DataFrame | None = None,
+) -> Tables:
+    """Commit the stored totals, what they cover, and the summary with any `waiting` tickets."""
+    spark = stored.sparkSession
+    covered = F.explode(F.lit(versions).cast("array<string>")).alias("version")
+    with new_snapshot(spark, out_dir) as snapshot:
+        stored = snapshot.write(_STORED_TOTALS, stored)
+        totals = stored if waiting is None else merge_tickets(stored, waiting)
+        events = staged_events(tables).select(*_LABELS).join(totals, "event_id", "left")
+        summary = events.fillna(0, _MEASURES).select("*", mean_rating(), ticket_revenue())
+        outputs = {SUMMARY_TABLE: summary, _COVERED_PARTS: spark.range(0, 1, 1, 1).select(covered)}
+        return {_STORED_TOTALS: stored, **snapshot.write_all(outputs)}

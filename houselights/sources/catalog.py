@@ -1,12 +1,20 @@
-"""The stored tables as a database in the Spark catalog, for use from SQL."""
+"""The stored tables as a database in the Spark catalog, for use from SQL.
+
+A database only shows the committed tables of a folder. Jobs commit there and then repoint it.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from houselights.schema import TABLES
 from houselights.sources.folders import Folder
-from houselights.sources.tables import Tables
+from houselights.sources.snapshots import publish
+from houselights.sources.tables import Tables, addition_to, current_paths
+
+_FOLDER_PROPERTY = "houselights.folder"
 
 # A view that outlives the session has to be given as SQL. It equals `reports.event_summary`.
 EVENT_SUMMARY_VIEW = """
@@ -36,28 +44,59 @@ def create_tables(
     The tables are external, so `replace` forgets earlier ones and leaves their files alone. It
     refuses to replace a managed table, whose files Spark would delete.
     """
-    folder, quoted = Folder(spark, location), _quoted(database)
+    folder = Folder(spark, location)
     if {f"{name}.parquet" for name in TABLES} & set(folder.names()):
         raise ValueError(f"{location} already holds tables; give the database a new folder.")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted} LOCATION {{path}}", path=folder.qualified())
-
-    existing = [name for name in TABLES if spark.catalog.tableExists(f"{quoted}.{name}")]
-    if existing and not replace:
+    if not replace and (existing := _existing_tables(spark, database)):
         raise ValueError(f"{database} already has the tables {existing}.")
-    for name in existing:
-        if spark.catalog.getTable(f"{quoted}.{name}").tableType != "EXTERNAL":
+    check_replaceable(spark, database)
+    for name in TABLES:
+        (folder / f"{name}.parquet").create()
+    return point_database(spark, database, location)
+
+
+def check_replaceable(spark: SparkSession, database: str) -> None:
+    """Refuse a database in which one of the eight tables is managed, and so owns its files."""
+    for name in _existing_tables(spark, database):
+        if spark.catalog.getTable(f"{_quoted(database)}.{name}").tableType != "EXTERNAL":
             raise ValueError(f"{database}.{name} is not an external table, so it is not replaced.")
 
-    for name, spec in TABLES.items():
-        files = folder / f"{name}.parquet"
-        files.create()
+
+def point_database(
+    spark: SparkSession, database: str, location: str, tables: Iterable[str] = TABLES
+) -> Tables:
+    """Make a database show the committed tables of a folder, creating what it lacks.
+
+    Each table switches in one step, so a reader finds its old rows or its new ones.
+    """
+    folder, quoted = Folder(spark, location), _quoted(database)
+    paths, existing = current_paths(spark, folder.qualified()), _existing_tables(spark, database)
+    home = (folder / f"_{database}").qualified()
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted} LOCATION {{home}}", home=home)
+    for name in tables:
+        table = f"{quoted}.{name}"
+        # A table that loads have added to lies in several folders, which one pattern names.
+        parts = [path.removeprefix(f"{folder.qualified()}/") for path in paths[name]]
+        files = paths[name][0] if len(parts) == 1 else f"{folder.qualified()}/{{{','.join(parts)}}}"
         if name in existing:
-            spark.sql(f"DROP TABLE {quoted}.{name}")
-        spark.catalog.createTable(f"{quoted}.{name}", files.qualified(), "parquet", spec.schema)
+            spark.sql(f"ALTER TABLE {table} SET LOCATION {{files}}", files=files)
+            spark.catalog.refreshTable(table)
+        else:
+            spark.catalog.createTable(table, files, "parquet", TABLES[name].schema)
+        properties = f"TBLPROPERTIES ('{_FOLDER_PROPERTY}' = {{folder}})"
+        spark.sql(f"ALTER TABLE {table} SET {properties}", folder=folder.qualified())
     spark.sql(EVENT_SUMMARY_VIEW.format(database=quoted))
     return read_database(spark, database)
 
 
+def folder_of(spark: SparkSession, database: str, table: str) -> str:
+    """The folder whose committed rows a table of a database shows."""
+    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {_quoted(database)}.{table}").collect())
+    if _FOLDER_PROPERTY not in properties:
+        raise ValueError(f"{database}.{table} was not created by this library.")
+    return properties[_FOLDER_PROPERTY]
+
+
 def read_database(spark: SparkSession, database: str) -> Tables:
     """The eight tables of a database, in the form that every job takes as its source."""
     return {name: read_table(spark, database, name) for name in TABLES}
@@ -68,9 +107,15 @@ def read_table(spark: SparkSession, database: str, table: str) -> DataFrame:
 
 
 def append_rows(database: str, table: str, rows: DataFrame) -> None:
-    """Append rows unchecked, matching columns by name. Stored files are not rewritten."""
-    ordered = rows.select(*TABLES[table].columns)
-    ordered.write.insertInto(f"{_quoted(database)}.{table}")
+    """Append rows unchecked, matching columns by name, in one commit that rewrites no file."""
+    spark = rows.sparkSession
+    folder = folder_of(spark, database, table)
+    publish(spark, folder, {addition_to(table): rows.to(TABLES[table].schema)})
+    point_database(spark, database, folder, [table])
+
+
+def _existing_tables(spark: SparkSession, database: str) -> list[str]:
+    return [name for name in TABLES if spark.catalog.tableExists(f"{_quoted(database)}.{name}")]
 
 
 def _quoted(database: str) -> str:

@@ -28,11 +28,6 @@ def offered_rows(tables: Tables, table: str, columns: Sequence[str] | None = Non
     return rows.select("seq", *(columns or TABLES[table].columns)).distinct()
 
 
-def offered_batches(tables: Tables, table: str) -> DataFrame:
-    """The rows offered to a link table, with the `batch_id` of the insert that each came in."""
-    return offered_rows(tables, table, ["batch_id", *TABLES[table].columns])
-
-
 def change_requests(tables: Tables, kind: str, *columns: str | Column) -> DataFrame:
     """The change requests of one kind: `seq` and the given columns."""
     return tables["change_feed"].where(F.col("kind") == kind).select("seq", *columns).distinct()

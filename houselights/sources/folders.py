@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +27,19 @@ class Folder:
         entries = self._files.listStatus(self._hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def last_name(self) -> str | None:
+        """The last of `names`, without bringing the others into Python."""
+        if not self._files.exists(self._hadoop_path):
+            return None
+        entries = self._files.listStatus(self._hadoop_path)
+        getattr(self.spark._jvm, "java.util.Arrays").sort(entries)
+        return entries[len(entries) - 1].getPath().getName() if len(entries) else None
+
+    def stamp(self) -> str:
+        """The size and the time of the last change, which tell if it has been written anew."""
+        size = self._files.getContentSummary(self._hadoop_path).getLength()
+        return f"{size}@{self._files.getFileStatus(self._hadoop_path).getModificationTime()}"
+
     def qualified(self) -> str:
         """The absolute path, with its scheme."""
         return self._files.makeQualified(self._hadoop_path).toString()
@@ -35,7 +49,16 @@ class Folder:
 
     def touch(self, name: str) -> None:
         """Create an empty file in the folder."""
-        self._files.create((self / name)._hadoop_path, False).close()
+        self.write(name, "")
+
+    def write(self, name: str, text: str) -> None:
+        """Create a small text file in the folder. It must not exist yet."""
+        with closing(self._files.create((self / name)._hadoop_path, False)) as stream:
+            stream.write(text.encode())
+
+    def read(self, name: str) -> str:
+        with closing(self._files.open((self / name)._hadoop_path)) as stream:
+            return stream.readAllBytes().decode()
 
 
 class TemporaryFolder(Folder):

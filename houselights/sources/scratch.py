@@ -96,5 +96,5 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.split("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="houselights-"))
+    context.setCheckpointDir(TemporaryFolder(Folder(spark, tempfile.gettempdir())).path)
     return context.getCheckpointDir()

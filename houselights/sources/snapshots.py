@@ -39,6 +39,11 @@ class Snapshot:
     def version(self) -> int:
         return int(self.name.split("-")[0])
 
+    @property
+    def run(self) -> str:
+        """What its job was and read, as a digest; empty if that was not recorded."""
+        return "".join(self.name.split("-")[2:])
+
     @property
     def path(self) -> str:
         return f"{self.folder}/{self.name}"
@@ -60,9 +65,14 @@ def committed_snapshots(spark: SparkSession, folder: str) -> list[Snapshot]:
     return [Snapshot(spark, folder, name) for name in (Folder(spark, folder) / _MARKERS).names()]
 
 
+def latest_snapshot(spark: SparkSession, folder: str) -> Snapshot | None:
+    name = (Folder(spark, folder) / _MARKERS).last_name()
+    return Snapshot(spark, folder, name) if name else None
+
+
 @contextmanager
 def new_snapshot(
-    spark: SparkSession, folder: str | None, version: int | None = None
+    spark: SparkSession, folder: str | None, version: int | None = None, run: str = ""
 ) -> Iterator[Snapshot]:
     """Open the folder's next snapshot; it is committed if the block ends without an error.
 
@@ -71,7 +81,7 @@ def new_snapshot(
     folder = str(folder or scratch_path(spark, "output"))
     if version is None:
         version = 1 + max((s.version for s in committed_snapshots(spark, folder)), default=0)
-    snapshot = Snapshot(spark, folder, f"{version:010d}-{uuid.uuid4().hex[:8]}")
+    snapshot = Snapshot(spark, folder, f"{version:010d}-{uuid.uuid4().hex[:8]}-{run}".rstrip("-"))
     yield snapshot
     (Folder(spark, folder) / _MARKERS).touch(snapshot.name)
 

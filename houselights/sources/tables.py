@@ -35,16 +35,33 @@ def addition_to(table: str) -> str:
     return f"{table}{_ADDED}"
 
 
+def is_in_place(spark: SparkSession, source: Source, out_dir: str | None) -> bool:
+    """Whether a job writes to the very folder that it reads."""
+    if isinstance(source, Mapping) or not out_dir:
+        return False
+    return Folder(spark, source).qualified() == Folder(spark, out_dir).qualified()
+
+
 def appended(source: Source, snapshot: Snapshot, table: str, rows: DataFrame) -> Tables:
     """What `snapshot` must hold for its folder to show the source's table with `rows` appended.
 
     If that folder is the source itself, the new rows are enough and the table is not rewritten.
+    A table that the source lacks counts as empty.
     """
-    spark = snapshot.spark
-    target = Folder(spark, snapshot.folder).qualified()
-    if not isinstance(source, Mapping) and Folder(spark, source).qualified() == target:
+    if is_in_place(snapshot.spark, source, snapshot.folder):
         return {addition_to(table): rows}
-    return {table: read_tables(spark, source)[table].unionByName(rows)}
+    earlier = read_tables(snapshot.spark, source).get(table)
+    return {table: rows if earlier is None else earlier.unionByName(rows)}
+
+
+def table_parts(spark: SparkSession, source: Source, table: str) -> dict[str, str]:
+    """The paths that make up a table, each under a version that changes if it is written anew.
+
+    A source of DataFrames has none.
+    """
+    paths = [] if isinstance(source, Mapping) else current_paths(spark, str(source))[table]
+    parts = [Folder(spark, path) for path in paths]
+    return {f"{part.qualified()} {part.stamp()}": part.path for part in parts}
 
 
 def declared_schema(name: str) -> StructType | str | None:
@@ -54,7 +71,7 @@ def declared_schema(name: str) -> StructType | str | None:
 
 def replaced_paths(spark: SparkSession, folder: str) -> list[str]:
     """The files and folders that later snapshots have replaced, and that may be expired."""
-    current = {path for paths in _current_paths(spark, folder).values() for path in paths}
+    current = {path for paths in current_paths(spark, folder).values() for path in paths}
     return [path for _, path in _entries(spark, folder) if path not in current]
 
 
@@ -64,7 +81,7 @@ class _FolderTables(Mapping):
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
-        self._paths = _current_paths(spark, folder)
+        self._paths = current_paths(spark, folder)
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -83,7 +100,7 @@ class _FolderTables(Mapping):
         return len(self._paths)
 
 
-def _current_paths(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+def current_paths(spark: SparkSession, folder: str) -> dict[str, list[str]]:
     """Each table's parts. A later `<name>.parquet` replaces it; `<name>.added.parquet` adds."""
     paths = {}
     for name, path in _entries(spark, folder):

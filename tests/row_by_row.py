@@ -81,6 +81,26 @@ class Database:
             self._put(table, row)
         return rule
 
+    def insert_all(self, table, rows):
+        """Insert all rows or none; returns the `seq` and rule of the first that is refused."""
+        for done, row in enumerate(rows):
+            if rule := self.insert(table, row):
+                for earlier in rows[:done]:
+                    self._remove(table, earlier)
+                return row["seq"], rule
+        return None
+
+    def upsert(self, table, sent):
+        """Insert or replace a row; returns the outcome as well as the rule."""
+        old = self.tables[table].get(primary_key(table, sent))
+        rule = self.insert(table, sent)
+        if rule == "primary_key":
+            edit = {name: _typed(name, sent[name]) for name in COLUMNS[table]}
+            rule = self._update(table, old, edit)
+        if rule or not old:
+            return "rejected" if rule else "inserted", rule
+        return "unchanged" if edit == old else "updated", None
+
     def change(self, request):
         operation, _, noun = request["kind"].partition("_")
         table = {"event": "live_event", "rating": "attendance"}.get(noun, noun)
@@ -108,7 +128,7 @@ class Database:
     def _update(self, table, old, edit):
         new = old | edit
         self._remove(table, old)
-        rule = self._row_fault(table, new)
+        rule = self._row_fault(table, edit)
         changes_venue = len({None, old.get("venue_id"), new.get("venue_id")}) == 3
         if table == "live_event" and changes_venue and not rule:
             rule = "capacity" if self._free_seats(new) < 0 else None
@@ -131,7 +151,7 @@ class Database:
         if any(row.get(name) is not None and not ok(row[name]) for name, ok in CHECKS.items()):
             return "check"
         for child, column, parent in REFERENCES:
-            if child == table and row[column] is not None:
+            if child == table and row.get(column) is not None:
                 if (row[column],) not in self.tables[parent]:
                     return "foreign_key"
         return None

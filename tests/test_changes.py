@@ -128,7 +128,8 @@ def test_upserts_compare_exactly_and_merge_once(spark, folder_of):
     )
     first = edits.upsert_people(spark, tables, tables).select("person_id", "outcome")
     assert_rows(first, [(1, "updated"), (2, "unchanged"), (3, "updated"), (4, "inserted")])
-    again = edits.upsert_people(spark, tables, tables).select("first_name", "surname1", "outcome")
+    assert_rows(edits.upsert_people(spark, tables, tables)[first.columns], rows_of(first))
+    again = edits.upsert_people(spark, tables).select("first_name", "surname1", "outcome")
     assert_rows(again, [("ANA", None, "unchanged"), *[(None, None, "unchanged")] * 3])
     quarantine = read_tables(spark, tables)["person_quarantine"]
     assert_rows(quarantine.select("seq", "rule"), [(2, "check")])

@@ -36,7 +36,7 @@ def test_bootstrap_equals_single_inserts_in_key_order(spark, folder_of, out_dir,
         rows = sorted(data[table], key=lambda row: [row[name] or 0 for name in spec.primary_key])
         refused = [(*row.values(), rule) for row in rows if (rule := model.insert(table, row))]
         assert_rows(spark.table(f"{database}.{table}"), model.rows(table))
-        assert_rows(read_tables(spark, out_dir)[f"{table}_quarantine"], refused)
+        assert_rows(read_tables(spark, out_dir)[f"{table}_refused"], refused)
         sizes.append((table, len(rows), len(rows) - len(refused), len(refused)))
     assert_rows(report, sizes)
 
@@ -80,7 +80,8 @@ def test_a_checked_load_sees_earlier_loads(spark, out_dir, database):
         " AS sent(activity_name, activity_type, activity_id, seq)"
     )
     assert rules_of(checked_load(spark, database, "activity", offered)) == [None, "unique", "type"]
-    assert rules_of(checked_load(spark, database, "activity", offered))[0] == "primary_key"
+    sent_anew = offered.withColumn("seq", offered["seq"] + 3)
+    assert rules_of(checked_load(spark, database, "activity", sent_anew))[0] == "primary_key"
     assert_rows(spark.table(f"{database}.activity"), [(1, "Tango", "dance")])
 
 

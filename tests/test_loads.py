@@ -1,13 +1,12 @@
 """Loads give the verdicts and tables of inserting one row at a time."""
 
 from collections import defaultdict
-from copy import deepcopy
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
-from houselights.plans import business_rules, loads
+from houselights.plans import business_rules, cascades, loads
 from houselights.plans.summary_table import refresh_event_summary
 from houselights.schema import TABLES, TODAY
 from houselights.sources.tables import read_tables
@@ -17,6 +16,7 @@ from tests.builders import (
     artist,
     audience,
     booking,
+    change,
     event,
     feed,
     person,
@@ -52,19 +52,29 @@ def test_ingest_equals_single_inserts_table_by_table(spark, source, out_dir):
     assert_rows(report, sizes)
 
 
-def test_booking_batches_commit_whole_or_not_at_all(spark, source, out_dir):
+@pytest.mark.parametrize(
+    ("table", "job"),
+    [("booking", loads.strict_load_bookings), ("attendance", loads.commit_attendance_batches)],
+)
+def test_batches_commit_whole_or_not_at_all(spark, source, out_dir, table, job):
     data, batches, expected = read_rows(source), defaultdict(list), []
-    database = row_by_row.Database(data | {"person": [], "phone": [], "attendance": []})
-    for row in row_by_row.offered(data, "booking"):
+    database = row_by_row.Database(data)
+    for row in row_by_row.offered(data, table):
         batches[row["batch_id"]].append(row)
     for batch_id, rows in sorted(batches.items()):
-        attempt = deepcopy(database)
-        failures = [(row["seq"], rule) for row in rows if (rule := attempt.insert("booking", row))]
-        database = database if failures else attempt
-        expected.append((batch_id, len(rows), not failures, *min(failures, default=(None, None))))
+        failure = database.insert_all(table, rows)
+        expected.append((batch_id, len(rows), not failure, *(failure or (None, None))))
+
+    assert_rows(job(spark, source, out_dir), expected)
+    assert_rows(read_tables(spark, out_dir)[table], database.rows(table))
 
-    assert_rows(loads.strict_load_bookings(spark, source, out_dir), expected)
-    assert_rows(read_tables(spark, out_dir)["booking"], database.rows("booking"))
+
+def test_rows_without_a_batch_id_are_one_last_batch(spark, folder_of, out_dir):
+    rows = feed(booking(1, 1, batch_id=None), booking(2, 1))
+    tables = folder_of(artist=[artist(1), artist(2)], live_event=[event(1)], booking_feed=rows)
+    outcomes = loads.strict_load_bookings(spark, tables, out_dir)
+    assert_rows(outcomes.select("batch_id", "committed"), [(None, True), (2, True)])
+    assert read_tables(spark, out_dir)["booking"].count() == 2
 
 
 def test_a_failed_batch_blocks_no_later_one(spark, folder_of):
@@ -127,7 +137,10 @@ def test_a_strict_load_is_undone_by_one_bad_row(spark, folder_of, out_dir):
 def test_a_load_in_place_writes_only_new_rows_and_none_twice(spark, folder_of):
     tables = folder_of(person=[person(1)], entity_feed=feed(person(2), person(1), entity="person"))
     assert rules_of(loads.load_people(spark, tables, tables)) == [None, "primary_key"]
-    assert rules_of(loads.load_people(spark, tables, f"{tables}/")) == ["primary_key"] * 2
+    assert rules_of(loads.load_people(spark, tables, f"{tables}/")) == [None, "primary_key"]
+    write_rows(f"{tables}/entity_feed.parquet", "entity_feed", [person(2, entity="person", seq=3)])
+    assert rules_of(loads.load_people(spark, tables, tables)) == ["primary_key"]
+    assert_rows(read_tables(spark, tables)["person_quarantine"].select("seq"), [(2,), (3,)])
     assert_rows(read_tables(spark, tables)["person"].select("person_id"), [(1,), (2,)])
     assert not list(Path(tables).glob("*/person.parquet"))
 
@@ -146,3 +159,31 @@ def test_the_summary_table_merges_each_ticket_once_and_does_not_drift(spark, fol
         assert rows_of(refresh_event_summary(spark, tables, out_dir)) == [(1, 1, 4, 2.25, 40)]
     write_rows(f"{tables}/attendance_feed.parquet", "attendance_feed", requests)
     assert rows_of(refresh_event_summary(spark, tables, out_dir)) == [(1, 2, 5, 1.8, 50)]
+
+
+def test_the_summary_table_follows_loads_and_replacements(spark, folder_of):
+    tables = folder_of(
+        person=[person(number) for number in range(1, 6)],
+        activity=[activity(1)],
+        venue=[venue(1)],
+        live_event=[event(1)],
+        attendance=audience(1, [1, 1, 2]),
+        change_feed=feed(change("delete_person", person_id=1)),
+    )
+
+    def refreshed():
+        return rows_of(refresh_event_summary(spark, tables, tables))
+
+    def offer(row):
+        write_rows(f"{tables}/attendance_feed.parquet", "attendance_feed", [row])
+
+    assert refreshed() == [(1, 0, 3, 1.33, 30)]
+    offer(ticket(4, 1, rating=5, seq=1))
+    loads.load_attendance(spark, tables, tables)
+    assert refreshed() == [(1, 1, 4, 2.25, 40)]
+    offer(ticket(5, 1, rating=5, seq=2))
+    assert refreshed() == [(1, 2, 5, 2.8, 50)]
+    loads.load_attendance(spark, tables, tables)
+    assert refreshed() == [(1, 2, 5, 2.8, 50)]
+    cascades.cascade_delete_people(spark, tables, tables)
+    assert refreshed() == [(1, 0, 4, 3.25, 40)]
