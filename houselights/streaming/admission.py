@@ -3,7 +3,8 @@
 Seats and keys never expire, so the accepted rows themselves are the state: a micro-batch is judged
 against the stored table plus all that earlier micro-batches accepted. A rush on one event is thus
 spread over the cluster, where keyed stream state would send it to one task. Arrival decides the
-order between micro-batches, and `seq` within one.
+order between micro-batches, and `seq` within one. A batch reads only rows with its own ids, and
+the seats sold are kept as counts, so earlier tickets are never counted again.
 """
 
 from __future__ import annotations
@@ -16,22 +17,23 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from houselights.operators.admission import judge
-from houselights.operators.joins import lookup, union_all
+from houselights.operators.joins import union_all
 from houselights.operators.rules import with_verdict
 from houselights.plans.loads import rejected_rows
-from houselights.schema import TABLES, TODAY
+from houselights.schema import FEED_SCHEMAS, TABLES, TODAY
 from houselights.sources.feeds import feed_of, rows_for
 from houselights.sources.scratch import materialize, scratch_path
-from houselights.sources.snapshots import Snapshot
 from houselights.sources.tables import Source, Tables, read_tables, with_tables
 from houselights.streaming.inbox import backfill, read_inbox, split_by_seq
-from houselights.streaming.sinks import read_log, start_snapshot_sink, write_logs
+from houselights.streaming.ledger import Ledger, Log, narrowing
+from houselights.streaming.sinks import start_snapshot_sink
 
-# For the two link tables: the tables that an offered row consults, and under which of its ids.
-_CONSULTED_BY = {
-    "attendance": {"person": "person_id", "live_event": "event_id", "attendance": "event_id"},
-    "booking": {"artist": "person_id"},
-}
+_SEATS = Log(
+    "seats",
+    "event_id bigint, attendees bigint",
+    ("event_id",),
+    lambda seats: seats.groupBy("event_id").agg(F.sum("attendees").alias("attendees")),
+)
 
 
 def start_admission(
@@ -48,15 +50,14 @@ def start_admission(
     The source's table and the `accepted` log together are the table, so the same feed must not
     also be loaded into the source.
     """
-    spec = TABLES[table]
+    spec, (accepted_log, rejected_log) = TABLES[table], _logs(table)
 
-    def admit(offered: DataFrame, snapshot: Snapshot) -> None:
-        stored = read_tables(spark, source)
-        so_far = stored[table].unionByName(read_log(spark, out_dir, "accepted", spec.schema))
-        tables = _narrowed(with_tables(stored, {table: so_far}), table, offered)
+    def admit(offered: DataFrame, ledger: Ledger) -> dict[Log, DataFrame]:
+        tables = _state(read_tables(spark, source), ledger, table, offered)
         verdicts = materialize(judge(tables, table, offered, today))
         accepted = spec.conform(verdicts.where("accepted"), "seq")
-        write_logs(snapshot, accepted=accepted, rejected=rejected_rows(verdicts))
+        seats = {_SEATS: _count_seats(accepted)} if table == "attendance" else {}
+        return {accepted_log: accepted, rejected_log: rejected_rows(verdicts), **seats}
 
     arrivals = rows_for(read_inbox(spark, inbox, feed_of(table)), table)
     first_deliveries = arrivals.select("seq", *spec.columns).dropDuplicates(["seq"])
@@ -65,11 +66,10 @@ def start_admission(
 
 def read_verdicts(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     """The `seq`, primary key and verdict of every row that an admission stream has judged."""
-    spec = TABLES[table]
-    key = StructType([spec.schema[name] for name in spec.primary_key])
-    schema = key.add("seq", "long").add("rule", "string")
-    rows = union_all(read_log(spark, out_dir, log, schema) for log in ("accepted", "rejected"))
-    return with_verdict(rows, F.col("rule"), "seq", *spec.primary_key)
+    ledger, key = Ledger(spark, out_dir), ["seq", *TABLES[table].primary_key]
+    accepted, rejected = map(ledger.read, _logs(table))
+    rows = union_all([accepted.select(*key), rejected.select(*key, "rule")])
+    return with_verdict(rows, F.col("rule"), *key)
 
 
 def stream_admission(
@@ -84,13 +84,37 @@ def stream_booking_admission(spark: SparkSession, source: Source, deliveries: in
     return _admit_recorded(spark, source, "booking", TODAY, deliveries)
 
 
-def _narrowed(tables: Tables, table: str, offered: DataFrame) -> Tables:
-    """Leave out stored rows that cannot matter, so a small micro-batch shuffles few of them."""
-    relevant = {
-        name: lookup(tables[name], offered.select(column).distinct(), column, "left_semi")
-        for name, column in _CONSULTED_BY.get(table, {}).items()
-    }
-    return with_tables(tables, relevant)
+def _logs(table: str) -> tuple[Log, Log]:
+    """The logs of a table's accepted rows, in its own types, and rejected rows, as sent."""
+    spec, feed = TABLES[table], StructType.fromDDL(FEED_SCHEMAS[feed_of(table)])
+    as_sent = StructType([feed[name] for name in ["seq", *spec.columns]])
+    return (
+        Log("accepted", StructType([feed["seq"], *spec.schema]), tuple(sorted(spec.primary_key))),
+        Log("rejected", as_sent.add("rule", "string"), ("seq",)),
+    )
+
+
+def _state(stored: Tables, ledger: Ledger, table: str, offered: DataFrame) -> Tables:
+    """The tables with what the stream has accepted, less rows that cannot matter to a batch."""
+    so_far = stored[table].unionByName(ledger.read(_logs(table)[0]).drop("seq"))
+    changed = {table: so_far}
+    if table == "booking":
+        of_artists = narrowing(offered, "person_id")
+        changed = {"booking": of_artists(so_far), "artist": of_artists(stored["artist"])}
+    if table == "attendance":
+        of_people, of_events = narrowing(offered, "person_id"), narrowing(offered, "event_id")
+        seats = _count_seats(of_events(stored["attendance"])).union(of_events(ledger.read(_SEATS)))
+        changed = {
+            "attendance": of_people(of_events(so_far)),
+            "person": of_people(stored["person"]),
+            "live_event": of_events(stored["live_event"]),
+            "seats_taken": _SEATS.condense(seats),
+        }
+    return with_tables(stored, changed)
+
+
+def _count_seats(tickets: DataFrame) -> DataFrame:
+    return tickets.groupBy("event_id").agg(F.count("*").alias("attendees"))
 
 
 def _admit_recorded(

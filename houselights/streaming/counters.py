@@ -1,6 +1,7 @@
 """Running totals kept as tables: the audience of each event, and ticket requests per hour.
 
-Neither stream has a watermark, because no row is ever too late to count.
+Neither stream has a watermark, because no row is ever too late to count. A micro-batch writes only
+the rows that it changes.
 """
 
 from __future__ import annotations
@@ -10,21 +11,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from houselights.functions.exact import percentage
+from houselights.operators.ordering import latest_per_key
 from houselights.operators.totals import audience_totals, mean_rating, ticket_revenue
 from houselights.plans.reports import staged_events
-from houselights.sources.scratch import materialize, scratch_path
-from houselights.sources.snapshots import Snapshot
+from houselights.sources.scratch import scratch_path
 from houselights.sources.tables import Source, read_tables
 from houselights.streaming.inbox import backfill, read_inbox, split_by_hash, split_by_seq
-from houselights.streaming.sinks import read_upserted, start_snapshot_sink, upsert_into
+from houselights.streaming.ledger import Ledger, Log
+from houselights.streaming.sinks import start_snapshot_sink
+
+
+def _current_rows(name: str, schema: str, *key: str) -> Log:
+    """A log of versions, of which that with the highest `seq` is current for each key."""
+    return Log(name, f"{schema}, seq bigint", key, lambda rows: latest_per_key(rows, key))
+
+
+def _new_versions(rows: DataFrame, ledger: Ledger) -> DataFrame:
+    return rows.withColumn("seq", F.lit(ledger.version + 1).cast("bigint"))
+
 
 _SUMMARY_SCHEMA = """
     event_id bigint, attendees bigint, avg_rating double, occupancy_pct double,
     revenue decimal(20,2)
 """
-_SUMMARY_SHARDS = 64
 _DEMAND_SCHEMA = "event_id bigint, hour_start timestamp, requests bigint"
-_SECONDS_PER_WEEK = 7 * 24 * 3600
+_SUMMARY = _current_rows("live_summary", _SUMMARY_SCHEMA, "event_id")
+_DEMAND = _current_rows("hourly_demand", _DEMAND_SCHEMA, "event_id", "hour_start")
 
 
 def start_event_summary(
@@ -34,11 +46,8 @@ def start_event_summary(
 
     The stream holds exact totals per event; only those that changed are joined to their event.
     """
-    # Events that are on sale together tend to have nearby ids, and so share one of these shards.
-    shard = F.pmod(F.shiftright("event_id", 16), F.lit(_SUMMARY_SHARDS))
-    upsert = upsert_into("live_summary", ["event_id"], shard)
 
-    def write(totals: DataFrame, snapshot: Snapshot) -> None:
+    def write(totals: DataFrame, ledger: Ledger) -> dict[Log, DataFrame]:
         changed = totals.join(staged_events(read_tables(spark, source)), "event_id").select(
             "event_id",
             "attendees",
@@ -46,7 +55,7 @@ def start_event_summary(
             percentage("attendees", "capacity").alias("occupancy_pct"),
             ticket_revenue(),
         )
-        upsert(materialize(changed), snapshot)
+        return {_SUMMARY: _new_versions(changed, ledger)}
 
     totals = audience_totals(read_inbox(spark, inbox, "attendance"))
     return start_snapshot_sink(totals, out_dir, write, interval)
@@ -54,7 +63,7 @@ def start_event_summary(
 
 def read_live_summary(spark: SparkSession, out_dir: str) -> DataFrame:
     """The table that `start_event_summary` keeps."""
-    return read_upserted(spark, out_dir, "live_summary", _SUMMARY_SCHEMA)
+    return Ledger(spark, out_dir).read(_SUMMARY).drop("seq")
 
 
 def stream_event_summary(spark: SparkSession, source: Source, deliveries: int = 3) -> DataFrame:
@@ -80,14 +89,14 @@ def start_hourly_demand(
         .groupBy("event_id", F.window("sent_at", "1 hour")["start"].alias("hour_start"))
         .agg(F.count("*").alias("requests"))
     )
-    week = F.floor(F.unix_seconds("hour_start") / _SECONDS_PER_WEEK)
-    write = upsert_into("hourly_demand", ["event_id", "hour_start"], shard=week)
-    return start_snapshot_sink(counts, out_dir, write, interval)
+    return start_snapshot_sink(
+        counts, out_dir, lambda changed, ledger: {_DEMAND: _new_versions(changed, ledger)}, interval
+    )
 
 
 def read_hourly_demand(spark: SparkSession, out_dir: str) -> DataFrame:
     """The table that `start_hourly_demand` keeps."""
-    return read_upserted(spark, out_dir, "hourly_demand", _DEMAND_SCHEMA)
+    return Ledger(spark, out_dir).read(_DEMAND).drop("seq")
 
 
 def stream_hourly_demand(spark: SparkSession, source: Source, deliveries: int = 3) -> DataFrame:

@@ -13,13 +13,20 @@ from pyspark.sql.streaming import StreamingQuery
 from houselights.operators.joins import lookup, union_all
 from houselights.schema.feeds import DELETE_KINDS
 from houselights.sources.scratch import scratch_path
-from houselights.sources.snapshots import Snapshot
 from houselights.sources.tables import Source, read_tables
 from houselights.streaming.inbox import backfill, read_inbox, split_by_seq
-from houselights.streaming.sinks import read_log, start_snapshot_sink, write_logs
+from houselights.streaming.ledger import Ledger, Log, narrowing
+from houselights.streaming.sinks import start_snapshot_sink
 
 _REQUEST = "seq bigint, person_id bigint, event_id bigint"
-_CANCELLATION = "seq bigint, event_id bigint"
+_WAITING = Log("waiting", _REQUEST, ("event_id",))
+_NOTICES = Log("notices", _REQUEST, ("seq",))
+_CANCELLATIONS = Log(
+    "cancellations",
+    "event_id bigint, cancel_seq bigint",
+    ("event_id",),
+    lambda rows: rows.groupBy("event_id").agg(F.min("cancel_seq").alias("cancel_seq")),
+)
 
 
 def start_cancellation_notices(
@@ -40,9 +47,8 @@ def start_cancellation_notices(
 
 def read_notices(spark: SparkSession, out_dir: str) -> DataFrame:
     """The notices so far, each with its event's earliest cancellation and which came first."""
-    cancellations = read_log(spark, out_dir, "cancellations", _CANCELLATION)
-    earliest = cancellations.groupBy("event_id").agg(F.min("seq").alias("cancel_seq"))
-    notices = lookup(read_log(spark, out_dir, "notices", _REQUEST), earliest, "event_id", "inner")
+    ledger = Ledger(spark, out_dir)
+    notices = lookup(ledger.read(_NOTICES), ledger.read(_CANCELLATIONS), "event_id", "inner")
     return notices.withColumn("after_cancel", F.col("seq") > F.col("cancel_seq"))
 
 
@@ -60,16 +66,20 @@ def stream_cancellation_notices(
     return read_notices(spark, out_dir)
 
 
-def _match(arrivals: DataFrame, snapshot: Snapshot) -> None:
-    """Notify new requests for any cancelled event, and old requests for newly cancelled ones."""
-    spark, out_dir = snapshot.spark, snapshot.folder
+def _match(arrivals: DataFrame, ledger: Ledger) -> dict[Log, DataFrame]:
+    """Notify new requests for any cancelled event, and waiting ones for newly cancelled events.
+
+    Only the batch's own events are looked up, and without a new cancellation no request is read.
+    """
     requests = arrivals.where(F.col("person_id").isNotNull())
-    cancellations = arrivals.where(F.col("person_id").isNull()).drop("person_id")
-    known = read_log(spark, out_dir, "cancellations", _CANCELLATION)
-    fresh = cancellations.select("event_id").subtract(known.select("event_id"))
-    cancelled = known.union(cancellations).select("event_id").distinct()
-    waiting = read_log(spark, out_dir, "requests", _REQUEST)
-    notices = lookup(requests, cancelled, "event_id", "left_semi").union(
-        lookup(waiting, fresh, "event_id", "left_semi")
-    )
-    write_logs(snapshot, requests=requests, cancellations=cancellations, notices=notices)
+    cancellations = arrivals.where(F.col("person_id").isNull())
+    cancellations = cancellations.select("event_id", F.col("seq").alias("cancel_seq"))
+    known = narrowing(arrivals, "event_id")(ledger.read(_CANCELLATIONS)).select("event_id")
+    fresh = cancellations.select("event_id").subtract(known)
+    cancelled = known.union(fresh)
+    overtaken = narrowing(fresh, "event_id")(ledger.read(_WAITING))
+    return {
+        _CANCELLATIONS: cancellations,
+        _WAITING: lookup(requests, cancelled, "event_id", "left_anti"),
+        _NOTICES: lookup(requests, cancelled, "event_id", "left_semi").union(overtaken),
+    }

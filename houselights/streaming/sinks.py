@@ -2,38 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from houselights.sources.folders import Folder
 from houselights.sources.scratch import scratch_path, scratch_scope, write_and_scan
-from houselights.sources.snapshots import Snapshot, committed_snapshots, new_snapshot
-from houselights.sources.tables import addition_to
+from houselights.streaming.ledger import Ledger, Log
 
-BatchWriter = Callable[[DataFrame, Snapshot], None]
+BatchHandler = Callable[[DataFrame, Ledger], Mapping[Log, DataFrame]]
 
 
 def start_snapshot_sink(
-    stream: DataFrame, out_dir: str, write: BatchWriter, interval: str | None = None
+    stream: DataFrame, out_dir: str, handle: BatchHandler, interval: str | None = None
 ) -> StreamingQuery:
-    """Pass the new or changed rows of each micro-batch to `write`, with a snapshot to fill.
+    """Pass the new or changed rows of each micro-batch to `handle`, and log what it returns.
 
     A batch that Spark replays after a stop is skipped if its snapshot was committed, and written
     afresh if not. Without an `interval`, such as "1 minute", the query stops once it has caught up.
     """
     spark = stream.sparkSession
+    ledger = Ledger(spark, out_dir)
 
     def write_once(rows: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
             # Even a skipped batch is computed, exactly once, so that the stream's state commits.
             # It is read back in the caller's session, where adaptive execution is on.
             rows = write_and_scan(spark, rows, scratch_path(spark, "batch"))
-            if all(done.version != batch_id for done in committed_snapshots(spark, out_dir)):
-                with new_snapshot(spark, out_dir, batch_id) as snapshot:
-                    write(rows, snapshot)
+            if batch_id > ledger.version:
+                ledger.commit(batch_id, handle(rows, ledger))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
@@ -43,52 +40,3 @@ def start_snapshot_sink(
         .trigger(**trigger)
         .start()
     )
-
-
-def upsert_into(table: str, key: Sequence[str], shard: Column) -> BatchWriter:
-    """A writer that keeps `table` at one current row per key.
-
-    The table is stored by `shard`, an integer with few values that follows from the key, and a
-    micro-batch rewrites only the shards that it touches.
-    """
-
-    def write(changed: DataFrame, snapshot: Snapshot) -> None:
-        spark = snapshot.spark
-        stored = _shard_paths(spark, snapshot.folder, table)
-        if stored:
-            touched = {number for (number,) in changed.select(shard).distinct().collect()}
-            paths = [path for number, path in stored.items() if number in touched]
-            current = spark.read.schema(changed.schema).parquet(*paths)
-            changed = changed.unionByName(current.join(changed, list(key), "left_anti"))
-        by_shard = changed.withColumn("shard", shard).hint("rebalance", "shard")
-        by_shard.write.partitionBy("shard").parquet(f"{snapshot.path}/{table}")
-
-    return write
-
-
-def read_upserted(spark: SparkSession, out_dir: str, table: str, schema: str) -> DataFrame:
-    """The current rows of a table that `upsert_into` keeps."""
-    return spark.read.schema(schema).parquet(*_shard_paths(spark, out_dir, table).values())
-
-
-def write_logs(snapshot: Snapshot, **logs: DataFrame) -> None:
-    """Add a micro-batch's rows to the tables named by the keywords."""
-    snapshot.write_all({addition_to(table): rows for table, rows in logs.items()})
-
-
-def read_log(spark: SparkSession, out_dir: str, table: str, schema: StructType | str) -> DataFrame:
-    """The rows that all committed micro-batches have added to a table."""
-    paths = [done.table_path(addition_to(table)) for done in committed_snapshots(spark, out_dir)]
-    rows = spark.read.schema(schema).parquet(*paths)
-    # The limit tells the optimizer that a new log is empty, so joins with it cost nothing.
-    return rows if paths else rows.limit(0)
-
-
-def _shard_paths(spark: SparkSession, out_dir: str, table: str) -> dict[int, str]:
-    """The folder of each shard in the last snapshot that wrote it."""
-    return {
-        int(name.removeprefix("shard=")): f"{snapshot.path}/{table}/{name}"
-        for snapshot in committed_snapshots(spark, out_dir)
-        for name in Folder(spark, f"{snapshot.path}/{table}").names()
-        if name.startswith("shard=")
-    }

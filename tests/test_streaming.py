@@ -3,13 +3,15 @@
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from houselights.sources.folders import Folder
 from houselights.sources.snapshots import committed_snapshots
 from houselights.sources.tables import read_tables, replaced_paths
-from houselights.streaming import admission, counters, notices
+from houselights.streaming import admission, counters, ledger, notices
+from houselights.streaming.ledger import Ledger, Log, narrowing
 from tests.builders import (
     activity,
     audience,
@@ -147,3 +149,27 @@ def test_each_request_gets_one_notice_whichever_side_comes_first(spark, inbox, o
         notices.start_cancellation_notices(spark, *inboxes, out_dir).awaitTermination()
     expected = [(1, 1, 1, 5, False), (6, 2, 1, 5, True), (9, 3, 1, 5, True)]
     assert_rows(notices.read_notices(spark, out_dir), expected)
+
+
+def test_the_fiftieth_batch_lists_and_writes_as_much_as_the_fifth(spark, out_dir, monkeypatch):
+    log, book, parts = Log("numbers", "id bigint", ("id",)), Ledger(spark, out_dir), []
+    with monkeypatch.context() as without_listing:
+        without_listing.delattr(Folder, "names")
+        without_listing.delattr(Folder, "last_name")
+        for version in range(66):
+            book.commit(version, {log: spark.range(version, version + 1, 1, 1)})
+            parts.append(len(book.read(log).inputFiles()))
+    written = [
+        sum(pq.read_metadata(file).num_rows for file in Path(snapshot.path).glob("*/part-*"))
+        for snapshot in committed_snapshots(spark, out_dir)
+    ]
+    assert written[49] == written[4] == 1 and sum(written) < 3 * 66
+    assert max(parts) <= 14 and parts[63] == 1
+    assert_rows(Ledger(spark, out_dir).read(log), [(number,) for number in range(66)])
+
+
+@pytest.mark.parametrize("max_keys", [1, 10])
+def test_a_batch_narrows_a_table_by_filter_or_by_join(spark, monkeypatch, max_keys):
+    monkeypatch.setattr(ledger, "MAX_FILTER_KEYS", max_keys)
+    batch = spark.sql("VALUES (2), (NULL), (-4), (2), (99) AS batch(id)")
+    assert_rows(narrowing(batch, "id")(spark.range(-5, 5)), [(2,), (-4,)])
