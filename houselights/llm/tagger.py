@@ -16,16 +16,17 @@ from houselights.llm.text import Words
 
 # Features are hashed into 2 ** FEATURE_BITS weights, which fixes the size of a model at 4 MB.
 FEATURE_BITS = 20
+STEM_BYTES = 6
 _MAX_LOG_ODDS = 30.0
 
 
 def word_features(words: Words) -> np.ndarray:
-    """The weight slots of each word, one row per feature: the word twice, its start and its end.
+    """The weight slots of each word, one row per feature: the word twice, its stem and its end.
 
     A word has two slots so that sharing one with another word does not make it that word's twin.
     """
-    hashes = words.hashes().values
-    features = [hashes, hashes * GOLDEN, mix(words.prefixes(6) + 1), mix(words.suffixes(4) + 2)]
+    hashes, stems = words.hashes().values, words.prefixes(STEM_BYTES)
+    features = [hashes, hashes * GOLDEN, mix(stems + 1), mix(words.suffixes(4) + 2)]
     return np.stack([(feature >> (64 - FEATURE_BITS)).astype(np.int32) for feature in features])
 
 

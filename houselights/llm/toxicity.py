@@ -1,8 +1,8 @@
 """Find toxic spans with a conditional random field, and score documents from its marginals.
 
 The field learns from labelled words. People label whole documents, so the word labels are derived
-first: a word is toxic if it is found mainly in toxic documents, too often for chance, and is among
-the most telling words of several. Scoring is one pass over the corpus, without a shuffle.
+first: a word or a stem is toxic if it is found mainly in toxic documents, too often for chance, and
+is among the most telling of several. Scoring is one pass over the corpus, without a shuffle.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from houselights.llm.corpus import broadcast_with_code, text_or_empty, unused_name
 from houselights.llm.ragged import Ragged, bounds_of
-from houselights.llm.tagger import Tagger, fit_tagger, word_features
+from houselights.llm.tagger import STEM_BYTES, Tagger, fit_tagger, word_features
 from houselights.llm.text import Words, slices, struct_of, text_udf
 from houselights.llm.training import fit_calibration, labelled_sample, sigmoid
 from houselights.sources.scratch import materialize, scratch_scope
@@ -26,7 +26,7 @@ from houselights.sources.scratch import materialize, scratch_scope
 # share against chance, and being one of the few most telling words in some toxic documents.
 MIN_PRECISION = 0.6
 MIN_LOG_RATIO = 6.0
-TELLING_WORDS = 3
+TELLING_WORDS = 8
 MIN_VOTES = 2
 
 _BATCH_BYTES = 1 << 17
@@ -87,16 +87,17 @@ def fit_to_texts(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     if not toxic.any():
         return ToxicityModel(fit_tagger([]), np.array([0, 0, -np.inf]))
     parts = slices(texts, _BATCH_BYTES)
-    features, hashes = [], []
+    features, hashes, stems = [], [], []
     for part in parts:
         words = Words.without_punctuation(texts[part])
         features.append(word_features(words))
         hashes.append(words.hashes())
-    lexicon = _toxic_words(hashes, toxic)
-    tags = [
-        Ragged(np.isin(words.values, lexicon) & words.spread(toxic[part]), words.bounds)
-        for words, part in zip(hashes, parts)
-    ]
+        stems.append(Ragged(words.prefixes(STEM_BYTES), words.starts.bounds))
+    toxic_words, toxic_stems = _toxic_words(hashes, toxic), _toxic_words(stems, toxic)
+    tags = []
+    for whole, stem, part in zip(hashes, stems, parts):
+        listed = np.isin(whole.values, toxic_words) | np.isin(stem.values, toxic_stems)
+        tags.append(Ragged(listed & whole.spread(toxic[part]), whole.bounds))
     tagger = fit_tagger(list(zip(features, tags)))
     summaries = [_summary(tagger.marginals(Words.without_punctuation(texts[p]))) for p in parts]
     return ToxicityModel(tagger, fit_calibration(np.vstack(summaries), toxic, penalty=0.3))
