@@ -4,7 +4,7 @@ Nothing here walks through the log. A write's verdict depends only on earlier ve
 one set of verdicts agrees with itself, and it is the sequential one. The modules guess verdicts,
 judge all writes at once against the history that the guess implies, and repeat until none
 changes. The passes needed follow the longest chain of writes that overturn each other, not the
-length of the log.
+length of the log; a chain of id changes is followed by pointer doubling.
 
 Ids change and are used again, so rows are followed by a `uid` that they keep for life. A cascade
 is not carried out, either: a row just stops counting at `until`, the `seq` that deletes it or one
