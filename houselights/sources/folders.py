@@ -31,8 +31,8 @@ class Folder:
         """The last of `names`, without bringing the others into Python."""
         if not self._files.exists(self._hadoop_path):
             return None
-        entries = self._files.listStatus(self._hadoop_path)
-        getattr(self.spark._jvm, "java.util.Arrays").sort(entries)
+        # The matches of a pattern come sorted, which a plain listing does not promise.
+        entries = self._files.globStatus((self / "*")._hadoop_path)
         return entries[len(entries) - 1].getPath().getName() if len(entries) else None
 
     def stamp(self) -> str:
