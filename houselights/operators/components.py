@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from houselights.operators.joins import lookup
 from houselights.sources.scratch import frees_scratch, materialize
 
+# Looking this far for a leader lets one pass finish any small component.
+HOPS = 3
+
 
 def linked_groups(memberships: DataFrame, node: str, link: str) -> DataFrame:
     """Group the nodes that share a `link` value, directly or through a chain of any length.
@@ -31,7 +34,7 @@ def linked_groups(memberships: DataFrame, node: str, link: str) -> DataFrame:
 def component_labels(edges: DataFrame) -> DataFrame:
     """Each `node` that the edges `a`–`b` tie to another, with one node of its component as `label`.
 
-    A pass merges every node into a neighbour, which removes a constant share of the nodes
+    A pass merges every node into one nearby, which removes a constant share of the nodes
     whatever the shape of the graph, so the number of passes is logarithmic even for one long path.
     """
     merges = []
@@ -57,11 +60,11 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours."""
-    a_first = F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b")
-    ends = edges.select(
-        F.explode(F.array("a", "b")).alias("node"),
-        F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("leader"),
-    )
-    lowest = F.min_by("leader", F.xxhash64(F.lit(seed), "leader"))
-    return ends.groupBy("node").agg(lowest.alias("leader"))
+    """For each node, the one with the lowest hash within `HOPS` edges of it."""
+    ends = F.explode(F.array("a", "b")).alias("node")
+    lowest = F.min_by("leader", F.xxhash64(F.lit(seed), "leader")).alias("leader")
+    offers = edges.select("a", "b", ends).withColumnRenamed("node", "leader")
+    for _ in range(HOPS):
+        leaders = offers.select(ends, "leader").groupBy("node").agg(lowest)
+        offers = lookup(edges.select("a", "b", ends), leaders, "node", "inner").drop("node")
+    return leaders

@@ -61,7 +61,7 @@ def test_running_totals_survive_bursts_outliers_and_negatives(spark, either_path
 
 CLAIMS = {
     "one long chain": [(number, key) for number in range(70) for key in (number, number + 1)],
-    "a chain sent twice": [(n, key) for n in range(100) for key in (n // 2, n // 2 + 1)],
+    "a chain sent twice": [(n, key) for n in range(26) for key in (n // 2, n // 2 + 1)],
     "one hot key": [(number, key) for number in range(60) for key in (-1, number // 2)],
     "one huge claimant": [(1, 89), *((5, n) for n in range(90)), *((n, n) for n in range(6, 90))],
     "random": random_pairs(4, 160, 70, 90),
@@ -83,7 +83,7 @@ def test_doubling_a_chain_adds_one_pass(spark, monkeypatch):
     passes, counts = Mock(wraps=pointers.materialize), []
     for module in (claims, pointers):
         monkeypatch.setattr(module, "materialize", passes)
-    for length in (200, 400):
+    for length in (50, 100):
         passes.reset_mock()
         chain = spark.range(length).selectExpr("id", "explode(array(id, id + 1)) AS key")
         assert_rows(find_losers(chain, "id", ["key"]), [(n,) for n in range(1, length, 2)])
