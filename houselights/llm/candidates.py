@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from houselights.llm.corpus import shuffle_partitions
+from houselights.llm.corpus import dealt_by, shuffle_partitions
 from houselights.llm.parity import Similarity
 from houselights.llm.ragged import Ragged, mix, run_bounds
 from houselights.llm.text import slices, struct_of, text_udf
@@ -29,7 +29,7 @@ from houselights.sources.scratch import frees_scratch, materialize
 
 # About this many keys are searched for repeats at a time, at 60 bytes of memory each.
 KEYS_PER_SHARD = 1 << 20
-_PACKED_AT_ONCE = 1 << 23
+_PACKED_AT_ONCE = 1 << 22
 _SIDES = (0, 1)
 
 
@@ -86,13 +86,15 @@ def _recurring_keys(texts: DataFrame, similarity: Similarity, per_side: int) ->
     A key is cut to the number of its shard and 32 more bits. The shards grow in number with the
     corpus, so about one key in 4,000 recurs by accident, which costs time and loses nothing.
     """
-    schema = "route bigint, shard bigint, rows binary, codes binary"
-    parcels = texts.mapInArrow(partial(_pack, similarity, per_side), schema)
-    found = parcels.groupBy("route").applyInArrow(
-        _find_recurring, "row bigint, side int, keys array<bigint>"
-    )
-    keys = F.array_distinct(F.flatten(F.collect_list("keys")))
-    return found.repartition("row", "side").groupBy("row", "side").agg(keys.alias("keys"))
+
+    def find_recurring(parcels: pa.Table) -> pa.Table:
+        return _find_recurring(parcels, 2 * per_side)
+
+    schema = "route int, shard bigint, rows binary, codes binary"
+    sent = texts.mapInArrow(partial(_pack, similarity, per_side), schema)
+    schema = "home int, rows binary, keys binary"
+    found = dealt_by(sent, "route").applyInArrow(find_recurring, schema)
+    return dealt_by(found, "home").applyInArrow(_unpack, "row bigint, side int, keys array<bigint>")
 
 
 def _pack(
@@ -131,27 +133,44 @@ def _keys_of(
 
 
 def _parcels(rows: np.ndarray, keys: np.ndarray, n_shards: int, salt: int) -> pa.RecordBatch:
-    by_shard = np.sort(keys >> 32 << 32 | np.arange(len(keys)))
-    order, shards = by_shard & 0xFFFFFFFF, by_shard >> 32
-    bounds = run_bounds(shards)
+    order, shards, bounds = _sort_into_groups(keys >> 32)
     return pa.record_batch(
         {
-            "route": (shards[bounds[:-1]] + salt) % n_shards,
-            "shard": shards[bounds[:-1]],
+            "route": ((shards + salt) % n_shards).astype(np.int32),
+            "shard": shards,
             "rows": Ragged(rows[order], bounds).to_binary(),
             "codes": Ragged(keys.astype(np.uint32)[order], bounds).to_binary(),
         }
     )
 
 
-def _find_recurring(parcels: pa.Table) -> pa.Table:
+def _find_recurring(parcels: pa.Table, n_homes: int) -> pa.Table:
+    """Send the keys that occur twice back to their rows, in one parcel for each group of rows."""
     rows = Ragged.of_bytes(parcels["rows"].combine_chunks()).values.view(np.int64)
     codes = Ragged.of_bytes(parcels["codes"].combine_chunks())
     keys = np.repeat(parcels["shard"].to_numpy() << 32, codes.sizes // 4)
     keys |= codes.values.view(np.uint32)
     recurs = pd.Index(keys).duplicated(keep=False)
     rows, keys = rows[recurs], keys[recurs]
-    sides = (keys >> 32 & 1).astype(np.int32)
-    bounds = run_bounds(rows, sides)
-    columns = [rows[bounds[:-1]], sides[bounds[:-1]], Ragged(keys, bounds).to_hashes()]
-    return pa.table(columns, ["row", "side", "keys"])
+    homes = mix(rows.view(np.uint64)) % np.uint64(n_homes)
+    order, homes, bounds = _sort_into_groups(homes.view(np.int64))
+    packed = [Ragged(column[order], bounds).to_binary() for column in (rows, keys)]
+    return pa.table([homes.astype(np.int32), *packed], ["home", "rows", "keys"])
+
+
+def _unpack(parcels: pa.Table) -> pa.Table:
+    rows, keys = (
+        Ragged.of_bytes(parcels[name].combine_chunks()).values.view(np.int64)
+        for name in ("rows", "keys")
+    )
+    numbers, rows = pd.factorize(rows)
+    order, holders, bounds = _sort_into_groups(2 * numbers + (keys >> 32 & 1))
+    keys = Ragged(keys[order], bounds).distinct().to_hashes()
+    return pa.table({"row": rows[holders // 2], "side": holders.astype(np.int32) % 2, "keys": keys})
+
+
+def _sort_into_groups(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A stable order by small non-negative numbers, the distinct ones, and their bounds in it."""
+    tagged = np.sort(numbers << 32 | np.arange(len(numbers)))
+    bounds = run_bounds(tagged >> 32)
+    return tagged & 0xFFFFFFFF, tagged[bounds[:-1]] >> 32, bounds

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from houselights.operators.joins import lookup
@@ -110,6 +110,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def dealt_by(rows: DataFrame, shard: str) -> GroupedData:
+    """Group rows by an int column of shard numbers, which go to the tasks in turn, not by hash."""
+    return rows.repartitionById(shuffle_partitions(rows), shard).groupBy(shard)
+
+
 def with_offsets(
     rows: DataFrame,
     group: Sequence[str],
