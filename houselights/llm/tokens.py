@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import codecs
 import json
-import os
+import re
+import struct
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,14 @@ from houselights.llm.ragged import Ragged
 # A worker remembers the ids of up to twice this many words, at about 170 bytes each.
 CACHED_WORDS = 300_000
 _LONGEST_CACHED = 64
-_WORDS_PER_CALL = 2048
+
+# A word of Latin or Cyrillic letters, which the byte-level pattern leaves in one piece.
+_ONE_PIECE = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+")
+# Byte-level models spell a printable byte as itself, and the others in turn from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_ALPHABET = "".join(
+    chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
+)
 
 
 class Encoder:
@@ -27,52 +36,55 @@ class Encoder:
     def __init__(self, definition: str):
         self._definition = definition
         self._by_word = _keeps_words_apart(json.loads(definition))
-        self._tokenizer = None
+        self._tokenizer = self._model = None
         self._recent: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
+        if self._tokenizer is None:
+            self._load()
         data = Ragged.of_bytes(texts)
         cuts = np.zeros(len(data.values) + 1, bool)
         if self._by_word:
-            cuts[1:-2] = _safe_cuts(data.values)
+            cuts[2:-2] = _safe_cuts(data.values)
+            # What follows the last byte of a text is another text, which must not decide a cut.
+            cuts[data.bounds - 1] = False
         cuts[data.bounds] = True
         words = Ragged(data.values, np.flatnonzero(cuts))
         coded = words.to_binary().view(pa.string()).dictionary_encode()
-        ids = Ragged.of_bytes(self._look_up(coded.dictionary.to_pylist()).take(coded.indices))
+        by_word = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False))
+        ids = Ragged.of_bytes(by_word.take(coded.indices))
         ends = ids.bounds[np.searchsorted(words.bounds, data.bounds)]
         return Ragged(ids.values.view("<u4"), ends // 4)
 
-    def _look_up(self, words: list[str]) -> pa.Array:
+    def _look_up(self, words: np.ndarray) -> pa.Array:
         if len(self._recent) > CACHED_WORDS:
             self._older, self._recent = self._recent, {}
         recent, older = self._recent, self._older
         found = list(map(recent.get, words))
-        lacking = [place for place, ids in enumerate(found) if ids is None]
-        unknown = [words[place] for place in lacking if words[place] not in older]
-        fresh = dict(zip(unknown, self._tokenize(unknown)))
-        for place in lacking:
+        for place in [place for place, ids in enumerate(found) if ids is None]:
             word = words[place]
-            found[place] = fresh[word] if word in fresh else older[word]
+            found[place] = ids = older.get(word) or self._tokenize(word)
             if len(word) <= _LONGEST_CACHED:
-                recent[word] = found[place]
+                recent[word] = ids
         return pa.array(found, pa.large_binary())
 
-    def _tokenize(self, words: list[str]) -> list[bytes]:
-        if self._tokenizer is None:
-            # Spark already runs one task on each core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.encode_special_tokens = True
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        encode = self._tokenizer.encode_batch_fast
-        return [
-            np.array(encoding.ids, "<u4").tobytes()
-            for first in range(0, len(words), _WORDS_PER_CALL)
-            for encoding in encode(words[first : first + _WORDS_PER_CALL], add_special_tokens=False)
-        ]
+    def _tokenize(self, word: str) -> bytes:
+        if self._by_word and _ONE_PIECE.fullmatch(word):
+            # With nothing to split, the model can take the word directly, which is much faster.
+            spelled, _ = codecs.charmap_decode(word.encode(), "strict", _BYTE_ALPHABET)
+            ids = [token.id for token in self._model.tokenize(spelled)]
+        else:
+            ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _load(self) -> None:
+        self._tokenizer = Tokenizer.from_str(self._definition)
+        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
 
 
 def _keeps_words_apart(settings: dict) -> bool:
@@ -89,12 +101,14 @@ def _keeps_words_apart(settings: dict) -> bool:
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """For each byte but the first and last, whether a cut before it leaves all tokens the same.
+    """For each byte but the first two and the last, whether a cut before it changes no token.
 
-    The byte-level pattern ends a piece where a run of letters ends. It also starts one at a space
-    that has a visible character on either side. Only ASCII is trusted to be one or the other.
+    The byte-level pattern ends a piece where a run of letters ends, starts one at a space that has
+    a visible character on either side, and makes one of a line break between two such characters.
+    Only ASCII is trusted to be a letter or not, or to be visible.
     """
     folded = data | 0x20
     letter, visible = (folded >= ord("a")) & (folded <= ord("z")), (data > 0x20) & (data < 0x7F)
-    ends_letters = letter[:-2] & ~letter[1:-1] & (data[1:-1] < 0x80)
-    return ends_letters | ((data[1:-1] == 0x20) & (visible[:-2] | visible[2:]))
+    ends_letters = letter[1:-2] & ~letter[2:-1] & (data[2:-1] < 0x80)
+    at_space = (data[2:-1] == ord(" ")) & (visible[1:-2] | visible[3:])
+    return ends_letters | at_space | (visible[:-3] & (data[1:-2] == ord("\n")) & visible[2:-1])

@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -46,6 +46,7 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(monkeypatch, name
     encoder = tokens.Encoder(file.read_text(encoding="utf-8"))
 
     @settings(deadline=None, max_examples=300)
+    @example(["a\u00a0 ", "b.\n\nc.\nd", "", "Ёж ɏÀ×"])
     @given(st.lists(st.lists(st.sampled_from(PARTS), max_size=25).map("".join), max_size=6))
     def agrees(texts):
         found = encoder.encode(pa.array(texts, pa.string()))
