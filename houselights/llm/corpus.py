@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from houselights.operators.joins import lookup
 from houselights.sources.scratch import materialize
 
-_CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAN_SETTINGS = {
+    # Free a step's shuffle files once it has written its table, not at some later collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over, outside the heap, on its way to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def text_or_empty(column: str = "text") -> Column:
@@ -86,14 +91,17 @@ def unsorted(details: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Free each step's shuffle files once it has written its table, not at a later collection."""
-    before = spark.conf.get(_CLEAN_SHUFFLES)
-    spark.conf.set(_CLEAN_SHUFFLES, True)
+def lean_settings(spark: SparkSession) -> Iterator[None]:
+    """Run the steps of the block with less disk and memory, and then restore the settings."""
+    found = {name: spark.conf.get(name) for name in _LEAN_SETTINGS}
+    replaced = {name: value for name, value in found.items() if value != _LEAN_SETTINGS[name]}
+    for name in replaced:
+        spark.conf.set(name, _LEAN_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.set(_CLEAN_SHUFFLES, before)
+        for name, value in replaced.items():
+            spark.conf.set(name, value)
 
 
 def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:

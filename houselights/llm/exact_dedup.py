@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from houselights.llm.corpus import Corpus, releasing_shuffles, text_or_empty
+from houselights.llm.corpus import Corpus, lean_settings, text_or_empty
 from houselights.llm.radix_trie import RadixTrie
 from houselights.llm.text import SLICE_BYTES, WHITE_SPACE, slices, text_udf
 from houselights.operators.joins import lookup, union_all
@@ -86,7 +86,7 @@ def _owners(corpus: Corpus, trie_bytes: int) -> DataFrame:
     combined = rows.toDF(*_ENTRIES.names[:4]).mapInArrow(
         partial(_combine, trie_bytes), from_arrow_schema(_ENTRIES)
     )
-    with releasing_shuffles(rows.sparkSession):
+    with lean_settings(rows.sparkSession):
         return _settle_all(combined, trie_bytes)
 
 

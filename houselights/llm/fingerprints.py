@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from houselights.llm.corpus import attach, releasing_shuffles, text_or_empty
+from houselights.llm.corpus import attach, lean_settings, text_or_empty
 from houselights.llm.ragged import GOLDEN, Ragged, mix
 from houselights.llm.text import Words, slices, text_udf
 from houselights.operators.joins import flag_matches
@@ -57,7 +57,7 @@ def build_lexicon(
     counts = texts.mapInArrow(_count_terms, "term bigint, n_docs bigint")
     frequencies = counts.groupBy("term").agg(F.sum("n_docs").alias("n_docs"))
     idf = F.log(docs.count() / F.col("n_docs"))
-    with releasing_shuffles(docs.sparkSession):
+    with lean_settings(docs.sparkSession):
         terms = materialize(frequencies.where(idf.between(min_idf, max_idf)).select("term"))
     if terms.count() > MAX_BROADCAST_TERMS:
         return Lexicon(terms, None)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from houselights.llm.candidates import candidate_buckets, describe_sets
-from houselights.llm.corpus import Corpus, releasing_shuffles, text_or_empty, unsorted
+from houselights.llm.corpus import Corpus, lean_settings, text_or_empty, unsorted
 from houselights.llm.parity import SMALL_SET, Similarity, overlap
 from houselights.llm.ragged import Ragged
 from houselights.llm.text import text_udf
@@ -86,7 +86,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Sim
 
 
 def _components_of(corpus: Corpus, similarity: Similarity) -> DataFrame:
-    with releasing_shuffles(corpus.docs.sparkSession):
+    with lean_settings(corpus.docs.sparkSession):
         return _components(corpus.select("doc_id", text_or_empty().alias("text")), similarity)
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from houselights.llm.corpus import broadcast_with_code, text_or_empty, with_offsets
+from houselights.llm.corpus import broadcast_with_code, lean_settings, text_or_empty, with_offsets
 from houselights.llm.ragged import Ragged, bounds_of
 from houselights.llm.text import slices
 from houselights.llm.tokens import Encoder
@@ -84,7 +84,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     spark = pieces.sparkSession
     draw = F.xxhash64(F.monotonically_increasing_id())
-    rows = materialize(pieces.select(F.struct("*").alias("piece"), "length", draw.alias("draw")))
+    rows = pieces.select(F.struct("*").alias("piece"), "length", draw.alias("draw"))
+    with lean_settings(spark):
+        rows = materialize(rows)
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(rows.groupBy(fitting).count().collect())
     if None in histogram:

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from houselights.llm.corpus import Corpus, releasing_shuffles, text_or_empty, unsorted
+from houselights.llm.corpus import Corpus, lean_settings, text_or_empty, unsorted
 from houselights.llm.ragged import GOLDEN, Ragged, mix, run_bounds
 from houselights.llm.suffix_array import permuted_common_prefixes, suffix_array
 from houselights.llm.text import eight_bytes, slices
@@ -54,7 +54,7 @@ def remove_repeats(docs: DataFrame, window: int = 400, shard_bytes: int = SHARD_
         raise ValueError("The window must have at least one byte.")
     corpus, text = Corpus.of(docs), text_or_empty().cast("binary")
     texts = corpus.select(text, F.lit(1).cast("bigint")).toDF("key", "text", "copies")
-    with releasing_shuffles(docs.sparkSession):
+    with lean_settings(docs.sparkSession):
         spans = _repeated_spans(texts, window, shard_bytes)
     marked = corpus.attach(spans.toDF("row", "repeats"))
     marked = marked.withColumn("repeats", F.coalesce("repeats", F.array()))
