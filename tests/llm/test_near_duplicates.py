@@ -103,7 +103,8 @@ def test_close_copies_of_one_text_need_no_tile(spark, tiny_cells, monkeypatch):
         return pairs
 
     monkeypatch.setattr(near_duplicates, "_meeting_cells", counting)
-    rows = [(at, edited(base, 1, at)) for at in range(1, 200)] + [(0, base), (0, base), (None, base)]
+    rows = [(at, edited(base, 1, at)) for at in range(1, 200)]
+    rows += [(0, base), (0, base), (None, base)]
     assert_rows(drop_near_duplicates(documents(spark, rows)), [(0, base, None)])
     assert tiles == [0]
 

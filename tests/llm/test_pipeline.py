@@ -22,7 +22,8 @@ def ids_by_stage(spark, docs, folder):
 
 def test_junk_and_copies_go_in_turn_and_the_mix_is_packed(spark, small_sample):
     texts = sample_column(small_sample, "documents", "text")
-    good = [texts[at] for at, label in sample_column(small_sample, "labels", "quality").items() if label]
+    labels = sample_column(small_sample, "labels", "quality")
+    good = [texts[doc_id] for doc_id, label in labels.items() if label]
     one, other = (max(good, key=len), sorted(good, key=len)[len(good) // 2])
     # The last text is deliberately corrupted for the test.
     rows = [(1, one, "b"), (2, other, "a"), (3, one, "b"), (4, edited(one, 2, 0), "b")]
