@@ -40,7 +40,8 @@ def judge_edits(
     the table's unique key at that point. `before` is null for a row that does not exist yet.
     """
     stored_rows = stored.select(spec.id_column, F.struct(*spec.columns).alias("stored"))
-    rows = materialize(lookup(edits, stored_rows, spec.id_column).withColumn("rule", F.col("fault")))
+    rows = lookup(edits, stored_rows, spec.id_column)
+    rows = materialize(rows.withColumn("rule", F.col("fault")))
     ids, holders = Groups.of(rows, spec.id_column), materialize(_stored_holders(stored, rows, spec))
     revised = F.coalesce("fault", F.lit(obstacle), "collision")
     while True:

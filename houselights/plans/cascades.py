@@ -1,14 +1,15 @@
 """Apply the deletes and id changes of the change feed to all the tables that they reach.
 
 Requests apply together, so their order does not matter. A job commits the tables it reaches as one
-snapshot, and no reader ever sees an orphan. In place, it applies the same requests only once.
+snapshot, and no reader ever sees an orphan. In place, it rewrites only the files that hold a
+changed row, and applies the same requests only once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from houselights.concurrency import for_each
@@ -22,7 +23,7 @@ from houselights.sources.feeds import ids_to_delete, rekey_requests
 from houselights.sources.runs import commit_once
 from houselights.sources.scratch import materialize
 from houselights.sources.snapshots import Snapshot
-from houselights.sources.tables import Source, Tables, appended, read_tables
+from houselights.sources.tables import Source, Tables, appended, patched, read_tables
 
 
 def cascade_delete_people(
@@ -87,18 +88,25 @@ def apply_rekeys(spark: SparkSession, source: Source, out_dir: str | None = None
     """Apply id changes of every kind in one pass over each table; count the rows they touch."""
 
     def report(rewritten: Tables) -> DataFrame:
-        counts = {}
-        for name, rows in rewritten.items():
-            ids = [column for column in TABLES[name].columns if f"old_{column}" in rows.columns]
-            touched = any_of(F.col(column) != F.col(f"old_{column}") for column in ids)
-            counts[name] = rows.agg(
-                F.count("*").alias("n_rows"), F.count_if(touched).alias("rows_rewritten")
-            )
-        return stack(counts)
+        counts = {
+            name: rows.agg(F.count("*"), F.count_if(_is_rewritten(rows)))
+            for name, rows in rewritten.items()
+        }
+        return stack({name: rows.toDF("n_rows", "rows_rewritten") for name, rows in counts.items()})
 
     return _rekey(spark, source, REKEY_KINDS, out_dir, report)
 
 
+def _old(rewritten: DataFrame, column: str) -> Column:
+    """A column of rewritten rows as it was before."""
+    return F.col(f"old_{column}" if f"old_{column}" in rewritten.columns else column).alias(column)
+
+
+def _is_rewritten(rows: DataFrame) -> Column:
+    ids = [column for column in rows.columns if f"old_{column}" in rows.columns]
+    return any_of(F.col(column) != F.col(f"old_{column}") for column in ids)
+
+
 def _removed_keys(deletions: dict[str, Deletion]) -> DataFrame:
     """The removed rows by their ids and phone numbers, without any name or address."""
     removed = stack({name: deletion.removed for name, deletion in deletions.items()})
@@ -118,8 +126,13 @@ def _delete(
 
     def work(snapshot: Snapshot) -> DataFrame:
         deletions = cascade_delete(tables, ids)
-        kept = snapshot.write_all({name: deletion.kept for name, deletion in deletions.items()})
-        return report({name: Deletion(kept[name], deletions[name].removed) for name in kept})
+
+        def write(name: str) -> Deletion:
+            kept, removed = deletions[name].kept, deletions[name].removed
+            written = snapshot.write_all(patched(source, snapshot, name, kept, removed))
+            return Deletion(written.get(name, kept), removed)
+
+        return report(for_each(spark, deletions, write))
 
     return commit_once(spark, source, out_dir, f"delete {list(ids)}", list(ids.values()), work)
 
@@ -142,7 +155,12 @@ def _rekey(
         verdicts = for_each(spark, asked, decide)
         accepted = {name: requests.where("accepted") for name, requests in verdicts.items()}
         rewritten = cascade_update(tables, accepted)
-        outputs = {name: rows.select(*TABLES[name].columns) for name, rows in rewritten.items()}
+        outputs = {}
+        for name, rows in rewritten.items():
+            spec, changed = TABLES[name], rows.where(_is_rewritten(rows))
+            old_keys = changed.select(*[_old(rows, column) for column in spec.primary_key])
+            whole = rows.select(*spec.columns)
+            outputs |= patched(source, snapshot, name, whole, old_keys, changed)
         for name, rows in verdicts.items():
             outputs |= appended(source, snapshot, f"{name}_refused_rekeys", rejected_rows(rows))
         snapshot.write_all(outputs)

@@ -17,7 +17,7 @@ from houselights.sources.feeds import change_requests, offered_rows
 from houselights.sources.runs import commit_once
 from houselights.sources.scratch import materialize
 from houselights.sources.snapshots import Snapshot
-from houselights.sources.tables import Source, Tables, appended, read_tables
+from houselights.sources.tables import Source, Tables, appended, patched, read_tables
 
 
 def relocate_events(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
@@ -31,9 +31,10 @@ def relocate_events(spark: SparkSession, source: Source, out_dir: str | None = N
         verdicts = materialize(judge_moves(tables, moves))
         accepted = verdicts.where("accepted").select("event_id", "new_venue_id", "accepted")
         events = tables["live_event"].join(accepted, "event_id", "left")
-        events = events.withColumn("venue_id", venue_after).select(*TABLES["live_event"].columns)
+        events = events.withColumn("venue_id", venue_after)
+        whole, moved = events.select(*TABLES["live_event"].columns), events.where("accepted")
         refused = appended(source, snapshot, "refused_moves", rejected_rows(verdicts))
-        snapshot.write_all({"live_event": events, **refused})
+        snapshot.write_all(patched(source, snapshot, "live_event", whole, moved, moved) | refused)
         return verdicts.select("event_id", "seq", "accepted", "rule", venue_after.alias("venue_id"))
 
     return commit_once(spark, source, out_dir, "relocate events", [requests], work)
@@ -85,9 +86,10 @@ def merge_ratings(spark: SparkSession, source: Source, out_dir: str | None = Non
         merged = tables["attendance"].join(winners.select(*pair, "seq", "new_rating"), pair, "left")
         rating = F.when(F.col("seq").isNull(), F.col("rating")).otherwise(F.col("new_rating"))
         merged = merged.withColumn("rating", rating).select(*spec.columns)
+        rated = winners.withColumn("rating", F.col("new_rating"))
         invalid = rejected_rows(verdicts).drop("rating")
         invalid = appended(source, snapshot, "rating_quarantine", invalid)
-        snapshot.write_all({"attendance": merged, **invalid})
+        snapshot.write_all(patched(source, snapshot, "attendance", merged, rated, rated) | invalid)
         return winners.select(
             *pair, "seq", F.col("rating").alias("old_rating"), F.col("new_rating").alias("rating")
         )
@@ -118,7 +120,8 @@ def upsert_people(spark: SparkSession, source: Source, out_dir: str | None = Non
 
     def work(snapshot: Snapshot) -> DataFrame:
         invalid = quarantined(source, snapshot, "person", screened.where(F.isnotnull("rule")))
-        snapshot.write_all({"person": merged.drop("outcome"), **invalid})
+        people = patched(source, snapshot, "person", merged.drop("outcome"), versions, versions)
+        snapshot.write_all(people | invalid)
         return merged
 
     return commit_once(spark, source, out_dir, "upsert people", [offered], work)

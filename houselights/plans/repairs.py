@@ -1,4 +1,4 @@
-"""Put right what builds up in a database over time: duplicate people, and a copy that has drifted."""
+"""Put right what builds up over time: duplicate people, and a copy that has drifted."""
 
 from __future__ import annotations
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import uuid
 from contextlib import closing
+from pathlib import PurePosixPath
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -44,6 +46,11 @@ class Folder:
         """The absolute path, with its scheme."""
         return self._files.makeQualified(self._hadoop_path).toString()
 
+    def relative(self, uri: str) -> str:
+        """The path within this folder of a file that Spark names by its URI."""
+        own = self._files.makeQualified(self._hadoop_path).toUri().getPath()
+        return str(PurePosixPath(unquote(urlsplit(uri).path)).relative_to(own))
+
     def create(self) -> None:
         self._files.mkdirs(self._hadoop_path)
 

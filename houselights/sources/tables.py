@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections import ChainMap
 from collections.abc import Iterator, Mapping
 
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from houselights.schema import FEED_SCHEMAS, TABLES
 from houselights.sources.folders import Folder
+from houselights.sources.scratch import materialize
 from houselights.sources.snapshots import Snapshot, committed_snapshots
 
 Tables = Mapping[str, DataFrame]
@@ -18,6 +20,8 @@ Source = str | Tables
 
 _PARQUET = ".parquet"
 _ADDED = ".added"
+# Lists the files of a table whose rows a snapshot has written anew.
+_RETIRED = ".retired.json"
 
 
 def read_tables(spark: SparkSession, source: Source) -> Tables:
@@ -54,6 +58,33 @@ def appended(source: Source, snapshot: Snapshot, table: str, rows: DataFrame) ->
     return {table: rows if earlier is None else earlier.unionByName(rows)}
 
 
+def patched(
+    source: Source,
+    snapshot: Snapshot,
+    table: str,
+    whole: DataFrame,
+    gone: DataFrame,
+    new: DataFrame | None = None,
+) -> Tables:
+    """What `snapshot` must hold for its folder to show `whole` as one of the stored tables.
+
+    `whole` is the source's table without the primary keys in `gone`, and with the rows `new`. If
+    the folder is the source itself, only the files that hold such a key are written anew.
+    """
+    spark, spec = snapshot.spark, TABLES[table]
+    if not is_in_place(spark, source, snapshot.folder):
+        return {table: whole}
+    key, folder = list(spec.primary_key), Folder(spark, snapshot.folder)
+    gone = materialize(gone.select(*key))
+    located = read_tables(spark, source)[table].select(*key, "_metadata.file_path")
+    touched = located.join(gone, key, "left_semi").select("file_path").distinct()
+    files = sorted(folder.relative(uri) for (uri,) in touched.collect())
+    Folder(spark, snapshot.path).write(f"{table}{_RETIRED}", json.dumps(files))
+    rows = spark.read.schema(spec.schema).parquet(*[(folder / file).path for file in files])
+    rows = rows.join(gone, key, "left_anti").select(*spec.columns)
+    return {addition_to(table): rows if new is None else rows.union(new.select(*spec.columns))}
+
+
 def table_parts(spark: SparkSession, source: Source, table: str) -> dict[str, str]:
     """The paths that make up a table, each under a version that changes if it is written anew.
 
@@ -71,8 +102,12 @@ def declared_schema(name: str) -> StructType | str | None:
 
 def replaced_paths(spark: SparkSession, folder: str) -> list[str]:
     """The files and folders that later snapshots have replaced, and that may be expired."""
-    current = {path for paths in current_paths(spark, folder).values() for path in paths}
-    return [path for _, path in _entries(spark, folder) if path not in current]
+    return _follow_snapshots(spark, folder)[1]
+
+
+def current_paths(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """The files and folders that make up each table."""
+    return _follow_snapshots(spark, folder)[0]
 
 
 class _FolderTables(Mapping):
@@ -100,22 +135,39 @@ class _FolderTables(Mapping):
         return len(self._paths)
 
 
-def current_paths(spark: SparkSession, folder: str) -> dict[str, list[str]]:
-    """Each table's parts. A later `<name>.parquet` replaces it; `<name>.added.parquet` adds."""
-    paths = {}
-    for name, path in _entries(spark, folder):
-        if name.endswith(_ADDED):
-            paths.setdefault(name.removesuffix(_ADDED), []).append(path)
-        else:
-            paths[name] = [path]
-    return paths
-
-
-def _entries(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
-    """The Parquet tables of the folder itself, and then those of its committed snapshots."""
-    return [
-        (entry.removesuffix(_PARQUET), f"{layer}/{entry}")
-        for layer in [folder, *(snapshot.path for snapshot in committed_snapshots(spark, folder))]
-        for entry in Folder(spark, layer).names()
-        if entry.endswith(_PARQUET)
-    ]
+def _follow_snapshots(spark: SparkSession, folder: str) -> tuple[dict[str, list[str]], list[str]]:
+    """The current and the replaced paths, after the folder itself and its committed snapshots.
+
+    `<name>.parquet` replaces a table, `<name>.added.parquet` adds to it, and `<name>.retired.json`
+    takes files out of it.
+    """
+    current, replaced = {}, []
+    for layer in [folder, *(snapshot.path for snapshot in committed_snapshots(spark, folder))]:
+        for entry in Folder(spark, layer).names():
+            if entry.endswith(_ADDED + _PARQUET):
+                name = entry.removesuffix(_ADDED + _PARQUET)
+                current.setdefault(name, []).append(f"{layer}/{entry}")
+            elif entry.endswith(_PARQUET):
+                name = entry.removesuffix(_PARQUET)
+                replaced += current.get(name, [])
+                current[name] = [f"{layer}/{entry}"]
+            elif entry.endswith(_RETIRED):
+                name, listed = entry.removesuffix(_RETIRED), Folder(spark, layer).read(entry)
+                retired = {f"{folder}/{file}" for file in json.loads(listed)}
+                replaced += sorted(retired)
+                current[name] = _without(spark, current[name], retired)
+    return current, replaced
+
+
+def _without(spark: SparkSession, paths: list[str], retired: set[str]) -> list[str]:
+    """The paths less some files. A folder that holds one of them gives way to its other entries."""
+    kept = []
+    for path in paths:
+        if inside := {file for file in retired if file.startswith(f"{path}/")}:
+            names = [name for name in Folder(spark, path).names() if name[0] not in "._"]
+            entries = [f"{path}/{name}" for name in names]
+            deeper = inside.difference(entries)
+            kept += _without(spark, [entry for entry in entries if entry not in inside], deeper)
+        elif path not in retired:
+            kept.append(path)
+    return kept

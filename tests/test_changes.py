@@ -8,7 +8,8 @@ from houselights.plans import cascades, edits
 from houselights.plans.impact import plan_relocations
 from houselights.schema import TABLES, Field, ForeignKey, TableSpec
 from houselights.schema.domains import text
-from houselights.sources.tables import read_tables
+from houselights.sources.snapshots import publish
+from houselights.sources.tables import read_tables, replaced_paths
 from tests import row_by_row
 from tests.builders import (
     COMING,
@@ -68,6 +69,27 @@ def test_refused_id_changes_keep_their_reason(spark, folder_of, out_dir):
     assert_rows(written["booking"], [(11, 7, 100)])
 
 
+def test_a_small_change_in_place_rewrites_only_the_files_that_it_touches(spark, folder_of):
+    requests = feed(
+        change("set_rating", person_id=35, event_id=1, new_rating=5),
+        change("delete_person", person_id=1),
+        change("rekey_person", person_id=2, new_person_id=99),
+    )
+    tables = folder_of(person=[person(number) for number in range(40)], change_feed=requests)
+    tickets = spark.range(0, 40, 1, 4).selectExpr("id person_id", "1L event_id", "0 rating")
+    original = publish(spark, tables, {"attendance": tickets})["attendance"].inputFiles()
+    edits.merge_ratings(spark, tables, tables)
+    cascades.cascade_delete_people(spark, tables, tables)
+    cascades.cascade_update_people(spark, tables, tables)
+
+    attendance = read_tables(spark, tables)["attendance"]
+    assert_rows(attendance, [(n, 1, 5 if n == 35 else 0) for n in [0, 99, *range(3, 40)]])
+    assert len(set(original) & set(attendance.inputFiles())) == 2
+    expirable = replaced_paths(spark, tables)
+    assert sum(file.endswith(tuple(expirable)) for file in original) == 2
+    assert not any(path in file for path in expirable for file in attendance.inputFiles())
+
+
 def test_cascades_serve_another_schema_with_text_keys(spark):
     def spec(name, *references):
         fields = [Field(column, text(3)) for column in [name, *[r.column for r in references]]]
