@@ -91,7 +91,9 @@ def _recurring_keys(texts: DataFrame, similarity: Similarity, per_side: int) ->
         return _find_recurring(parcels, 2 * per_side)
 
     schema = "route int, shard bigint, rows binary, codes binary"
-    sent = texts.mapInArrow(partial(_pack, similarity, per_side), schema)
+    # In a fixed order, a task that runs again after a loss packs the very same parcels.
+    ordered = texts.sortWithinPartitions("row")
+    sent = ordered.mapInArrow(partial(_pack, similarity, per_side), schema)
     schema = "home int, rows binary, keys binary"
     found = dealt_by(sent, "route").applyInArrow(find_recurring, schema)
     return dealt_by(found, "home").applyInArrow(_unpack, "row bigint, side int, keys array<bigint>")

@@ -51,7 +51,7 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from `labels` (`doc_id`, `label`), where each good document beats each bad one.
 
-    Only the features of `max_examples` documents reach the driver, and each is paired with a few
+    Only the features of `max_examples` documents are collected, and each is paired with a few
     of the other label. Without both labels there is no preference, and all texts rank alike.
     """
     flat = text_udf(lambda texts: pa.array(list(text_features(texts))), "array<double>")

@@ -37,6 +37,8 @@ def test_named_weights_leave_other_sources_out_and_caps_limit_the_budget(spark):
     docs = documents(spark, [(1, "x y", "a"), (2, "x", "b"), (3, "x y z", None), (4, "", "a")])
     mix = mix_sources(docs, {"a": 1, None: 0.5}, budget=100, max_epochs=2)
     assert_rows(mix.documents(), [(1, "x y", "a"), (3, "x y z", None)] * 2)
+    with pytest.raises(ValueError, match="none below 0"):
+        mix_sources(docs, {"a": -1})
 
 
 def test_blocks_are_full_and_every_prefix_of_the_schedule_follows_the_weights(spark):
