@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the
-source tables. All but the last return documents again.
+source tables. All but the last return documents again, with exactly the columns that they were
+given. A null text counts as empty, a null id sorts last, and no documents give no rows.
 """
 
 from __future__ import annotations
@@ -18,28 +19,34 @@ from houselights.sources.scratch import scratch_path, scratch_scope, write_and_s
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents that pass a ranker learned from the folder's labelled documents."""
+    """Keep the documents that pass a ranker learned from the folder's labelled documents.
+
+    Texts without a word go, and equal texts fare alike.
+    """
     model = fit_quality_model(read_table(spark, folder), training_labels(spark, folder, "quality"))
     return drop_low_quality(docs, model)
 
 
 def deduplicate_exactly(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one of the documents that differ only in white space."""
+    """Of rows whose texts differ only in white space, keep the longest, then the first, once."""
     return drop_exact_copies(docs)
 
 
 def deduplicate_nearly(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep one row with the smallest id of each group of near copies; blank texts all stay."""
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out or repeat documents so that the sources have their target weights."""
+    """Leave out or repeat documents so that the sources, null too, have their target weights."""
     return mix_sources(docs, SOURCE_WEIGHTS).documents()
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One row per piece of a document, with its token `ids` and its place in a sequence."""
+    """One row per piece of a document, with its token `ids` and its place in a sequence.
+
+    A document that the mix repeats is packed each time.
+    """
     return pack_pieces(tokenized_pieces(docs))
 
 
