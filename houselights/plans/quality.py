@@ -105,15 +105,18 @@ def check_unique(spark: SparkSession, source: Source) -> DataFrame:
 def check_foreign_key(spark: SparkSession, source: Source) -> DataFrame:
     """The references, stored or offered, without a stored parent, and whether one is on offer."""
     tables = read_tables(spark, source)
-    findings = {
-        name: stack(
-            {ref.column: _orphans(tables, name, ref.column, ref.parent) for ref in spec.references},
-            "column_name",
-        )
-        for name, spec in TABLES.items()
-        if spec.references
-    }
-    return stack(findings)
+    children = [spec for spec in TABLES.values() if spec.references]
+    ids = {ref.parent: TABLES[ref.parent].id_column for spec in children for ref in spec.references}
+    parent, reference = ["parent", "missing_id"], ["table_name", "column_name"]
+
+    mentions = stack({spec.name: _mentions(tables, spec) for spec in children})
+    counts = mentions.groupBy(*reference, *parent).agg(F.count("*").alias("n_rows"))
+    stored = union_all(tables[name].select(F.lit(name), ids[name]).toDF(*parent) for name in ids)
+    own_id = F.coalesce(*[F.when(F.col("entity") == name, F.col(ids[name])) for name in ids])
+    offered = tables["entity_feed"].select("entity", own_id).toDF(*parent).distinct()
+    missing = counts.join(stored, parent, "left_anti")
+    found = flag_matches(missing, offered, parent, "parent_in_feed")
+    return found.select(*reference, "missing_id", "n_rows", "parent_in_feed")
 
 
 def audit_stored_constraints(spark: SparkSession, source: Source) -> DataFrame:
@@ -146,12 +149,12 @@ def _audit(tables: Tables, spec: TableSpec) -> DataFrame:
     return union_all([constraints.count_value_faults(rows, spec), *counts])
 
 
-def _orphans(tables: Tables, child: str, column: str, parent: str) -> DataFrame:
-    key = TABLES[parent].id_column
-    rows = _pooled(tables, child, column)
-    missing = constraints.foreign_key_violations(rows, column, tables[parent].select(key))
-    waiting = offered_rows(tables, parent, [key]).select(F.col(key).alias("missing_id")).distinct()
-    return flag_matches(missing, waiting, "missing_id", "parent_in_feed")
+def _mentions(tables: Tables, spec: TableSpec) -> DataFrame:
+    """Every reference of a table's stored and offered rows, from one scan of each."""
+    rows = _pooled(tables, spec.name, *[ref.column for ref in spec.references])
+    fields = ", ".join(f"'{ref.column}', '{ref.parent}', {ref.column}" for ref in spec.references)
+    stacked = f"stack({len(spec.references)}, {fields}) AS (column_name, parent, missing_id)"
+    return rows.selectExpr(stacked).dropna()
 
 
 def _failing(tables: Tables, table: str, column: str) -> DataFrame:
