@@ -19,7 +19,7 @@ from houselights.operators.joins import stack
 from houselights.plans.loads import rejected_rows, size_report
 from houselights.schema import TABLES
 from houselights.schema.feeds import DELETE_KINDS, REKEY_KINDS
-from houselights.sources.feeds import ids_to_delete, rekey_requests
+from houselights.sources.feeds import change_requests, ids_to_delete, rekey_requests
 from houselights.sources.runs import commit_once
 from houselights.sources.scratch import materialize
 from houselights.sources.snapshots import Snapshot
@@ -134,7 +134,8 @@ def _delete(
 
         return report(for_each(spark, deletions, write))
 
-    return commit_once(spark, source, out_dir, f"delete {list(ids)}", list(ids.values()), work)
+    asked = [change_requests(tables, DELETE_KINDS[name], TABLES[name].id_column) for name in ids]
+    return commit_once(spark, source, out_dir, f"delete {list(ids)}", asked, work)
 
 
 def _rekey(

@@ -22,8 +22,9 @@ from houselights.sources.catalog import (
     point_database,
 )
 from houselights.sources.feeds import offered_rows
+from houselights.sources.runs import RESET
 from houselights.sources.scratch import materialize, scratch_path
-from houselights.sources.snapshots import new_snapshot, publish
+from houselights.sources.snapshots import new_snapshot
 from houselights.sources.tables import Source, Tables, read_tables
 
 
@@ -55,7 +56,7 @@ def bootstrap_database(
         outputs = {table: accepted_rows(table, verdicts), f"{table}_refused": refused}
         return snapshot.write_all(outputs)
 
-    with new_snapshot(spark, out_dir) as snapshot:
+    with new_snapshot(spark, out_dir, run=RESET) as snapshot:
         for wave in load_order(TABLES):
             for written in for_each(spark, wave, load).values():
                 loaded.update(written)
@@ -74,9 +75,9 @@ def copy_to_database(
     Unlike `bootstrap_database`, this keeps rows that edits have put at odds with an insert rule.
     """
     database, tables = _database_name(spark, database, out_dir), read_tables(spark, source)
-    out_dir = out_dir or scratch_path(spark, "output")
-    publish(spark, out_dir, {name: tables[name].to(spec.schema) for name, spec in TABLES.items()})
-    return row_counts(point_database(spark, database, out_dir), "table_name")
+    with new_snapshot(spark, out_dir, run=RESET) as snapshot:
+        snapshot.write_all({name: tables[name].to(spec.schema) for name, spec in TABLES.items()})
+    return row_counts(point_database(spark, database, snapshot.folder), "table_name")
 
 
 def load_feed_into_database(

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ from houselights.sources.scratch import scratch_scope
 from houselights.sources.snapshots import Snapshot, committed_snapshots, new_snapshot
 from houselights.sources.tables import Source, is_in_place
 
+# The run of a snapshot that starts a database afresh, after which no feed counts as consumed.
+RESET = "reset"
+
 _RESULT = "result"
 
 
@@ -38,11 +42,10 @@ def commit_once(
             return work(snapshot)
 
     run = hashlib.sha256(repr([job, *map(_fingerprint, feeds)]).encode()).hexdigest()[:24]
-    committed = committed_snapshots(spark, str(out_dir))
-    earlier = [done for done in (committed if feeds else committed[-1:]) if done.run == run]
-    if earlier:
-        snapshot = earlier[-1]
-    else:
+    newest_first = committed_snapshots(spark, str(out_dir))[::-1]
+    earlier = takewhile(lambda done: done.run != RESET, newest_first if feeds else newest_first[:1])
+    snapshot = next((done for done in earlier if done.run == run), None)
+    if snapshot is None:
         with scratch_scope(spark), new_snapshot(spark, out_dir, run=run) as snapshot:
             work(snapshot).write.parquet(f"{snapshot.path}/{_RESULT}")
     return spark.read.parquet(f"{snapshot.path}/{_RESULT}")
