@@ -90,9 +90,9 @@ def with_strength(docs: DataFrame, model: QualityModel) -> DataFrame:
 def quantile_cut(scored: DataFrame, model: QualityModel, share: float | None = None) -> float:
     """The strength below which `share` of all documents with words lie, as nearly as ties allow.
 
-    By default the share is that of bad documents which the model expects in this very corpus, so
-    a cleaner corpus loses less. All features lie between 0 and 1, so the weights alone bound the
-    size of the histogram that is collected.
+    By default the share is that of bad documents which the model expects in this very corpus, but
+    no more than are likelier bad than good; so a cleaner corpus loses less. All features lie
+    between 0 and 1, so the weights alone bound the size of the histogram that is collected.
     """
     levels = scored.select(F.floor(F.col("strength") / CUT_STEP).alias("level")).dropna()
     histogram = levels.groupBy("level").count().toArrow().sort_by("level")
@@ -100,7 +100,8 @@ def quantile_cut(scored: DataFrame, model: QualityModel, share: float | None = N
         return 0.0
     floors, counts = histogram["level"].to_numpy() * CUT_STEP, histogram["count"].to_numpy()
     if share is None:
-        share = np.average(sigmoid(-model.slope * floors - model.intercept), weights=counts)
+        bad = sigmoid(-model.slope * floors - model.intercept)
+        share = min(np.average(bad, weights=counts), np.average(bad > 0.5, weights=counts))
     below = np.cumsum(counts) - counts
     lowest_kept = np.abs(below - share * counts.sum()).argmin()
     highest_rejected = floors[lowest_kept - 1] + CUT_STEP if lowest_kept else floors[0] - 1
