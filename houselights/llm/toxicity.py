@@ -16,17 +16,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from houselights.llm.corpus import broadcast_with_code, text_or_empty, unused_name
+from houselights.llm.parity import Similarity
 from houselights.llm.ragged import Ragged, bounds_of
 from houselights.llm.tagger import STEM_BYTES, Tagger, fit_tagger, word_features
 from houselights.llm.text import Words, slices, struct_of, text_udf
 from houselights.llm.training import fit_calibration, labelled_sample, sigmoid
 from houselights.sources.scratch import materialize, scratch_scope
 
-# What makes a word toxic: the share of its documents that are, the log-likelihood ratio of that
-# share against chance, and being one of the few most telling words in some toxic documents.
+# What makes a word toxic: the share of its documents that are, the likelihood ratio of that
+# share against chance, and the votes of toxic documents. Each votes for its few most telling words,
+# if their ratio nears that of its best, so what a stronger word explains casts no suspicion.
 MIN_PRECISION = 0.6
-MIN_LOG_RATIO = 6.0
+MIN_RATIO = 20
 TELLING_WORDS = 8
+SHARE_OF_BEST = 0.2
 MIN_VOTES = 2
 
 _BATCH_BYTES = 1 << 17
@@ -67,7 +70,7 @@ def fit_toxicity_model(
     """Learn from `labels` (`doc_id`, `label`), where 1 marks a toxic document.
 
     The fit takes a random sample of whole texts: at most `max_examples`, with at most `max_bytes`
-    together. Copies of a text count once, and a text beyond a tenth of the bytes is passed over.
+    together. Near copies mostly count once, and a text over a tenth of the bytes is passed over.
     Without any toxic example, nothing is found toxic.
     """
     size = F.octet_length("text")
@@ -77,8 +80,7 @@ def fit_toxicity_model(
         running = sample.select("draw", F.sum("size").over(Window.orderBy("draw")).alias("bytes"))
         last_draw = running.where(F.col("bytes") <= max_bytes).agg(F.max("draw")).first()[0]
         chosen = sample.where(F.col("draw") <= F.lit(last_draw))
-        distinct = chosen.groupBy(F.make_valid_utf8("text").alias("text"), "label")
-        rows = distinct.agg(F.min("draw").alias("draw")).toArrow().sort_by("draw")
+        rows = chosen.withColumn("text", F.make_valid_utf8("text")).toArrow().sort_by("draw")
     return fit_to_texts(rows["text"].combine_chunks(), rows["label"].to_numpy() == 1)
 
 
@@ -86,6 +88,7 @@ def fit_to_texts(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     """Label the words of the texts, fit the field to them, and calibrate the document score."""
     if not toxic.any():
         return ToxicityModel(fit_tagger([]), np.array([0, 0, -np.inf]))
+    texts, toxic = _without_near_copies(texts, toxic)
     parts = slices(texts, _BATCH_BYTES)
     features, hashes, stems = [], [], []
     for part in parts:
@@ -122,6 +125,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     return judged.withColumns(results).drop(name)
 
 
+def _without_near_copies(texts: pa.Array, toxic: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """One example for each label and least shingle, which near copies mostly have in common.
+
+    Otherwise every rare word of a much copied toxic document would look toxic itself.
+    """
+    sets = (Similarity().shingles(texts[part]) for part in slices(texts))
+    least = np.concatenate([batch.reduce(batch.values, np.minimum) for batch in sets])
+    firsts = np.sort(np.unique(least + toxic, return_index=True)[1])
+    return texts.take(firsts), toxic[firsts]
+
+
 def _summary(chances: Ragged) -> np.ndarray:
     """Per text, its highest marginal and a soft count of its toxic words.
 
@@ -146,9 +160,11 @@ def _toxic_words(batches: Sequence[Ragged], toxic: np.ndarray) -> np.ndarray:
     chance, precision = (len(places) + 1) / (len(ordered) + 2), hits / totals
     log_ratio = hits * np.log(precision / chance)
     log_ratio += (totals - hits) * np.log(np.maximum(1 - precision, 1e-9) / (1 - chance))
-    eligible = (precision >= MIN_PRECISION) & (log_ratio >= MIN_LOG_RATIO)
+    # A larger sample has more words that could stand out by chance, so the bar rises with it.
+    eligible = (precision >= MIN_PRECISION) & (log_ratio >= np.log(MIN_RATIO + len(docs) / 8))
 
     votes = np.zeros(len(words), int)
     for candidates in Ragged(places, toxic_docs.bounds).where(eligible[places]):
-        votes[candidates[np.argsort(-log_ratio[candidates], kind="stable")[:TELLING_WORDS]]] += 1
+        telling = candidates[np.argsort(-log_ratio[candidates], kind="stable")[:TELLING_WORDS]]
+        votes[telling[log_ratio[telling] >= SHARE_OF_BEST * log_ratio[telling[:1]]]] += 1
     return words[votes >= MIN_VOTES]
