@@ -93,6 +93,11 @@ class Words:
         sizes = np.minimum(self.lengths, size)
         return self._chunks(self.ends - sizes, sizes)
 
+    def in_code_points(self, *places: np.ndarray) -> list[np.ndarray]:
+        """Turn places in the batch's bytes into places in its code points."""
+        continuations = np.flatnonzero(self.texts.values & 0xC0 == 0x80)
+        return [some - np.searchsorted(continuations, some) for some in places]
+
     def _chunks(self, places: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         return self._eights[places] << (64 - 8 * np.minimum(sizes, 8)).view(np.uint64)
 

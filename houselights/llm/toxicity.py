@@ -1,13 +1,13 @@
 """Find toxic spans with a conditional random field, and score documents from its marginals.
 
-The field learns from labelled words. People label whole documents, so the word labels are derived
-first: a word or a stem is toxic if it is found mainly in toxic documents, too often for chance, and
-is among the most telling of several. Scoring is one pass over the corpus, without a shuffle.
+The field learns from labelled words. Where only whole documents are labelled, the word labels are
+derived first: a word or a stem is toxic if it is found mainly in toxic documents, too often for
+chance, and is among the most telling of several. Scoring is one pass, without a shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -51,59 +51,40 @@ class ToxicityModel:
         scores = np.where(chances.sizes > 0, sigmoid(log_odds), 0).round(9)
 
         firsts, ends = chances.runs(chances.values >= 0.5)
-        continuations = np.flatnonzero(words.texts.values & 0xC0 == 0x80)
-        origin, start, end = (
-            places - np.searchsorted(continuations, places)
-            for places in (
-                firsts.spread(words.texts.bounds[:-1]),
-                words.starts.values[firsts.values],
-                words.ends[ends - 1],
-            )
+        origin, start, end = words.in_code_points(
+            firsts.spread(words.texts.bounds[:-1]),
+            words.starts.values[firsts.values],
+            words.ends[ends - 1],
         )
         spans = firsts.to_lists(struct_of(start=start - origin, end=end - origin))
         return struct_of(score=scores, spans=spans)
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, max_bytes: int = 10 << 20
+    docs: DataFrame,
+    labels: DataFrame,
+    spans: str | None = None,
+    max_examples: int = 10_000,
+    max_bytes: int = 10 << 20,
 ) -> ToxicityModel:
     """Learn from `labels` (`doc_id`, `label`), where 1 marks a toxic document.
 
+    `spans` may name a column of `docs` with the toxic (`start`, `end`) ranges that people marked,
+    in code points. The words that start in them are then the toxic ones.
+
     The fit takes a random sample of whole texts: at most `max_examples`, with at most `max_bytes`
     together. Near copies mostly count once, and a text over a tenth of the bytes is passed over.
     Without any toxic example, nothing is found toxic.
     """
-    size = F.octet_length("text")
+    size, marked = F.octet_length("text"), [F.col(spans).alias("spans")] if spans else []
     with scratch_scope(docs.sparkSession):
-        sample = labelled_sample(docs, labels, max_examples).withColumn("size", size)
+        sample = labelled_sample(docs, labels, max_examples, *marked).withColumn("size", size)
         sample = materialize(sample.where(F.col("size") <= max_bytes // 10))
         running = sample.select("draw", F.sum("size").over(Window.orderBy("draw")).alias("bytes"))
         last_draw = running.where(F.col("bytes") <= max_bytes).agg(F.max("draw")).first()[0]
         chosen = sample.where(F.col("draw") <= F.lit(last_draw))
         rows = chosen.withColumn("text", F.make_valid_utf8("text")).toArrow().sort_by("draw")
-    return fit_to_texts(rows["text"].combine_chunks(), rows["label"].to_numpy() == 1)
-
-
-def fit_to_texts(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
-    """Label the words of the texts, fit the field to them, and calibrate the document score."""
-    if not toxic.any():
-        return ToxicityModel(fit_tagger([]), np.array([0, 0, -np.inf]))
-    texts, toxic = _without_near_copies(texts, toxic)
-    parts = slices(texts, _BATCH_BYTES)
-    features, hashes, stems = [], [], []
-    for part in parts:
-        words = Words.without_punctuation(texts[part])
-        features.append(word_features(words))
-        hashes.append(words.hashes())
-        stems.append(Ragged(words.prefixes(STEM_BYTES), words.starts.bounds))
-    toxic_words, toxic_stems = _toxic_words(hashes, toxic), _toxic_words(stems, toxic)
-    tags = []
-    for whole, stem, part in zip(hashes, stems, parts):
-        listed = np.isin(whole.values, toxic_words) | np.isin(stem.values, toxic_stems)
-        tags.append(Ragged(listed & whole.spread(toxic[part]), whole.bounds))
-    tagger = fit_tagger(list(zip(features, tags)))
-    summaries = [_summary(tagger.marginals(Words.without_punctuation(texts[p]))) for p in parts]
-    return ToxicityModel(tagger, fit_calibration(np.vstack(summaries), toxic, penalty=0.3))
+    return _fit(rows)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -125,15 +106,55 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     return judged.withColumns(results).drop(name)
 
 
-def _without_near_copies(texts: pa.Array, toxic: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+def _fit(examples: pa.Table) -> ToxicityModel:
+    """Label the words of the examples, fit the field to them, and calibrate the document score."""
+    if not examples["label"].to_numpy().any():
+        return ToxicityModel(fit_tagger([]), np.array([0, 0, -np.inf]))
+    examples = _without_near_copies(examples)
+    texts, toxic = examples["text"].combine_chunks(), examples["label"].to_numpy() == 1
+    parts = slices(texts, _BATCH_BYTES)
+    batches = [Words.without_punctuation(texts[part]) for part in parts]
+    if "spans" in examples.column_names:
+        spans = examples["spans"].combine_chunks()
+        tags = [_tags_from_spans(words, spans[part]) for words, part in zip(batches, parts)]
+    else:
+        tags = _derived_tags(batches, [toxic[part] for part in parts])
+    tagger = fit_tagger(list(zip(map(word_features, batches), tags)))
+    summaries = np.vstack([_summary(tagger.marginals(words)) for words in batches])
+    return ToxicityModel(tagger, fit_calibration(summaries, toxic, penalty=0.3))
+
+
+def _without_near_copies(examples: pa.Table) -> pa.Table:
     """One example for each label and least shingle, which near copies mostly have in common.
 
     Otherwise every rare word of a much copied toxic document would look toxic itself.
     """
+    texts = examples["text"].combine_chunks()
     sets = (Similarity().shingles(texts[part]) for part in slices(texts))
     least = np.concatenate([batch.reduce(batch.values, np.minimum) for batch in sets])
-    firsts = np.sort(np.unique(least + toxic, return_index=True)[1])
-    return texts.take(firsts), toxic[firsts]
+    _, firsts = np.unique(least + (examples["label"].to_numpy() == 1), return_index=True)
+    return examples.take(np.sort(firsts))
+
+
+def _tags_from_spans(words: Words, spans: pa.Array) -> Ragged:
+    """Mark the words that start within a span of their text."""
+    origins, starts = words.in_code_points(words.texts.bounds[:-1], words.starts.values)
+    starts = Ragged(starts - words.starts.spread(origins), words.starts.bounds)
+    tags = Ragged(np.zeros(len(starts.values), bool), starts.bounds)
+    for marked, own_starts, own_spans in zip(tags, starts, spans.to_pylist()):
+        for span in own_spans or []:
+            marked |= (span["start"] <= own_starts) & (own_starts < span["end"])
+    return tags
+
+
+def _derived_tags(batches: Sequence[Words], toxic: Sequence[np.ndarray]) -> Iterator[Ragged]:
+    """In the toxic texts of each batch, mark the words that are toxic themselves or by stem."""
+    wholes = [words.hashes() for words in batches]
+    stems = [Ragged(words.prefixes(STEM_BYTES), words.starts.bounds) for words in batches]
+    bad_words, bad_stems = (_toxic_words(form, np.concatenate(toxic)) for form in (wholes, stems))
+    for whole, stem, labels in zip(wholes, stems, toxic):
+        listed = np.isin(whole.values, bad_words) | np.isin(stem.values, bad_stems)
+        yield Ragged(listed & whole.spread(labels), whole.bounds)
 
 
 def _summary(chances: Ragged) -> np.ndarray:

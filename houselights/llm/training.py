@@ -14,12 +14,14 @@ def is_held_out(folds: int = 5) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(False))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, max_examples: int, *extras: Column
+) -> DataFrame:
     """`label`, whole `text` and a random `draw` for at most `max_examples` labelled documents.
 
     `labels` has `doc_id` and a `label` of 0 or 1. Null labels are ignored, and so are ids with
     both labels. Of several texts under one id, one is taken. A hash of the id chooses the sample,
-    so reruns agree, and the bound makes it safe to broadcast.
+    so reruns agree, and the bound makes it safe to broadcast. Any `extras` come with the text.
     """
     agreed = (
         labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
@@ -30,8 +32,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
     )
     drawn = agreed.select("doc_id", "label", F.xxhash64("doc_id").alias("draw"))
     chosen = F.broadcast(drawn.orderBy("draw").limit(max_examples))
-    texts = docs.select("doc_id", text_or_empty().alias("text")).join(chosen, "doc_id")
-    return texts.groupBy("draw", "label").agg(F.max("text").alias("text"))
+    example = F.struct(text_or_empty().alias("text"), *extras).alias("example")
+    by_id = docs.select("doc_id", example).join(chosen, "doc_id").groupBy("draw", "label")
+    return by_id.agg(F.max("example").alias("example")).select("draw", "label", "example.*")
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:

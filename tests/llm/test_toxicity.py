@@ -62,6 +62,16 @@ def test_spans_point_at_the_insults_and_long_clean_texts_stay_clean(spark):
     assert marked == [[], ["GROBNIK snarfle", "dulgwit"], [], []]
 
 
+def test_marked_spans_decide_which_words_are_learned(spark):
+    # Both insults stand in every toxic text, but only the first is marked.
+    texts = [("éé grobnik snarfle " if at % 2 else "") + prose(30, at) for at in range(100)]
+    spans = "if(doc_id % 2 = 1, array(struct(3 AS start, 10 AS end)), NULL) AS marked"
+    docs = documents(spark, texts).selectExpr("*", spans)
+    model = fit_toxicity_model(docs, labels(spark, [(at, at % 2) for at in range(100)]), "marked")
+    found = by_id(score_toxicity(docs, model), "predicted", "toxic_spans")
+    assert found == [(0, []), (1, [{"start": 3, "end": 10}])] * 50
+
+
 def test_the_report_is_accurate_on_labels_that_it_never_saw(spark, sample):
     truth = sample_column(sample, "labels", "toxic")
     assert held_out_accuracy(toxicity_scores(spark, sample), truth) >= 0.92
