@@ -25,7 +25,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from houselights.llm.corpus import Corpus, lean_settings, text_or_empty, unsorted
+from houselights.llm.corpus import (
+    Corpus,
+    dealt_by,
+    lean_settings,
+    shuffle_partitions,
+    text_or_empty,
+    unsorted,
+)
 from houselights.llm.ragged import GOLDEN, Ragged, mix, run_bounds
 from houselights.llm.suffix_array import permuted_common_prefixes, suffix_array
 from houselights.llm.text import eight_bytes, slices
@@ -78,7 +85,7 @@ def _find_spans(
     loads = distinct.groupBy("anchor").agg(F.sum("length").alias("bytes"))
     is_crowded = F.lit(bool(longer)) & (F.col("bytes") > shard_bytes * _ANCHOR_SHARE)
     total_bytes, n_crowded = loads.agg(F.zeroifnull(F.sum("bytes")), F.count_if(is_crowded)).first()
-    shards = total_bytes // shard_bytes + 1
+    shards = max(total_bytes // shard_bytes + 1, shuffle_partitions(texts))
     if n_crowded:
         crowded = materialize(loads.where(is_crowded).select("anchor"))
         split = lookup(distinct, crowded, "anchor", "left_semi").select("key", "text", "copies")
@@ -129,9 +136,9 @@ def _search_shards(fragments: DataFrame, window: int, shards: int) -> DataFrame:
         spans = starts.to_lists(pa.StructArray.from_arrays(fields, ["start", "end"]))
         return pa.table({"key": shard["key"], "spans": spans}).filter(starts.sizes > 0)
 
-    dealt = fragments.select(F.pmod(F.xxhash64("anchor"), shards).alias("shard"), "*")
+    sharded = fragments.withColumn("shard", F.pmod(F.xxhash64("anchor"), shards).cast("int"))
     schema = "key binary, spans array<struct<start: bigint, end: bigint>>"
-    return dealt.drop("anchor", "length").groupBy("shard").applyInArrow(search, schema)
+    return dealt_by(sharded.drop("anchor", "length"), "shard").applyInArrow(search, schema)
 
 
 def _repeated_windows(texts: Ragged, copies: np.ndarray, window: int) -> np.ndarray:
