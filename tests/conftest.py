@@ -11,14 +11,19 @@ from houselights.operators import claims, ordering, reach, similarity
 from houselights.replay import timeline
 from houselights.session import build_session
 from tests.builders import write_tables
+from tests.workers import run_in_workers
 from tests.worlds import crowded_world, with_odd_rows
 
 
+def pytest_runtestloop(session):
+    return run_in_workers(session)
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "3g",
         # Tiny tables never repay the work of the optimising compiler.
         "spark.driver.extraJavaOptions": (
             "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1"
