@@ -5,7 +5,8 @@ first `d + 1` blocks, in any order that is the same for all sets. With the rares
 sets have that many blocks to themselves and drop out, and boilerplate brings no two sets together.
 
 There is a key for nearly every shingle of the corpus, and nearly all occur once. They are therefore
-shuffled in packed parcels, and only the keys that recur ever become rows.
+shuffled in packed parcels, and only the keys that recur ever become rows. Near copies share hundreds
+of keys, so the keys that have the very same holders become one, which weighs as much as they did.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from houselights.llm.corpus import dealt_by, shuffle_partitions
 from houselights.llm.parity import Similarity
-from houselights.llm.ragged import Ragged, mix, run_bounds
+from houselights.llm.ragged import GOLDEN, Ragged, mix, run_bounds
 from houselights.llm.text import slices, struct_of, text_udf
 from houselights.operators.joins import lookup
 from houselights.sources.scratch import frees_scratch, materialize
@@ -31,6 +32,10 @@ from houselights.sources.scratch import frees_scratch, materialize
 KEYS_PER_SHARD = 1 << 20
 _PACKED_AT_ONCE = 1 << 22
 _SIDES = (0, 1)
+# A key with more holders than this in one stretch of texts is hot.
+_MAX_HOLDERS_SENT = 4
+# What a parcel has: ordinary keys, the news that keys are hot, or the holders of hot keys.
+_ORDINARY, _NOTICE, _HOT = range(3)
 
 
 def describe_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -65,17 +70,20 @@ def candidate_buckets(texts: DataFrame, sets: DataFrame, similarity: Similarity)
     sides = sets.select("row", "max_difference", F.posexplode("n_keys").alias("side", "n_keys"))
     sides = sides.withColumn("spare", F.col("n_keys") - F.col("max_difference") - 1)
     suspects = _recurring_keys(texts, similarity, per_side).join(sides, ["row", "side"])
-    suspects = materialize(suspects.where(F.size("keys") > F.col("spare")))
+    suspects = materialize(suspects.where(F.col("n_recurring") > F.col("spare")))
 
-    holders = suspects.select("row", "side", F.explode("keys").alias("key"))
+    weighted = F.inline(F.arrays_zip("keys", "weights")).alias("key", "weight")
+    holders = suspects.select("row", "side", "spare", "n_keys", weighted)
     shared = holders.groupBy("key").count().where(F.col("count") > 1)
-    of_set = Window.partitionBy("row", "side")
-    commonest_first = of_set.orderBy(F.desc("count"), "key")
+    commonest_first = Window.partitionBy("row", "side").orderBy(F.desc("count"), "key")
+    so_far = commonest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = lookup(holders, shared, "key", "inner").withColumns(
-        {"rank": F.row_number().over(commonest_first), "total": F.sum("count").over(whole)}
+        {
+            "rank": F.sum("weight").over(so_far),
+            "total": F.sum(F.col("weight") * F.col("count")).over(whole),
+        }
     )
-    ranked = ranked.join(suspects.drop("keys"), ["row", "side"])
     rarest = ranked.where(F.col("rank") > F.col("spare"))
     return rarest.select("key", "row", (F.col("total") / F.col("n_keys")).alias("centrality"))
 
@@ -83,6 +91,7 @@ def candidate_buckets(texts: DataFrame, sets: DataFrame, similarity: Similarity)
 def _recurring_keys(texts: DataFrame, similarity: Similarity, per_side: int) -> DataFrame:
     """For each `row` and `side`, the `keys` that some other row has too.
 
+    Their `weights` tell for how many of the row's keys each stands, `n_recurring` in all.
     A key is cut to the number of its shard and 32 more bits. The shards grow in number with the
     corpus, so about one key in 4,000 recurs by accident, which costs time and loses nothing.
     """
@@ -90,13 +99,14 @@ def _recurring_keys(texts: DataFrame, similarity: Similarity, per_side: int) ->
     def find_recurring(parcels: pa.Table) -> pa.Table:
         return _find_recurring(parcels, 2 * per_side)
 
-    schema = "route int, shard bigint, rows binary, codes binary"
+    schema = "route int, shard bigint, kind int, rows binary, codes binary"
     # In a fixed order, a task that runs again after a loss packs the very same parcels.
     ordered = texts.sortWithinPartitions("row")
     sent = ordered.mapInArrow(partial(_pack, similarity, per_side), schema)
     schema = "home int, rows binary, keys binary"
     found = dealt_by(sent, "route").applyInArrow(find_recurring, schema)
-    return dealt_by(found, "home").applyInArrow(_unpack, "row bigint, side int, keys array<bigint>")
+    schema = "row bigint, side int, n_recurring bigint, keys array<bigint>, weights array<bigint>"
+    return dealt_by(found, "home").applyInArrow(_unpack, schema)
 
 
 def _pack(
@@ -104,8 +114,8 @@ def _pack(
 ) -> Iterator[pa.RecordBatch]:
     """Send the keys of a stretch of texts to their shards, in one parcel for each.
 
-    A key that recurs within the stretch goes to its shard only once. All of its holders go
-    together to a random task instead, which sees it recur just as well. So no key is hot.
+    A key that is hot within the stretch goes to its shard only once. All of its holders go
+    together to a random task instead, which sees it recur just as well. So no task is hot.
     """
     for batch in batches:
         for stretch in slices(batch["text"], _PACKED_AT_ONCE):
@@ -113,10 +123,11 @@ def _pack(
             if len(keys):
                 numbers, _ = pd.factorize(keys)
                 first = np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
-                recurs = np.bincount(numbers)[numbers] > 1
+                hot = np.bincount(numbers)[numbers] > _MAX_HOLDERS_SENT
                 salt = int(mix(rows[:1].view(np.uint64))[0] >> 32)
-                yield _parcels(rows[first], keys[first], 2 * per_side, salt=0)
-                yield _parcels(rows[recurs], keys[recurs], 2 * per_side, salt)
+                for kind, sent in ((_ORDINARY, ~hot), (_NOTICE, hot & first)):
+                    yield _parcels(rows[sent], keys[sent], kind, 2 * per_side, salt=0)
+                yield _parcels(rows[hot], keys[hot], _HOT, 2 * per_side, salt)
 
 
 def _keys_of(
@@ -134,12 +145,15 @@ def _keys_of(
     return np.concatenate(rows), np.concatenate(keys)
 
 
-def _parcels(rows: np.ndarray, keys: np.ndarray, n_shards: int, salt: int) -> pa.RecordBatch:
+def _parcels(
+    rows: np.ndarray, keys: np.ndarray, kind: int, n_shards: int, salt: int
+) -> pa.RecordBatch:
     order, shards, bounds = _sort_into_groups(keys >> 32)
     return pa.record_batch(
         {
             "route": ((shards + salt) % n_shards).astype(np.int32),
             "shard": shards,
+            "kind": np.full(len(shards), kind, np.int32),
             "rows": Ragged(rows[order], bounds).to_binary(),
             "codes": Ragged(keys.astype(np.uint32)[order], bounds).to_binary(),
         }
@@ -153,13 +167,29 @@ def _find_recurring(parcels: pa.Table, n_homes: int) -> pa.Table:
     keys = np.repeat(parcels["shard"].to_numpy() << 32, codes.sizes // 4)
     keys |= codes.values.view(np.uint32)
     recurs = pd.Index(keys).duplicated(keep=False)
-    rows, keys = rows[recurs], keys[recurs]
+    kinds = np.repeat(parcels["kind"].to_numpy(), codes.sizes // 4)[recurs]
+    rows, keys = rows[recurs], _named_by_holders(rows[recurs], keys[recurs], kinds != _ORDINARY)
+    rows, keys = rows[kinds != _NOTICE], keys[kinds != _NOTICE]
     homes = mix(rows.view(np.uint64)) % np.uint64(n_homes)
     order, homes, bounds = _sort_into_groups(homes.view(np.int64))
     packed = [Ragged(column[order], bounds).to_binary() for column in (rows, keys)]
     return pa.table([homes.astype(np.int32), *packed], ["home", "rows", "keys"])
 
 
+def _named_by_holders(rows: np.ndarray, keys: np.ndarray, hot: np.ndarray) -> np.ndarray:
+    """Replace each key by a hash of all its holders that keeps the bit of its side.
+
+    A key that is hot anywhere stays as it is, since no task sees all of its holders.
+    """
+    numbers, distinct = pd.factorize(keys)
+    sums = np.zeros(len(distinct), np.uint64)
+    np.add.at(sums, numbers, mix(rows.view(np.uint64) + GOLDEN))
+    side = 1 << 32
+    names = sums.view(np.int64) & ~side | distinct & side
+    names[numbers[hot]] = keys[hot]
+    return names[numbers]
+
+
 def _unpack(parcels: pa.Table) -> pa.Table:
     rows, keys = (
         Ragged.of_bytes(parcels[name].combine_chunks()).values.view(np.int64)
@@ -167,8 +197,20 @@ def _unpack(parcels: pa.Table) -> pa.Table:
     )
     numbers, rows = pd.factorize(rows)
     order, holders, bounds = _sort_into_groups(2 * numbers + (keys >> 32 & 1))
-    keys = Ragged(keys[order], bounds).distinct().to_hashes()
-    return pa.table({"row": rows[holders // 2], "side": holders.astype(np.int32) % 2, "keys": keys})
+    held = Ragged(keys[order], bounds)
+    for own in held:
+        own.sort()
+    runs = run_bounds(held.owners(), held.values)
+    distinct = Ragged(held.values[runs[:-1]], np.searchsorted(runs, bounds))
+    return pa.table(
+        {
+            "row": rows[holders // 2],
+            "side": holders.astype(np.int32) % 2,
+            "n_recurring": held.sizes,
+            "keys": distinct.to_hashes(),
+            "weights": distinct.to_lists(pa.array(np.diff(runs))),
+        }
+    )
 
 
 def _sort_into_groups(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -86,25 +86,31 @@ def _owners(corpus: Corpus, trie_bytes: int) -> DataFrame:
     combined = rows.toDF(*_ENTRIES.names[:4]).mapInArrow(
         partial(_combine, trie_bytes), from_arrow_schema(_ENTRIES)
     )
+    needed = _tries_needed(corpus.docs.select(text.alias("text")), trie_bytes)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     with lean_settings(rows.sparkSession):
-        return _settle_all(combined, trie_bytes)
+        return _settle_all(combined, max(needed, cores), trie_bytes)
+
+
+def _tries_needed(entries: DataFrame, trie_bytes: int) -> int:
+    """Over how many tasks the entries must be dealt to fill half a trie each."""
+    weight = F.sum(F.octet_length("text").cast("bigint") + RadixTrie.ENTRY_BYTES)
+    return math.ceil(2 * (entries.agg(weight).first()[0] or 0) / trie_bytes)
 
 
 @frees_scratch
-def _settle_all(entries: DataFrame, trie_bytes: int) -> DataFrame:
+def _settle_all(entries: DataFrame, tasks: int, trie_bytes: int) -> DataFrame:
     by_content = [F.octet_length("text"), F.xxhash64("text")]
-    pending, settled = entries.repartition(*by_content), []
+    pending, settled = entries.repartition(tasks, *by_content), []
     while True:
         outcome = materialize(pending.mapInArrow(partial(_settle, trie_bytes), entries.schema))
         settled.append(outcome.where("settled"))
         spilled = outcome.where(~F.col("settled"))
-        spilled_bytes = spilled.agg(F.sum(F.octet_length("text"))).first()[0]
-        if spilled_bytes is None:
+        tasks = _tries_needed(spilled, trie_bytes)
+        if not tasks:
             owners = union_all(settled)
             return owners.select(F.col("text").alias("digest"), "row", "doc_id", "copies")
-        # The spilled subtrees are dealt over enough tasks to fill half a trie each.
-        weight = spilled_bytes + RadixTrie.ENTRY_BYTES * spilled.count()
-        pending = spilled.repartition(math.ceil(2 * weight / trie_bytes), *by_content)
+        pending = spilled.repartition(tasks, *by_content)
 
 
 def _combine(trie_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

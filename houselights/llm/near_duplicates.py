@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from houselights.llm.candidates import candidate_buckets, describe_sets
-from houselights.llm.corpus import Corpus, lean_settings, text_or_empty, unsorted
+from houselights.llm.corpus import Corpus, lean_settings, sift, text_or_empty, unsorted
 from houselights.llm.parity import SMALL_SET, Similarity, overlap
 from houselights.llm.ragged import Ragged
 from houselights.llm.text import text_udf
@@ -139,6 +139,7 @@ def _sets_by_hub(texts: DataFrame, buckets: DataFrame, similarity: Similarity) -
     )
     met = lookup(buckets, leaders.where(F.col("holders") > 1), "key", "inner")
     hubs = materialize(met.groupBy("row").agg(F.max("leader")["row"].alias("hub")))
+    texts = sift(texts, F.col("row"), hubs, "left_semi")
     hubs = flag_matches(hubs, hubs.select(F.col("hub").alias("row")).distinct(), "row", "is_hub")
     shingles = text_udf(lambda batch: similarity.shingles(batch).to_hashes(), "array<bigint>")
     sets = texts.join(unsorted(hubs), "row")

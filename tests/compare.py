@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 
 import duckdb
 import pyarrow as pa
@@ -32,6 +34,13 @@ def assert_rows(frame, expected):
     assert (found - wanted, wanted - found) == (Counter(), Counter())
 
 
+def plan_of(frame):
+    """The physical plan that Spark starts a DataFrame with, as text."""
+    with redirect_stdout(StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
 def sql_result(statement, folder):
     """The column names and rows of a DuckDB statement over a folder's tables."""
     with duckdb.connect() as connection:

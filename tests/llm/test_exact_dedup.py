@@ -6,11 +6,12 @@ from collections import Counter
 from hypothesis import given
 from hypothesis import strategies as st
 
+from houselights.llm import corpus, exact_dedup
 from houselights.llm.exact_dedup import drop_exact_copies, mark_exact_copies
 from houselights.llm.plain_sql import EXACT_COPIES
 from houselights.llm.queries import exact_copies
 from houselights.llm.radix_trie import RadixTrie
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of
 from tests.llm.corpora import by_id, documents, prose, sql_rows
 
 KEYS = st.lists(st.text("ab\0", max_size=6).map(str.encode), max_size=80)
@@ -52,3 +53,25 @@ def test_spilling_and_a_hot_text_change_no_result(spark):
 
 def test_the_report_matches_its_sql(spark, sample):
     assert_rows(exact_copies(spark, sample), sql_rows(EXACT_COPIES, sample))
+
+
+def test_texts_are_shuffled_for_dropping_only_if_many_are_dropped(spark, tmp_path, monkeypatch):
+    documents(spark, ["a", "b", "a", "a"]).write.parquet(path := str(tmp_path / "docs"))
+    for limit, shuffled in ((2, False), (1, True)):
+        monkeypatch.setattr(corpus, "MAX_BROADCAST_IDS", limit)
+        kept = drop_exact_copies(spark.read.parquet(path))
+        assert ("hashpartitioning" in plan_of(kept)) == shuffled
+        assert_rows(kept.select("doc_id"), [(0,), (1,)])
+
+
+def test_tasks_follow_the_size_and_too_few_of_them_spill_without_loss(spark, monkeypatch):
+    asked, settle = [], exact_dedup._settle_all
+
+    def in_one_task(entries, tasks, trie_bytes):
+        asked.append(tasks)
+        return settle(entries, 1, trie_bytes)
+
+    monkeypatch.setattr(exact_dedup, "_settle_all", in_one_task)
+    kept = drop_exact_copies(documents(spark, [prose(20, at % 30) for at in range(90)]), 5_000)
+    assert_rows(kept.select("doc_id"), [(at,) for at in range(30)])
+    assert asked[0] * 5_000 >= 2 * 90 * RadixTrie.ENTRY_BYTES

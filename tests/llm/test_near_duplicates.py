@@ -111,3 +111,12 @@ def test_close_copies_of_one_text_need_no_tile(spark, tiny_cells, monkeypatch):
 
 def test_the_report_matches_its_sql(spark, sample):
     assert_rows(near_duplicate_groups(spark, sample), sql_rows(NEAR_DUPLICATE_GROUPS, sample))
+
+
+def test_blocks_with_the_same_holders_make_one_bucket(spark):
+    base = prose(300, 1)
+    docs = documents(spark, [base, edited(base, 1, 0), prose(300, 2)])
+    texts = docs.selectExpr("doc_id AS row", "doc_id", "text")
+    _, buckets = near_duplicates._classes_and_buckets(texts, Similarity())
+    assert_rows(buckets.select("row"), [(0,), (1,)])
+    assert buckets.select("key").distinct().count() == 1
