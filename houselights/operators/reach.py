@@ -7,11 +7,13 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from houselights.operators.joins import lookup
+from houselights.operators.joins import lookup, union_all
 from houselights.sources.scratch import frees_scratch, materialize
 
 # A group with more hosts than this is crowded: pairing them all with its members is avoided.
 MAX_FAN_OUT = 32
+# So is a group with more members than this. If it must be joined, it is cut into parts first.
+MEMBERS_PER_PART = 50_000
 
 
 @frees_scratch
@@ -25,6 +27,7 @@ def distinct_reach(hosts: DataFrame, members: DataFrame) -> DataFrame:
     that base. Only the other groups are joined out, and their members count if the base lacks
     them. So a festival with every artist and every visitor is never expanded into pairs.
     """
+    hosts, members = _in_parts(hosts, members)
     in_base = materialize(_base_groups(hosts, members))
     if in_base.isEmpty():
         return _count_by(_meetings(hosts, members), "host")
@@ -35,15 +38,24 @@ def distinct_reach(hosts: DataFrame, members: DataFrame) -> DataFrame:
     covered = materialize(covered.withColumnRenamed("host", "base"))
     within = lookup(bases, _count_by(covered, "base"), "base", "inner").select("host", "reach")
 
-    others = _meetings(hosts.join(in_base, ["host", "group"], "left_anti"), members)
-    # A host without a base names itself, under which nothing is covered.
-    others = lookup(others, bases, "host").withColumn("base", F.coalesce("base", "host"))
+    others = lookup(hosts, bases, "host", "left_semi").join(in_base, ["host", "group"], "left_anti")
+    others = lookup(_meetings(materialize(others), members), bases, "host", "inner")
     beyond = _count_by(lookup(others, covered, ["base", "member"], "left_anti"), "host")
-    return within.union(beyond).groupBy("host").agg(F.sum("reach").alias("reach"))
+    baseless = _count_by(_meetings(lookup(hosts, bases, "host", "left_anti"), members), "host")
+    return union_all([within, beyond, baseless]).groupBy("host").agg(F.sum("reach").alias("reach"))
+
+
+def _in_parts(hosts: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Hosts with the number of `parts` of their group, and members with their `part` of it."""
+    parts = F.ceil(F.count("*") / MEMBERS_PER_PART).alias("parts")
+    large = materialize(members.groupBy("group").agg(parts).where(F.col("parts") > 1))
+    hosts, members = (lookup(rows, large, "group").fillna(1, "parts") for rows in (hosts, members))
+    return hosts, members.withColumn("part", F.pmod(F.xxhash64("member"), "parts")).drop("parts")
 
 
 def _meetings(hosts: DataFrame, members: DataFrame) -> DataFrame:
-    return lookup(members, hosts, "group", "inner").select("host", "member").distinct()
+    hosts = hosts.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return lookup(members, hosts, ["group", "part"], "inner").select("host", "member").distinct()
 
 
 def _count_by(meetings: DataFrame, column: str) -> DataFrame:
@@ -55,13 +67,15 @@ def _base_groups(hosts: DataFrame, members: DataFrame) -> DataFrame:
 
     A vast group has more hosts than the square root of all rows, so there are few of them.
     """
-    crowded = hosts.groupBy("group").count().where(F.col("count") > MAX_FAN_OUT)
+    crowded = hosts.groupBy("group", "parts").count()
+    crowded = crowded.where((F.col("count") > MAX_FAN_OUT) | (F.col("parts") > 1))
     crowded = crowded.select("group", (F.col("count") > math.sqrt(hosts.count())).alias("vast"))
-    sizes = lookup(members, crowded, "group", "inner").groupBy("group", "vast").count()
+    sizes = lookup(members, materialize(crowded), "group", "inner").groupBy("group", "vast").count()
     options = lookup(hosts, sizes, "group", "inner")
-    largest = options.groupBy("host").agg(F.max(F.struct("vast", "count", "group")).alias("top"))
-    without_vast = largest.where(~F.col("top.vast")).select("host", "top.group")
-    return options.where("vast").select("host", "group").union(without_vast)
+    top = F.max(F.struct("vast", "count", "group", "parts")).alias("top")
+    without_vast = options.groupBy("host").agg(top).where(~F.col("top.vast"))
+    without_vast = without_vast.select("host", "top.group", "top.parts")
+    return options.where("vast").select("host", "group", "parts").union(without_vast)
 
 
 def _name_bases(in_base: DataFrame) -> DataFrame:

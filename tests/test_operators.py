@@ -155,3 +155,22 @@ def test_ranks_solve_the_linear_system(spark):
     found = membership_rank(frame_of(spark, memberships, "who", "where"), "who", "where")
     expected = {node: scores[node] for node in np.flatnonzero(given).tolist()}
     assert dict(rows_of(found)) == pytest.approx(expected, rel=1e-3)
+
+
+def test_a_large_audience_is_counted_once_for_its_few_hosts(spark, monkeypatch):
+    joined, meetings = [], reach._meetings
+
+    def counting(hosts, members):
+        joined.append(hosts.join(members, "group").count())
+        return meetings(hosts, members)
+
+    monkeypatch.setattr(reach, "_meetings", counting)
+    monkeypatch.setattr(reach, "MEMBERS_PER_PART", 50)
+    audiences = {1: range(400), 2: range(350, 500), 3: range(495, 505)}
+    members = [(member, group) for group, people in audiences.items() for member in people]
+    hosts = [*[(host, 1) for host in range(6)], (0, 2), (0, 3), (1, 3), (6, 3)]
+    found = distinct_reach(
+        frame_of(spark, hosts, "host", "group"), frame_of(spark, members, "member", "group")
+    )
+    assert_rows(found, enumerate([505, 410, 400, 400, 400, 400, 10]))
+    assert sum(joined) == 400 + 150 + 3 * 10
