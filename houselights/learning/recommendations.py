@@ -19,6 +19,7 @@ from houselights.learning.evaluation import publish_scored
 from houselights.learning.fill import fit_fill_model
 from houselights.learning.seasons import NEXT_SEASON, Season, event_features
 from houselights.operators.joins import lookup
+from houselights.operators.partitions import task_count
 from houselights.sources.scratch import materialize
 from houselights.sources.tables import Source, Tables, read_tables
 
@@ -42,26 +43,38 @@ def recommend_events(
     events = events.withColumn("tags", F.array(*tags))
 
     past = materialize(events.where(season.is_history).select("event_id", "tags"))
-    visits = lookup(tables["attendance"], past, "event_id", "inner")
+    tasks = task_count(tables["attendance"])
+    visits = lookup(tables["attendance"], past.hint("shuffle_hash"), "event_id", "inner")
+    visits = visits.select("person_id", "tags").repartition(tasks, "person_id")
     tastes = visits.select("person_id", F.explode("tags").alias("tag")).groupBy("person_id", "tag")
-    best = best_events(tastes.count(), _tag_votes(tables, events, season), per_person)
+    best = best_events(tastes.count(), _tag_votes(tables, events, season), per_person, tasks)
     return publish_scored(out_dir, "recommendations", best, partial(_hit_rate, tables, season))
 
 
-def best_events(tastes: DataFrame, votes: DataFrame, count: int) -> DataFrame:
+def best_events(
+    tastes: DataFrame, votes: DataFrame, count: int, tasks: int | None = None
+) -> DataFrame:
     """Each `person_id`'s `count` best events by `place`; the lower id wins a tie.
 
     `tastes` has each person's `count` of visits by `tag`, and `votes` has the `votes` that one
-    visit gives to each `event_id` of a tag.
+    visit gives to each `event_id` of a tag. A short list travels to its people as one row, and
+    their lists are merged where they arrive, in that many `tasks`.
     """
-    short_lists = materialize(_top(votes, "tag", count, F.desc("votes"), "event_id").drop("place"))
-    scores = (
-        lookup(tastes, short_lists, "tag", "inner")
-        .groupBy("person_id", "event_id")
-        .agg(F.max(F.col("count") * F.col("votes")).alias("score"))
-    )
-    best = _top(scores, "person_id", count, F.desc("score"), "event_id")
-    return best.select("person_id", "place", "event_id")
+    entries = F.sort_array(F.collect_list(F.struct("event_id", "votes"))).alias("entries")
+    short_lists = _top(votes, "tag", count, F.desc("votes"), "event_id").groupBy("tag").agg(entries)
+    short_lists = materialize(short_lists.select("tag", "entries.event_id", "entries.votes"))
+    offers = lookup(tastes, short_lists.hint("shuffle_hash"), "tag", "inner").drop("tag")
+    offers = offers.repartition(tasks, "person_id") if tasks else offers.repartition("person_id")
+
+    def best_first(event_id: Column, votes: Column) -> Column:
+        return F.struct((-F.col("count") * votes).alias("order"), event_id.alias("event_id"))
+
+    # An event that several lists name keeps its first place, which is that of its highest score.
+    scored = F.sort_array(F.flatten(F.collect_list(F.zip_with("event_id", "votes", best_first))))
+    best = F.slice(F.array_distinct(scored["event_id"]), 1, count).alias("best")
+    people = offers.groupBy("person_id").agg(best)
+    places = people.select("person_id", F.posexplode("best").alias("place", "event_id"))
+    return places.withColumn("place", F.col("place") + 1)
 
 
 def _tag_votes(tables: Tables, events: DataFrame, season: Season) -> DataFrame:

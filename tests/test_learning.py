@@ -16,7 +16,7 @@ from houselights.learning.retention import predict_return
 from houselights.learning.segments import audience_segments
 from houselights.sources.tables import read_tables, with_tables
 from tests.builders import activity, event, read_rows, ticket
-from tests.compare import assert_rows, frame_of, rows_of
+from tests.compare import assert_rows, frame_of, plan_of, rows_of
 
 FIRST_DAY, LAST_DAY = date(2026, 1, 1), date(2026, 5, 31)
 
@@ -182,3 +182,12 @@ def test_every_segment_is_used_if_there_are_enough_profiles(spark, folder_of, pr
     )
     used = audience_segments(spark, tables).select("segment").distinct()
     assert_rows(used, [(segment,) for segment in range(min(profiles, 8))])
+
+
+def test_short_lists_are_merged_without_a_shuffle_of_their_single_events(spark):
+    tastes = frame_of(spark, [(7, 1, 1), (7, 2, 3)], "person_id", "tag", "count")
+    votes = [(1, 10, 9), (1, 11, 5), (1, 12, 1), (2, 12, 3), (2, 10, 1)]
+    found = best_events(tastes, frame_of(spark, votes, "tag", "event_id", "votes"), 3)
+    shuffles = [line for line in plan_of(found).splitlines() if "hashpartitioning" in line]
+    assert shuffles and not any("event_id" in line for line in shuffles)
+    assert_rows(found, [(7, 1, 10), (7, 2, 12), (7, 3, 11)])
