@@ -1,4 +1,8 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
+"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
+
+Every table here grows with the graph, and each pass joins several. So none is broadcast, which
+would take the graph through the driver many times over.
+"""
 
 from __future__ import annotations
 
@@ -21,12 +25,12 @@ def linked_groups(memberships: DataFrame, node: str, link: str) -> DataFrame:
     """
     hubs = memberships.groupBy(link).agg(F.min(node).alias("a"), F.max(node).alias("_highest"))
     hubs = hubs.where(F.col("a") < F.col("_highest")).drop("_highest")
-    edges = lookup(memberships, hubs, link, "inner").select("a", F.col(node).alias("b"))
+    edges = _join(memberships, hubs, link, "inner").select("a", F.col(node).alias("b"))
     labels = component_labels(edges)
     groups = labels.groupBy("label").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
-    labelled = lookup(labels, groups, "label", "inner")
+    labelled = _join(labels, groups, "label", "inner")
     return labelled.select(F.col("node").alias(node), "group_id", "group_size")
 
 
@@ -42,17 +46,21 @@ def component_labels(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         merges.append(materialize(_choose_leaders(edges, seed=len(merges))))
         for end in ("a", "b"):
-            edges = lookup(edges, merges[-1].withColumnRenamed("node", end), end, "inner")
+            edges = _join(edges, merges[-1].withColumnRenamed("node", end), end, "inner")
             edges = edges.withColumn(end, F.col("leader")).drop("leader")
         edges = materialize(_simple(edges))
 
     labels = (merges.pop() if merges else edges).toDF("node", "label")
     for leaders in reversed(merges):
-        labels = lookup(leaders, labels.withColumnRenamed("node", "leader"), "leader")
+        labels = _join(leaders, labels.withColumnRenamed("node", "leader"), "leader")
         labels = labels.select("node", F.coalesce("label", "leader").alias("label"))
     return labels
 
 
+def _join(rows: DataFrame, details: DataFrame, on: str, how: str = "left") -> DataFrame:
+    return lookup(rows, details.hint("merge"), on, how)
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     """The edges without loops or repeats."""
     proper = edges.where(F.col("a") != F.col("b"))
@@ -66,5 +74,5 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     offers = edges.select("a", "b", ends).withColumnRenamed("node", "leader")
     for _ in range(HOPS):
         leaders = offers.select(ends, "leader").groupBy("node").agg(lowest)
-        offers = lookup(edges.select("a", "b", ends), leaders, "node", "inner").drop("node")
+        offers = _join(edges.select("a", "b", ends), leaders, "node", "inner").drop("node")
     return leaders

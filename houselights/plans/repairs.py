@@ -33,16 +33,18 @@ def merge_duplicate_people(
 
     def work(snapshot: Snapshot) -> DataFrame:
         groups = materialize(duplicate_people(spark, tables))
+        # The groups meet every table twice, and would pass through the driver for each broadcast.
+        members = groups.hint("shuffle_hash")
 
         def merge(name: str) -> DataFrame:
-            folded = materialize(_fold(tables[name], groups, TABLES[name]))
-            others = lookup(tables[name], groups, "person_id", "left_anti")
+            folded = materialize(_fold(tables[name], members, TABLES[name]))
+            others = lookup(tables[name], members, "person_id", "left_anti")
             snapshot.write(name, others.unionByName(folded))
             return folded
 
         ids = groups.select("person_id", "group_id").toDF("old_person_id", "person_id")
         snapshot.write_all(appended(source, snapshot, "merged_person_ids", ids))
-        return _describe_merged(groups, for_each(spark, _PERSONAL_TABLES, merge))
+        return _describe_merged(members, for_each(spark, _PERSONAL_TABLES, merge))
 
     return commit_once(spark, source, out_dir, "merge people", [], work)
 
@@ -92,10 +94,11 @@ def _describe_merged(groups: DataFrame, merged: Tables) -> DataFrame:
         "attendance": {"n_attendance": F.count("*"), "rating_sum": F.sum("rating")},
     }
     people = merged["person"].join(groups, "person_id")
-    people = flag_matches(people, merged["artist"], "person_id", "is_artist")
+    people = flag_matches(people, merged["artist"].hint("merge"), "person_id", "is_artist")
     for table, measures in totals.items():
         named = [measure.alias(name) for name, measure in measures.items()]
-        people = people.join(merged[table].groupBy("person_id").agg(*named), "person_id", "left")
+        sums = merged[table].groupBy("person_id").agg(*named)
+        people = people.join(sums.hint("merge"), "person_id", "left")
     return people.select(
         "person_id",
         F.col("group_size").alias("n_records"),

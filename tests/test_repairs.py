@@ -3,9 +3,10 @@
 from houselights.operators.joins import stack
 from houselights.plans.repairs import merge_duplicate_people, reconcile_mirror
 from houselights.schema import TABLES
+from houselights.sources import scratch, snapshots
 from houselights.sources.tables import read_tables, with_tables
 from tests.builders import artist, booking, person, ticket
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, plan_of, rows_of
 
 LINKS = ("booking", "attendance")
 
@@ -77,3 +78,18 @@ def test_the_patch_makes_the_sample_mirror_equal(spark, small_sample, out_dir):
         kept = [row[width:] for row in rows_of(copy) if row[:width] not in doomed]
         assert kept and doomed
         assert_rows(tables[name], kept + rows_of(patch[f"{name}_patch_inserts"]))
+
+
+def test_merging_people_broadcasts_no_table(spark, folder_of, monkeypatch):
+    plans, write = [], scratch.write_and_scan
+
+    def recording(session, rows, path):
+        plans.append(plan_of(rows))
+        return write(session, rows, path)
+
+    for module in (scratch, snapshots):
+        monkeypatch.setattr(module, "write_and_scan", recording)
+    twins = [person(number, email="a@x.example") for number in (1, 2)]
+    merged = merge_duplicate_people(spark, folder_of(person=twins, attendance=[ticket(2, 1)]))
+    assert plans and not any("BroadcastExchange" in plan for plan in [*plans, plan_of(merged)])
+    assert_rows(merged.select("person_id", "n_records", "n_attendance"), [(1, 2, 1)])
