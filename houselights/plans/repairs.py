@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from houselights.concurrency import for_each
 from houselights.functions.exact import money
 from houselights.operators.joins import flag_matches, lookup, stack
+from houselights.operators.partitions import aggregate_small_groups
 from houselights.plans.audience import duplicate_people
 from houselights.schema import TABLES, TableSpec
 from houselights.schema.feeds import LINK_FEEDS
@@ -122,14 +123,16 @@ def _differences(stored: DataFrame, mirror: DataFrame, spec: TableSpec) -> DataF
     shrinks before the shuffle. A column differs if its values, null included, are not all one.
     """
     values = sorted(set(spec.columns) - set(spec.primary_key))
-    sides = {"stored": stored.select(*spec.columns), "mirror": mirror.select(*spec.columns)}
-    is_stored, n_stored, n_mirror = F.col("side") == "stored", F.col("n_stored"), F.col("n_mirror")
+    rows = stored.select(*spec.columns, F.lit(True).alias("is_stored"))
+    rows = rows.union(mirror.select(*spec.columns, F.lit(False)))
+    is_stored, n_stored, n_mirror = F.col("is_stored"), F.col("n_stored"), F.col("n_mirror")
     differing = [
         F.when((F.min(name) < F.max(name)) | F.count(name).between(1, F.count("*") - 1), name)
         for name in values
     ]
-    keys = stack(sides, "side").groupBy(*spec.primary_key)
-    keys = keys.agg(
+    keys = aggregate_small_groups(
+        rows,
+        spec.primary_key,
         F.count_if(is_stored).alias("n_stored"),
         F.count_if(~is_stored).alias("n_mirror"),
         F.concat_ws(",", *differing).alias("differing"),
