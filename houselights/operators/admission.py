@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from houselights.operators.claims import find_losers
 from houselights.operators.constraints import row_fault
-from houselights.operators.joins import flag_matches, lookup
+from houselights.operators.joins import flag_matches, lookup, possible_matches
 from houselights.operators.rules import (
     DIARY_ENTRY,
     MOMENT,
@@ -189,10 +189,9 @@ def _screen_links(
 ) -> DataFrame:
     """Screen rows of a link table, and flag as `_stored` those whose pair the table holds.
 
-    The table is first narrowed to the offered pairs, so a small load only scans it.
+    The table is narrowed as it is scanned, so little of it is shuffled besides the offered pairs.
     """
-    asked = offered.select(*_PAIR).distinct()
-    stored = tables[table].select(*_PAIR).join(asked, list(_PAIR), "left_semi")
+    stored = possible_matches(tables[table].select(*_PAIR), offered, _PAIR)
     rows = screen(tables, TABLES[table], offered, {"live_event": event_columns})
     return flag_matches(rows, stored, _PAIR, "_stored")
 

@@ -3,8 +3,8 @@
 Seats and keys never expire, so the accepted rows themselves are the state: a micro-batch is judged
 against the stored table plus all that earlier micro-batches accepted. A rush on one event is thus
 spread over the cluster, where keyed stream state would send it to one task. Arrival decides the
-order between micro-batches, and `seq` within one. A batch reads only rows with its own ids, and
-the seats sold are kept as counts, so earlier tickets are never counted again.
+order between micro-batches, and `seq` within one. A small batch reads only rows with its own ids,
+and the seats sold are kept as counts, so earlier tickets are never counted again.
 """
 
 from __future__ import annotations
@@ -95,14 +95,18 @@ def _logs(table: str) -> tuple[Log, Log]:
 
 
 def _state(stored: Tables, ledger: Ledger, table: str, offered: DataFrame) -> Tables:
-    """The tables with what the stream has accepted, less rows that cannot matter to a batch."""
+    """The tables with what the stream has accepted, less rows that a scan can skip for a batch.
+
+    The rules join them with the batch anyway, so they are not shuffled here as well.
+    """
     so_far = stored[table].unionByName(ledger.read(_logs(table)[0]).drop("seq"))
     changed = {table: so_far}
     if table == "booking":
-        of_artists = narrowing(offered, "person_id")
+        of_artists = narrowing(offered, "person_id", exact=False)
         changed = {"booking": of_artists(so_far), "artist": of_artists(stored["artist"])}
     if table == "attendance":
-        of_people, of_events = narrowing(offered, "person_id"), narrowing(offered, "event_id")
+        of_people = narrowing(offered, "person_id", exact=False)
+        of_events = narrowing(offered, "event_id", exact=False)
         seats = _count_seats(of_events(stored["attendance"])).union(of_events(ledger.read(_SEATS)))
         changed = {
             "attendance": of_people(of_events(so_far)),

@@ -83,13 +83,16 @@ class Ledger:
         return log.condense(rows if paths else rows.limit(0))
 
 
-def narrowing(batch: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
+def narrowing(
+    batch: DataFrame, column: str, exact: bool = True
+) -> Callable[[DataFrame], DataFrame]:
     """A function that leaves of any table the rows with an id that the batch has in `column`.
 
     A small batch's ids go into the scan, where Parquet statistics skip the files that lack them.
+    A large batch needs a shuffle of the table, so unless `exact` it leaves the other rows too.
     """
     ids = batch.select(F.col(column).cast("bigint")).dropna().distinct()
     few = [str(value) for (value,) in ids.take(MAX_FILTER_KEYS + 1)]
     if len(few) > MAX_FILTER_KEYS:
-        return lambda rows: lookup(rows, ids, column, "left_semi")
+        return lambda rows: lookup(rows, ids, column, "left_semi") if exact else rows
     return lambda rows: rows.where(f"{column} IN ({', '.join(few)})" if few else "false")

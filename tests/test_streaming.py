@@ -23,7 +23,7 @@ from tests.builders import (
     venue,
     write_rows,
 )
-from tests.compare import assert_matches_sql, assert_rows, rules_of
+from tests.compare import assert_matches_sql, assert_rows, plan_of, rules_of
 
 
 @pytest.fixture
@@ -173,3 +173,11 @@ def test_a_batch_narrows_a_table_by_filter_or_by_join(spark, monkeypatch, max_ke
     monkeypatch.setattr(ledger, "MAX_FILTER_KEYS", max_keys)
     batch = spark.sql("VALUES (2), (NULL), (-4), (2), (99) AS batch(id)")
     assert_rows(narrowing(batch, "id")(spark.range(-5, 5)), [(2,), (-4,)])
+
+
+def test_a_large_batch_adds_no_join_to_the_stored_tables(spark, folder_of, out_dir):
+    offered = spark.range(ledger.MAX_FILTER_KEYS + 1).selectExpr("id person_id", "id event_id")
+    stored = read_tables(spark, folder_of())
+    state = admission._state(stored, Ledger(spark, out_dir), "attendance", offered)
+    for name in ("attendance", "person", "live_event", "seats_taken"):
+        assert "Join" not in plan_of(state[name])
