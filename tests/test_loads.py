@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from houselights.operators import batches
 from houselights.plans import business_rules, cascades, loads
 from houselights.plans.summary_table import refresh_event_summary
 from houselights.schema import TABLES, TODAY
@@ -187,3 +188,22 @@ def test_the_summary_table_follows_loads_and_replacements(spark, folder_of):
     assert refreshed() == [(1, 2, 5, 2.8, 50)]
     cascades.cascade_delete_people(spark, tables, tables)
     assert refreshed() == [(1, 0, 4, 3.25, 40)]
+
+
+def test_only_tickets_for_oversubscribed_events_are_put_in_order(spark, folder_of, monkeypatch):
+    ordered, accumulate = [], batches.accumulate
+
+    def counting(rows, *arguments):
+        ordered.append(rows.count())
+        return accumulate(rows, *arguments)
+
+    monkeypatch.setattr(batches, "accumulate", counting)
+    tables = folder_of(
+        person=[person(1), person(2)],
+        venue=[venue(1, capacity=1), venue(2)],
+        live_event=[event(1), event(2, venue_id=2)],
+        attendance_feed=feed(ticket(1, 1), ticket(2, 1), ticket(1, 1), ticket(1, 2), ticket(1, 2)),
+    )
+    outcomes = loads.commit_attendance_batches(spark, tables).select("batch_id", "rule")
+    assert_rows(outcomes, enumerate([None, "capacity", "primary_key", None, "primary_key"], 1))
+    assert ordered == [3]
