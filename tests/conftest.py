@@ -54,6 +54,8 @@ def sample():
 @pytest.fixture(scope="session")
 def folder_of(spark, tmp_path_factory):
     """Writes the given rows by table name, and all other tables empty, to a new folder."""
+    # The base folder is made on first use, which is not safe from several threads at once.
+    tmp_path_factory.getbasetemp()
     return lambda **tables: write_tables(tmp_path_factory.mktemp("tables"), tables)
 
 
