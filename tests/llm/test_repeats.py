@@ -76,6 +76,31 @@ def test_crowded_anchors_are_split_and_lose_nothing(spark, monkeypatch, window):
     assert len(levels) == {1: 1, 7: 2, 60: 3}[window]
 
 
+def test_near_copies_are_not_cut_into_a_row_for_each_window(spark, monkeypatch):
+    # Made up for the test: one text, with another word replaced in each copy.
+    texts = [edited(prose(200, 1), 1, seed) for seed in range(1500)]
+    sizes, share = [], repeats._shared_fragments
+
+    def counted(*args):
+        fragments = share(*args)
+        sizes.append(fragments.count())
+        return fragments
+
+    monkeypatch.setattr(repeats, "_shared_fragments", counted)
+    found = repeats.remove_repeats(documents(spark, texts), shard_bytes=1 << 17)
+    assert by_id(found, "repeats", "remainder") == brute_force(texts, 400)
+    assert 0 < sum(sizes[1:]) < 3 * sizes[0], sizes
+
+
+def test_a_single_pair_is_found_across_the_parts_of_a_crowded_anchor(spark):
+    # Made up for the test: every text has the line, and at most two the same words around it.
+    line = prose(50, 0)
+    passages = [f"{prose(10, seed)} {line} {prose(10, seed + 500)}" for seed in range(1, 101)]
+    texts = [f"<{passage}>" for passage in passages] + [f"[{passage}]" for passage in passages[:60]]
+    found = repeats.remove_repeats(documents(spark, texts), shard_bytes=8000)
+    assert by_id(found, "repeats", "remainder") == brute_force(texts, 400)
+
+
 def test_the_report_matches_brute_force(spark, small_sample):
     texts = sample_column(small_sample, "documents", "text")
     expected = [
